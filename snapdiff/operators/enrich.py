@@ -25,6 +25,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from snapdiff.functions import json as J
 
@@ -140,14 +141,16 @@ def refresh_lookup(
     return others.unionByName(kept).unionByName(rebuilt)
 
 
-def identification_groups(records: DataFrame) -> DataFrame:
-    """``source, key, ident_pos, name_group`` for every identification with a group."""
+def identification_groups(records: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+    """``source, key, *carry, ident_pos, name_group`` for identifications with a group."""
+    carry = list(carry)
     idents = F.try_variant_get(F.try_parse_json("rec"), "$.identifications", "array<variant>")
     return (
-        records.select("source", "key", F.posexplode(idents).alias("ident_pos", "e"))
+        records.select("source", "key", *carry, F.posexplode(idents).alias("ident_pos", "e"))
         .select(
             "source",
             "key",
+            *carry,
             F.col("ident_pos").cast("long"),
             F.try_variant_get("e", IDENT_GROUP_PATH, "string").alias("name_group"),
         )
@@ -178,6 +181,38 @@ def identification_matches(
     return groups.join(lk, ["lookup_source", "name_group"])
 
 
+_BY_POSITION = """map_from_entries(transform(array_distinct(transform(m, x -> x.ident_pos)),
+     p -> struct(p, concat('[', array_join(flatten(transform(
+           array_sort(filter(m, x -> x.ident_pos = p),
+                      (a, b) -> a.lookup_pos - b.lookup_pos),
+           x -> x.payloads)), ','), ']'))))"""
+
+_REWRITE = """to_json(to_variant_object(map_concat(
+     map_filter(cast(try_parse_json(rec) AS map<string, variant>),
+                (k, x) -> k != 'identifications'),
+     map('identifications', to_variant_object(transform(
+         try_variant_get(try_parse_json(rec), '$.identifications', 'array<variant>'),
+         (e, i) -> CASE WHEN _enr[cast(i AS bigint)] IS NULL THEN e ELSE to_variant_object(map_concat(
+             map_filter(try_variant_get(e, '$', 'map<string, variant>'),
+                        (k, x) -> k != 'taxonomicEnrichments'),
+             map('taxonomicEnrichments', parse_json(_enr[cast(i AS bigint)])))) END))))))"""
+
+
+def apply_matches(records: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
+    """Rewrite ``records`` with ``matches`` (``*keys, ident_pos, lookup_pos, payloads``).
+
+    Adds ``enriched``.  Matches are gathered per record (bounded by its number of
+    identifications and lookup sources) and joined back once.
+    """
+    per_record = matches.groupBy(*keys).agg(
+        F.collect_list(F.struct("ident_pos", "lookup_pos", "payloads")).alias("m")
+    ).select(*keys, F.expr(_BY_POSITION).alias("_enr"))
+    joined = records.join(per_record, keys, "left")
+    return joined.withColumn(
+        "enriched", F.when(F.col("_enr").isNull(), F.col("rec")).otherwise(F.expr(_REWRITE))
+    ).drop("_enr")
+
+
 def enrich(records: DataFrame, lookup: DataFrame, order: DataFrame) -> DataFrame:
     """Add ``enriched`` (JSON text) to ``records`` (``source, key, rec, ...``).
 
@@ -185,33 +220,57 @@ def enrich(records: DataFrame, lookup: DataFrame, order: DataFrame) -> DataFrame
     replaced by the combined payloads; everything else in the document is kept.
     """
     matches = identification_matches(records.select("source", "key", "rec"), lookup, order)
-    per_record = matches.groupBy("source", "key").agg(
-        F.collect_list(F.struct("ident_pos", "lookup_pos", "payloads")).alias("m")
+    return apply_matches(records, matches, ["source", "key"])
+
+
+def enrich_at(
+    records: DataFrame, lookup_versions: DataFrame, order: DataFrame, step: str = "g"
+) -> DataFrame:
+    """Like :func:`enrich`, against the lookup as it stood at each row's ``step``.
+
+    ``lookup_versions`` holds ``source, name_group, from_g, to_g, payloads``: the
+    taxa of a group valid from step ``from_g`` up to (not including) ``to_g``.
+    """
+    groups = identification_groups(records.select("source", "key", step, "rec"), [step])
+    groups = groups.join(order, "source")
+    lv = lookup_versions.select(
+        F.col("source").alias("lookup_source"), "name_group", "from_g", "to_g", "payloads"
     )
-    # One JSON array per matched position: payload lists in lookup order.
-    by_pos = F.expr(
-        """map_from_entries(transform(array_distinct(transform(m, x -> x.ident_pos)),
-             p -> struct(p, concat('[', array_join(flatten(transform(
-                   array_sort(filter(m, x -> x.ident_pos = p),
-                              (a, b) -> a.lookup_pos - b.lookup_pos),
-                   x -> x.payloads)), ','), ']'))))"""
+    matches = groups.join(lv, ["lookup_source", "name_group"]).where(
+        (F.col("from_g") <= F.col(step)) & (F.col("to_g").isNull() | (F.col(step) < F.col("to_g")))
     )
-    per_record = per_record.select("source", "key", by_pos.alias("_enr"))
-    rewrite = F.expr(
-        """to_json(to_variant_object(map_concat(
-             map_filter(cast(try_parse_json(rec) AS map<string, variant>),
-                        (k, x) -> k != 'identifications'),
-             map('identifications', to_variant_object(transform(
-                 try_variant_get(try_parse_json(rec), '$.identifications', 'array<variant>'),
-                 (e, i) -> CASE WHEN _enr[cast(i AS bigint)] IS NULL THEN e ELSE to_variant_object(map_concat(
-                     map_filter(try_variant_get(e, '$', 'map<string, variant>'),
-                                (k, x) -> k != 'taxonomicEnrichments'),
-                     map('taxonomicEnrichments', parse_json(_enr[cast(i AS bigint)])))) END))))))"""
+    return apply_matches(records, matches, ["source", "key", step])
+
+
+def lookup_versions(taxon_versions: DataFrame) -> DataFrame:
+    """Lookup table through time: ``source, name_group, from_g, to_g, taxon_ids, payloads``.
+
+    ``taxon_versions`` has ``source, taxon_id, name_group, payload, from_g, to_g``
+    (a taxon version is valid from ``from_g`` up to ``to_g``, null meaning still
+    valid).  Each group's taxa change only at the steps where one of its taxa
+    starts or ends, so the group gets one row per interval between those steps.
+    """
+    tv = taxon_versions.where(F.col("name_group").isNotNull() & (F.col("name_group") != ""))
+    bounds = (
+        tv.select("source", "name_group", F.explode(F.array("from_g", "to_g")).alias("b"))
+        .where(F.col("b").isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy("source", "name_group").orderBy("b")
+    intervals = bounds.withColumn("e", F.lead("b").over(w))
+    covering = intervals.join(tv, ["source", "name_group"]).where(
+        (F.col("from_g") <= F.col("b")) & (F.col("to_g").isNull() | (F.col("b") < F.col("to_g")))
+    )
+    entries = F.sort_array(F.collect_list(F.struct("taxon_id", "payload")))
+    return (
+        covering.groupBy("source", "name_group", "b", "e")
+        .agg(entries.alias("t"))
+        .select(
+            "source", "name_group", F.col("b").alias("from_g"), F.col("e").alias("to_g"),
+            F.transform("t", lambda x: x["taxon_id"]).alias("taxon_ids"),
+            F.transform("t", lambda x: x["payload"]).alias("payloads"),
+        )
     )
-    joined = records.join(per_record, ["source", "key"], "left")
-    return joined.withColumn(
-        "enriched", F.when(F.col("_enr").isNull(), F.col("rec")).otherwise(rewrite)
-    ).drop("_enr")
 
 
 def impacted_records(records: DataFrame, groups: DataFrame) -> DataFrame:
