@@ -46,6 +46,7 @@ from snapdiff.operators.ledger import update_ledger
 from snapdiff.operators.records import load_state, tombstone_json
 from snapdiff.plans import storage
 from snapdiff.settings import SourceCatalog
+from snapdiff.sources.lines import parse_source_lines
 from snapdiff.sources.tables import FeedTables
 
 IMPORT, RELOAD, KILL, INIT = "import", "reload", "kill", "init"
@@ -75,6 +76,31 @@ class Step:
         return self.files[0] if self.files else None
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and read it back with its own schema.
+
+    The schema is also saved beside the data, so an empty result (a batch that
+    failed, a step that changed nothing) still reads back with its columns.
+    """
+    spark = df.sparkSession
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    storage.write_json_document(spark, f"{path}_schema", {"ddl": df.schema.json()})
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    from pyspark.sql.types import StructType
+    import json as _json
+
+    doc = storage.read_json_document(spark, f"{path}_schema")
+    if doc is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(StructType.fromJson(_json.loads(doc["ddl"]))).parquet(path)
+
+
 def _array(values: list[int]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<int>")
 
@@ -102,7 +128,7 @@ class ReplayResult:
     failed: dict[int, str]
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return read_table(self.spark, f"{self.folder}/{name}")
 
     def events(self) -> DataFrame:
         return self.table("events")
@@ -191,20 +217,6 @@ class Replayer:
         rows = [(s.g, f) for s in steps if s.kind in kinds for f in s.files]
         return self.spark.createDataFrame(rows, "g int, file_name string")
 
-    def _key_expr(self, doc: Column) -> Column:
-        """Business key with each source's own id field (one branch per distinct field)."""
-        fields = sorted({st.id_field for st in self.catalog.sources.values()})
-        by_source = F.create_map(
-            *[x for s, st in sorted(self.catalog.sources.items()) for x in (F.lit(s), F.lit(st.id_field))]
-        )
-        expr = None
-        for f in fields:
-            branch = J.key_of(doc, f)
-            expr = F.when(by_source[F.col("source")] == f, branch) if expr is None else expr.when(
-                by_source[F.col("source")] == f, branch
-            )
-        return expr
-
     # ------------------------------------------------------------------ run
     def run(
         self,
@@ -243,32 +255,17 @@ class Replayer:
         tagged = lines.join(F.broadcast(import_files), "file_name").join(
             steps_df.select("g", "source"), "g"
         )
-        wrapped = J.wrapped_parse(F.col("line"))
-        doc = J.doc_from_wrapped(F.col("_w"))
-        parsed = (
-            tagged.withColumn("_w", wrapped)
-            .withColumn("key", self._key_expr(doc))
-            .withColumn("problem", J.line_problem(F.col("line"), F.col("_w"), "id"))
-        )
-        # A line is keyless when its own source's id field is missing.
-        parsed = parsed.withColumn(
-            "problem",
-            F.when(F.col("problem").isNotNull() & (F.col("problem") != J.NO_KEY), F.col("problem"))
-            .when(F.col("key").isNull(), F.lit(J.NO_KEY)),
-        )
-        parsed = parsed.withColumn("rec", F.when(F.col("problem").isNull(), J.canonical(doc))).withColumn(
-            "key", F.when(F.col("problem").isNull(), F.col("key"))
-        )
+        id_fields = {n: st.id_field for n, st in self.catalog.sources.items()}
+        parsed = parse_source_lines(tagged, id_fields)
         batch_keys = parsed.groupBy("g", "source", "problem", "key").agg(
             F.count("*").alias("n_lines"),
-            F.max(F.struct("file_name", "line_no", "rec")).alias("last"),
+            F.max(F.struct("file_name", "line_no", "rec", "hash")).alias("last"),
         ).select(
             "g", "source", "problem", "key", "n_lines",
             F.col("last.file_name").alias("file_name"), F.col("last.line_no").alias("line_no"),
-            F.col("last.rec").alias("rec"), J.content_hash(F.col("last.rec")).alias("hash"),
+            F.col("last.rec").alias("rec"), F.col("last.hash").alias("hash"),
         )
-        batch_keys.write.mode("overwrite").parquet(f"{folder}/batch_keys")
-        batch_keys = spark.read.parquet(f"{folder}/batch_keys")
+        batch_keys = write_table(batch_keys, f"{folder}/batch_keys")
 
         # 2. Batches with an invalid line fail as a whole and change nothing.
         failed = {}
@@ -300,8 +297,7 @@ class Replayer:
                     F.col("batch_time").alias("loaded_at"), "file_name", "n_lines")
         )
         kill_lines = self.kill_lines(steps)
-        kill_lines.write.mode("overwrite").parquet(f"{folder}/kill_lines")
-        kill_lines = spark.read.parquet(f"{folder}/kill_lines")
+        kill_lines = write_table(kill_lines, f"{folder}/kill_lines")
         killed = kill_lines.select("source", F.col("id").alias("key"), "g").distinct().select(
             "source", "key", "g", F.lit(KILL).alias("kind"), F.lit(None).cast("string").alias("rec"),
             F.lit(None).cast("string").alias("hash"), F.lit(None).cast("timestamp").alias("loaded_at"),
@@ -355,8 +351,7 @@ class Replayer:
             .select("source", "key", "g", "kind", "action", "rec", "hash", "loaded_at", "file_name",
                     "n_lines", "to_g", "delete_at", "prior_rec")
         )
-        events.write.mode("overwrite").parquet(f"{folder}/events")
-        events = spark.read.parquet(f"{folder}/events")
+        events = write_table(events, f"{folder}/events")
 
         # 4. Lookup table through time, from taxon versions.
         lookups = self.catalog.lookup_sources()
@@ -369,8 +364,7 @@ class Replayer:
             F.to_json(F.expr(E.payload_sql("d"))).alias("payload"),
             F.col("g").alias("from_g"), "to_g",
         )
-        E.lookup_versions(taxon_versions).write.mode("overwrite").parquet(f"{folder}/lookup_versions")
-        lv = spark.read.parquet(f"{folder}/lookup_versions")
+        lv = write_table(E.lookup_versions(taxon_versions), f"{folder}/lookup_versions")
 
         # 5. The change feed: upserts, deletes, kills and cascades.
         index_map = F.create_map(
@@ -403,8 +397,7 @@ class Replayer:
         if cascade is not None:
             feed = feed.unionByName(cascade)
         feed = feed.join(steps_df.select("g", "rank", "job_id"), "g")
-        feed.write.mode("overwrite").partitionBy("rank").parquet(f"{folder}/changes")
-        changes = spark.read.parquet(f"{folder}/changes")
+        changes = write_table(feed, f"{folder}/changes", ["rank"])
 
         # 6. Deletion ledger, delta files, metrics and reports (reports last).
         times = steps_df.select("g", "batch_time")
@@ -414,7 +407,7 @@ class Replayer:
             F.col("batch_time").alias("time"), F.col("g").cast("long").alias("step"),
             F.col("sub").cast("long").alias("sub"),
         )
-        update_ledger(initial_ledger, ledger_ev).write.mode("overwrite").parquet(f"{folder}/ledger")
+        write_table(update_ledger(initial_ledger, ledger_ev), f"{folder}/ledger")
         (changes.select("job_id", "index", "action", "doc").write.mode("overwrite")
          .partitionBy("job_id", "index", "action").text(f"{folder}/deltas"))
         self.write_metrics(folder, changes, batch_keys, steps_df, failed)
@@ -504,8 +497,7 @@ class Replayer:
         metrics = metrics.groupBy("rank", "job_id", "source", "file", "metric").agg(
             F.sum("count").alias("count")
         )
-        metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
-        metrics = spark.read.parquet(f"{folder}/metrics")
+        metrics = write_table(metrics, f"{folder}/metrics")
         status = spark.createDataFrame(
             [(g, reason) for g, reason in failed.items()] or [(-1, None)], "g int, reason string"
         )
@@ -519,4 +511,4 @@ class Replayer:
         per_job = metrics.groupBy("rank").agg(
             F.collect_list(F.struct("source", "file", "metric", "count")).alias("metrics")
         )
-        batches.join(per_job, "rank", "left").write.mode("overwrite").parquet(f"{folder}/reports")
+        write_table(batches.join(per_job, "rank", "left"), f"{folder}/reports")

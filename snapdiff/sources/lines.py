@@ -141,3 +141,41 @@ def read_delete_ids(delete_lines: DataFrame) -> DataFrame:
     return delete_lines.where(F.col("line") != "").select(
         "file_name", "line_no", F.col("line").alias("id")
     )
+
+
+def key_by_source(doc: Column, source: Column, id_fields: dict[str, str]) -> Column:
+    """Business key of ``doc`` using the id field configured for its ``source``.
+
+    Sources that are not configured use ``id``.  One branch per distinct field.
+    """
+    fields = sorted(set(id_fields.values()) | {"id"})
+    by_source = F.create_map(*[x for s, f in sorted(id_fields.items()) for x in (F.lit(s), F.lit(f))]) \
+        if id_fields else F.create_map().cast("map<string,string>")
+    field = F.coalesce(by_source[source], F.lit("id"))
+    expr = None
+    for f in fields:
+        branch = J.key_of(doc, f)
+        expr = F.when(field == f, branch) if expr is None else expr.when(field == f, branch)
+    return expr
+
+
+def parse_source_lines(lines: DataFrame, id_fields: dict[str, str]) -> DataFrame:
+    """Like :func:`parse_lines` for lines of many sources (``source`` column required)."""
+    wrapped = J.wrapped_parse(F.col("line"))
+    doc = J.doc_from_wrapped(F.col("_w"))
+    parsed = (
+        lines.withColumn("_w", wrapped)
+        .withColumn("key", key_by_source(doc, F.col("source"), id_fields))
+        .withColumn("problem", J.line_problem(F.col("line"), F.col("_w"), "id"))
+    )
+    problem = F.when(
+        F.col("problem").isNotNull() & (F.col("problem") != J.NO_KEY), F.col("problem")
+    ).when(F.col("key").isNull(), F.lit(J.NO_KEY))
+    parsed = parsed.withColumn("problem", problem)
+    valid = F.col("problem").isNull()
+    return (
+        parsed.withColumn("key", F.when(valid, F.col("key")))
+        .withColumn("rec", F.when(valid, J.canonical(doc)))
+        .withColumn("hash", J.content_hash(F.col("rec")))
+        .drop("_w")
+    )
