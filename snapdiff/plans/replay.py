@@ -224,7 +224,7 @@ class Replayer:
         folder: str,
         initial_states: DataFrame | None = None,
         initial_ledger: DataFrame | None = None,
-        check_files: bool = True,
+        check_files: bool = False,
     ) -> ReplayResult:
         spark = self.spark
         folder = folder.rstrip("/")
