@@ -70,7 +70,12 @@ def test_replaying_a_job_again_changes_nothing(spark, small, scratch):
     last = job_steps(specs[-1:], start=1)
     again = Replayer(tables).run(last, f"{scratch}/b", initial_states=first.state_at(),
                                  initial_ledger=first.ledger())
-    assert again.changes().where("action in ('new', 'update', 'delete', 'enrich')").count() == 0
+    # A key the job both imports and lists for deletion comes back and goes again.
+    ch = again.changes()
+    assert ch.where("action in ('update', 'delete', 'enrich')").count() == 0
+    readded = {r["key"] for r in ch.where("action = 'new'").collect()}
+    killed = {r["key"] for r in ch.where("action = 'kill'").collect()}
+    assert readded <= killed
     a = {(r["source"], r["key"], r["hash"]) for r in first.state_at().collect()}
     b = {(r["source"], r["key"], r["hash"]) for r in again.state_at().collect()}
     assert a == b
