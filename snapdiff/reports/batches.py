@@ -14,6 +14,7 @@ from snapdiff.operators.records import dedupe_keep_last as _dedupe
 from snapdiff.operators.records import duplicate_keys as _duplicates
 from snapdiff.operators.records import load_state
 from snapdiff.reports.common import batch_lines, batch_step, feed
+from snapdiff.reports.inputs import CHECKED_LINES_CTE, MANIFEST_FILES_CTE
 from snapdiff.sources import lines as L
 from snapdiff.sources import manifests as M
 from snapdiff.sources.tables import source_of_file
@@ -36,17 +37,19 @@ def dedupe_keep_last(spark: SparkSession, folder: str, source: str = "hrb-specim
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Keys sent more than once within a batch (one source's files of one job).
+    """Keys sent more than once within a record batch (one source's files of one job).
 
-    Positions count the batch's valid lines in file-name then line order.
+    Positions count the batch's valid lines in file-name then line order.  The
+    numbering is chunked (see :func:`snapdiff.sources.lines.arrival_positions`)
+    and the per-key position lists are built by a partial aggregate, so neither a
+    large file nor a key re-sent in bulk lands whole in one task before the
+    final merge of its own list.
     """
     t = feed(spark, folder)
     inputs = M.read_job_inputs(t.job_manifests()).where(F.col("kind") == "import").select(
         "job_id", "source", F.col("file").alias("file_name")
     ).distinct()
-    lines = t.record_lines().unionByName(t.taxon_lines()).withColumn(
-        "source", source_of_file(F.col("file_name"))
-    )
+    lines = t.record_lines().withColumn("source", source_of_file(F.col("file_name")))
     ids = {n: st.id_field for n, st in t.catalog.sources.items()}
     parsed = L.parse_source_lines(lines.drop("source").join(F.broadcast(inputs), "file_name"), ids)
     numbered = L.arrival_positions(parsed, ["source", "job_id"], keep=F.col("problem").isNull())
@@ -77,3 +80,21 @@ def diff_incremental(spark: SparkSession, folder: str, source: str = "ent-specim
     """Keys of an upsert batch that are new or updated; absence deletes nothing."""
     batch = _dedupe(valid_batch(spark, folder, source))
     return D.diff(batch, state_of(spark, folder, source), snapshot=False).select("key", "action")
+
+
+# The duplicate-key report as plain SQL over the input tables (DuckDB), an
+# independent statement of its result for the tests.
+DUPLICATE_KEYS_SQL = (
+    "WITH" + MANIFEST_FILES_CTE + "," + CHECKED_LINES_CTE.replace("{lines}", "record_lines") + """,
+batch_files AS (SELECT DISTINCT job_id, source, file FROM manifest_files WHERE kind = 'import'),
+numbered AS (
+  SELECT b.source, b.job_id, c.key,
+         row_number() OVER (PARTITION BY b.source, b.job_id ORDER BY c.file_name, c.line_no) AS pos
+  FROM checked_lines AS c JOIN batch_files AS b ON b.file = c.file_name
+  WHERE c.reason IS NULL
+)
+SELECT source, job_id, key, count(*) AS n, list(CAST(pos AS BIGINT) ORDER BY pos) AS positions
+FROM numbered
+GROUP BY source, job_id, key
+HAVING count(*) > 1"""
+)

@@ -12,6 +12,7 @@ from snapdiff.operators import enrich as E
 from snapdiff.operators.records import load_state
 from snapdiff.plans.replay import Replayer
 from snapdiff.reports.common import feed, replay, taxon_steps, work_folder
+from snapdiff.reports.inputs import SOURCE_ROLES_CTE
 from snapdiff.sources import lines as L
 from snapdiff.sources.tables import source_of_file
 
@@ -234,3 +235,57 @@ def impacted_records(spark: SparkSession, folder: str, source: str = "col-taxa")
     deps = feed(spark, folder).catalog.dependents(source)
     recs = stored_records(spark, folder).where(F.col("source").isin(deps))
     return E.impacted_records(recs, groups)
+
+
+# ---------------------------------------------------------------------------
+# Group reports as plain SQL over the input tables (DuckDB), an independent
+# statement of their results for the tests.
+# ---------------------------------------------------------------------------
+
+# Name groups of record identifications and accepted groups of stored taxa.
+GROUP_USE_CTE = SOURCE_ROLES_CTE + """,
+recs AS (
+  SELECT source, key, any_value(rec) AS rec
+  FROM current_records
+  WHERE source IN (SELECT source FROM record_sources)
+  GROUP BY source, key
+),
+elements AS (
+  SELECT source, key, json_extract_string(e, '$.scientificName.scientificNameGroup') AS name_group
+  FROM (SELECT source, key, unnest(CAST(json_extract(rec, '$.identifications') AS JSON[])) AS e
+        FROM recs WHERE json_type(rec, '$.identifications') = 'ARRAY') AS x
+),
+used_groups AS (SELECT * FROM elements WHERE name_group IS NOT NULL AND name_group <> ''),
+taxa AS (
+  SELECT source AS lookup_source,
+         json_extract_string(any_value(rec), '$.acceptedName.scientificNameGroup') AS name_group
+  FROM current_records
+  WHERE source IN (SELECT source FROM lookup_sources)
+  GROUP BY source, key
+)"""
+
+GROUP_REFERENCE_COUNTS_SQL = "WITH" + GROUP_USE_CTE + """,
+taxon_counts AS (SELECT name_group, count(*) AS n_taxa FROM taxa GROUP BY name_group)
+SELECT g.name_group,
+       count(DISTINCT [g.source, g.key]) AS n_records,
+       count(*) AS n_elements,
+       count(DISTINCT g.source) AS n_sources,
+       CAST(coalesce(any_value(t.n_taxa), 0) AS BIGINT) AS n_taxa
+FROM used_groups AS g LEFT JOIN taxon_counts AS t USING (name_group)
+GROUP BY g.name_group"""
+
+UNMATCHED_NAME_GROUPS_SQL = "WITH" + GROUP_USE_CTE + """,
+lookup_of AS (
+  SELECT source, unnest(enrich_from) AS lookup_source
+  FROM source_settings
+  WHERE source IN (SELECT source FROM record_sources)
+),
+described AS (
+  SELECT DISTINCT l.source, t.name_group FROM lookup_of AS l JOIN taxa AS t USING (lookup_source)
+)
+SELECT g.source, g.name_group, count(*) AS n_elements, count(DISTINCT g.key) AS n_records
+FROM used_groups AS g
+WHERE g.source IN (SELECT source FROM lookup_of)
+  AND NOT EXISTS (SELECT 1 FROM described AS d
+                  WHERE d.source = g.source AND d.name_group = g.name_group)
+GROUP BY g.source, g.name_group"""

@@ -192,3 +192,217 @@ def deletion_ledger(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, folder, "deletion_ledger")
     update_ledger(t.deletion_ledger(), events).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# The same reports stated as plain SQL over the input tables, registered as
+# views under their table names.  They are written for DuckDB and serve as an
+# independent statement of each report's result in the tests.
+# ---------------------------------------------------------------------------
+
+# One body per manifest file name: the last delivered (ties: greatest text).
+LATEST_MANIFESTS_CTE = """
+latest_manifests AS (
+  SELECT file_name AS manifest,
+         max(arrived_at) AS arrived_at,
+         arg_max(body, struct_pack(t := arrived_at, b := body)) AS body
+  FROM job_manifests
+  GROUP BY file_name
+)"""
+
+# Every path a manifest names: record type, kind, 0-based position, base name.
+MANIFEST_FILES_CTE = LATEST_MANIFESTS_CTE + """,
+manifest_lists AS (
+  SELECT manifest, body, k AS record_type, 'import' AS kind,
+         CAST(json_extract(body, '$.validator."' || k || '".results.outfiles.valid') AS VARCHAR[]) AS paths
+  FROM latest_manifests, unnest(json_keys(body, '$.validator')) AS t(k)
+  UNION ALL
+  SELECT manifest, body, k, 'delete',
+         CAST(json_extract(body, '$.delete."' || k || '"') AS VARCHAR[])
+  FROM latest_manifests, unnest(json_keys(body, '$.delete')) AS t(k)
+),
+manifest_files AS (
+  SELECT json_extract_string(body, '$.id') AS job_id,
+         manifest,
+         lower(json_extract_string(body, '$.data_supplier')) || '-' || lower(record_type) AS source,
+         kind,
+         CAST(position AS BIGINT) AS position,
+         regexp_extract(path, '[^/]*$') AS file,
+         coalesce(CAST(json_extract(body, '$.tabula_rasa') AS VARCHAR) = 'true', false) AS tabula_rasa
+  FROM (SELECT *, unnest(paths) AS path, unnest(range(len(paths))) AS position
+        FROM manifest_lists WHERE paths IS NOT NULL) AS f
+)"""
+
+PARSED_MANIFESTS_CTE = LATEST_MANIFESTS_CTE + """,
+parsed_manifests AS (
+  SELECT manifest,
+         json_extract_string(body, '$.id') AS job_id,
+         lower(json_extract_string(body, '$.data_supplier')) AS supplier,
+         coalesce(try_strptime(json_extract_string(body, '$.date'), '%Y-%m-%d %H:%M:%S'),
+                  try_strptime(json_extract_string(body, '$.date'), '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(json_extract_string(body, '$.date'), '%d-%m-%Y %H:%M')) AS job_date,
+         coalesce(CAST(json_extract(body, '$.tabula_rasa') AS VARCHAR) = 'true', false) AS tabula_rasa,
+         arrived_at,
+         CAST(coalesce(list_sum([coalesce(json_array_length(body,
+                  '$.validator."' || k || '".results.outfiles.valid'), 0)
+                  FOR k IN json_keys(body, '$.validator')]), 0) AS BIGINT) AS n_import_files,
+         CAST(coalesce(list_sum([coalesce(json_array_length(body, '$.delete."' || k || '"'), 0)
+                  FOR k IN json_keys(body, '$.delete')]), 0) AS BIGINT) AS n_delete_files
+  FROM latest_manifests
+)"""
+
+JOB_RANKS_CTE = """
+job_ranks AS (
+  SELECT manifest,
+         CAST(row_number() OVER (ORDER BY substr(manifest, instr(manifest, '-') + 1), manifest)
+              AS BIGINT) AS rank
+  FROM (SELECT DISTINCT file_name AS manifest FROM job_manifests) AS m
+)"""
+
+# Record lines with their source, the first problem of each line and its key.
+CHECKED_LINES_CTE = """
+raw_lines AS (
+  SELECT l.file_name, l.line_no, l.line,
+         nullif(regexp_extract(l.file_name, '^(.+?)-([0-9]{14})-', 1), '') AS source,
+         '$."' || coalesce(s.id_field, 'id') || '"' AS id_path,
+         try_cast(l.line AS JSON) AS doc
+  FROM {lines} AS l
+  LEFT JOIN source_settings AS s
+    ON s.source = regexp_extract(l.file_name, '^(.+?)-([0-9]{14})-', 1)
+),
+checked_lines AS (
+  SELECT file_name, line_no, line, source,
+         CASE WHEN regexp_matches(line, '^\\s*$') THEN 'blank'
+              WHEN doc IS NULL OR NOT json_valid(line) THEN 'malformed'
+              WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+              WHEN coalesce(json_type(json_extract(doc, id_path)), 'NULL') = 'NULL' THEN 'no_key'
+         END AS reason,
+         CASE WHEN json_type(json_extract(doc, id_path)) = 'VARCHAR'
+              THEN json_extract_string(doc, id_path)
+              ELSE CAST(json_extract(doc, id_path) AS VARCHAR) END AS key
+  FROM raw_lines
+)"""
+
+JOB_ORDER_SQL = "WITH" + JOB_RANKS_CTE + "\nSELECT manifest, rank FROM job_ranks"
+
+PARSE_MANIFESTS_SQL = "WITH" + PARSED_MANIFESTS_CTE + "\nSELECT * FROM parsed_manifests"
+
+READ_JOB_INPUTS_SQL = "WITH" + MANIFEST_FILES_CTE + """
+SELECT job_id, manifest, source, kind, position, file, tabula_rasa FROM manifest_files"""
+
+DUPLICATE_MANIFESTS_SQL = """
+SELECT file_name AS manifest,
+       count(*) AS n,
+       count(DISTINCT CAST(coalesce(try_cast(body AS JSON), body) AS VARCHAR)) = 1 AS same_body
+FROM job_manifests
+GROUP BY file_name
+HAVING count(*) > 1"""
+
+LATE_JOBS_SQL = "WITH" + PARSED_MANIFESTS_CTE + "," + JOB_RANKS_CTE + """,
+dated AS (
+  SELECT p.manifest, p.supplier, p.job_date,
+         max(p.job_date) OVER (PARTITION BY p.supplier ORDER BY r.rank
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM parsed_manifests AS p JOIN job_ranks AS r USING (manifest)
+  WHERE p.job_date IS NOT NULL
+)
+SELECT manifest, supplier, job_date, latest_before FROM dated WHERE job_date < latest_before"""
+
+ORPHAN_FILES_SQL = "WITH" + MANIFEST_FILES_CTE + """,
+present AS (
+  SELECT file_name AS file FROM record_lines
+  UNION SELECT file_name FROM taxon_lines
+  UNION SELECT file_name FROM delete_lines
+),
+named AS (SELECT DISTINCT file FROM manifest_files)
+SELECT coalesce(p.file, n.file) AS file,
+       CASE WHEN n.file IS NULL THEN 'unnamed' ELSE 'missing' END AS problem
+FROM present AS p FULL OUTER JOIN named AS n ON p.file = n.file
+WHERE p.file IS NULL OR n.file IS NULL"""
+
+READ_DELETE_IDS_SQL = """
+SELECT file_name, line_no, line AS id FROM delete_lines WHERE line <> ''"""
+
+TOMBSTONES_SQL = """
+SELECT d.file_name, d.line_no, d.line AS unitID,
+       coalesce(s.system_code, '') AS sourceSystemCode, 'REMOVED' AS status
+FROM delete_lines AS d
+LEFT JOIN source_settings AS s
+  ON s.source = regexp_extract(d.file_name, '^(.+?)-([0-9]{14})-', 1)
+WHERE d.line <> ''"""
+
+DELETION_LEDGER_SQL = """
+WITH events AS (
+  SELECT recid, status, count AS n, first_deleted_at AS time,
+         0 AS prio, 0 AS sub
+  FROM deletion_ledger
+  UNION ALL
+  SELECT line, 'REMOVED', 1,
+         strptime(regexp_extract(file_name, '^(.+?)-([0-9]{14})-', 2), '%Y%m%d%H%M%S'),
+         1, line_no
+  FROM delete_lines
+  WHERE line <> ''
+)
+SELECT recid,
+       arg_min(status, struct_pack(p := prio, t := time, s := sub)) AS status,
+       CAST(sum(n) AS BIGINT) AS count,
+       arg_min(time, struct_pack(p := prio, t := time, s := sub)) AS first_deleted_at
+FROM events
+GROUP BY recid"""
+
+VALIDATE_LINES_SQL = (
+    "WITH" + CHECKED_LINES_CTE.replace(
+        "{lines}", "(SELECT * FROM record_lines UNION ALL SELECT * FROM taxon_lines)"
+    )
+    + "\nSELECT file_name, line_no, reason FROM checked_lines WHERE reason IS NOT NULL"
+)
+
+WITH_KEY_SQL = (
+    "WITH" + CHECKED_LINES_CTE.replace("{lines}", "record_lines")
+    + "\nSELECT file_name, line_no, key FROM checked_lines WHERE reason IS NULL"
+)
+
+SHARED_KEYS_ACROSS_SOURCES_SQL = (
+    "WITH" + CHECKED_LINES_CTE.replace("{lines}", "record_lines") + """,
+seen AS (
+  SELECT DISTINCT key, source FROM (
+    SELECT key, source FROM current_records
+    UNION ALL
+    SELECT key, source FROM checked_lines WHERE reason IS NULL
+  ) AS k
+  WHERE source IS NOT NULL
+)
+SELECT key, list(source ORDER BY source) AS sources, count(*) AS n_sources
+FROM seen
+GROUP BY key
+HAVING count(*) > 1"""
+)
+
+# Sources whose taxa enrich others (or that hold taxa), and all the other ones.
+SOURCE_ROLES_CTE = """
+lookup_sources AS (
+  SELECT DISTINCT unnest(enrich_from) AS source FROM source_settings
+  UNION SELECT source FROM source_settings WHERE record_type = 'taxa'
+),
+record_sources AS (
+  SELECT source FROM source_settings WHERE source NOT IN (SELECT source FROM lookup_sources)
+)"""
+
+RECORDS_WITHOUT_IDENTIFICATIONS_SQL = "WITH" + SOURCE_ROLES_CTE + """,
+recs AS (
+  SELECT source, key, any_value(rec) AS rec
+  FROM current_records
+  WHERE source IN (SELECT source FROM record_sources)
+  GROUP BY source, key
+),
+cases AS (
+  SELECT source,
+         CASE WHEN json_extract(rec, '$.identifications') IS NULL THEN 'absent'
+              WHEN json_type(rec, '$.identifications') = 'NULL' THEN 'null'
+              WHEN json_type(rec, '$.identifications') = 'ARRAY'
+                   AND json_array_length(rec, '$.identifications') = 0 THEN 'empty'
+         END AS "case"
+  FROM recs
+)
+SELECT source, "case", count(*) AS n FROM cases WHERE "case" IS NOT NULL GROUP BY source, "case"
+"""
