@@ -84,18 +84,24 @@ def arrival_positions(
 
     Only rows where ``keep`` holds are numbered (others get null).  The numbering
     never puts a whole file or group into one task: lines are cut into chunks of
-    :data:`CHUNK_LINES` line numbers, a small table of per-chunk counts gives each
-    chunk its offset, and each chunk is numbered by one window partition.
+    :data:`CHUNK_LINES` line numbers and shuffled once by chunk; a running count
+    over each chunk gives a line its place in the chunk, and the chunk totals
+    (taken from the same shuffled data, so the lines are parsed and shuffled
+    only once) give each chunk its offset in a small table of one row per chunk.
     """
     group_cols = list(group_cols)
     keep = F.lit(True) if keep is None else keep
-    flagged = lines.withColumn("_keep", keep).withColumn(
+    chunk_keys = group_cols + ["file_name", "_chunk"]
+    flagged = lines.withColumn("_keep", F.coalesce(keep, F.lit(False)).cast("long")).withColumn(
         "_chunk", F.floor((F.col("line_no") - 1) / CHUNK_LINES)
     )
-    chunk_keys = group_cols + ["file_name", "_chunk"]
-    counts = flagged.groupBy(*chunk_keys).agg(
-        F.sum(F.col("_keep").cast("long")).alias("_n")
+    within = (
+        Window.partitionBy(*chunk_keys)
+        .orderBy("line_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    local = flagged.withColumn("_local", F.sum("_keep").over(within))
+    counts = local.groupBy(*chunk_keys).agg(F.max("_local").alias("_n"))
     order = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     offsets = counts.withColumn(
         "_offset",
@@ -106,17 +112,10 @@ def arrival_positions(
             F.lit(0),
         ),
     ).drop("_n")
-    within = Window.partitionBy(*chunk_keys).orderBy("line_no")
-    kept = flagged.where("_keep")
-    numbered = kept.join(F.broadcast(offsets), chunk_keys).withColumn(
-        name, F.col("_offset") + F.row_number().over(within)
-    )
-    rest = flagged.where(~F.col("_keep")).withColumn(name, F.lit(None).cast("long"))
-    return (
-        numbered.drop("_offset")
-        .unionByName(rest.select(numbered.drop("_offset").columns))
-        .drop("_keep", "_chunk")
+    numbered = local.join(F.broadcast(offsets), chunk_keys).withColumn(
+        name, F.when(F.col("_keep") == 1, F.col("_offset") + F.col("_local"))
     )
+    return numbered.drop("_offset", "_keep", "_chunk", "_local")
 
 
 def read_records(

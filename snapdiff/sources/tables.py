@@ -47,11 +47,24 @@ class FeedTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """``df`` over at least as many partitions as the session has cores.
+
+        Parsing a line is CPU work.  A big table scans into many more partitions
+        than there are cores and is returned unchanged; a table stored in a few
+        large row groups scans into a few partitions, and is then spread
+        round-robin so that every core parses.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def record_lines(self) -> DataFrame:
-        return self.table("record_lines")
+        return self.spread(self.table("record_lines"))
 
     def taxon_lines(self) -> DataFrame:
-        return self.table("taxon_lines")
+        return self.spread(self.table("taxon_lines"))
 
     def dump_lines(self) -> DataFrame:
         """Record and taxon lines together, tagged with the source of their file."""
