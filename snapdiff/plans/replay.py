@@ -459,19 +459,23 @@ class Replayer:
         )
         touched = self.touched(events).join(F.broadcast(deps), "lookup_source")
         dep_sources = sorted({d for lk in lookups for d in self.catalog.dependents(lk)})
-        at = F.filter(
-            _array(tsteps),
-            lambda t: (F.col("g") <= t) & (F.col("to_g").isNull() | (t < F.col("to_g"))),
-        )
-        alive = (
-            events.where(F.col("source").isin(dep_sources) & (F.col("kind") != KILL))
-            .select("source", "key", "rec", F.explode(at).alias("t"))
-        )
-        groups = E.identification_groups(alive.withColumnRenamed("t", "g"), ["g"])
-        hit = groups.join(touched, ["source", "g", "name_group"], "left_semi").select(
-            "source", "key", "g"
-        ).distinct()
-        impacted = alive.withColumnRenamed("t", "g").join(hit, ["source", "key", "g"], "left_semi")
+        # Each dependent version is parsed once: its name groups meet the groups
+        # each taxonomy step touched, and a hit counts when the step falls in
+        # the version's lifetime [g, to_g).  The work grows with the versions
+        # and the hits, not with versions times taxonomy steps.
+        versions = events.where(
+            F.col("source").isin(dep_sources) & (F.col("kind") != KILL)
+        ).select("source", "key", "g", "to_g", "rec")
+        groups = E.identification_groups(versions, ["g", "to_g"])
+        hit = (
+            groups.join(touched.withColumnRenamed("g", "t"), ["source", "name_group"])
+            .where((F.col("t") >= F.col("g")) & (F.col("to_g").isNull() | (F.col("t") < F.col("to_g"))))
+            .select("source", "key", "g", "t")
+            .distinct()
+        )
+        impacted = versions.join(hit, ["source", "key", "g"]).select(
+            "source", "key", F.col("t").alias("g"), "rec"
+        )
         origin = self._steps_df(steps).select(
             "g", F.col("source").alias("origin"), F.col("first_file").alias("file")
         )
