@@ -68,7 +68,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         F.lower("m.data_supplier").alias("supplier"),
         parse_job_date(F.col("m.date")).alias("job_date"),
         F.coalesce(F.col("m.tabula_rasa"), F.lit(False)).alias("tabula_rasa"),
-        "arrived_at",
+        F.col("arrived_at").cast("timestamp").alias("arrived_at"),
         F.coalesce(n_import, F.lit(0)).cast("long").alias("n_import_files"),
         F.coalesce(n_delete, F.lit(0)).cast("long").alias("n_delete_files"),
     )
