@@ -14,7 +14,7 @@ from snapdiff.operators.records import dedupe_keep_last as _dedupe
 from snapdiff.operators.records import duplicate_keys as _duplicates
 from snapdiff.operators.records import load_state
 from snapdiff.reports.common import batch_lines, batch_step, feed
-from snapdiff.reports.inputs import CHECKED_LINES_CTE, MANIFEST_FILES_CTE
+from snapdiff.reports.inputs import CHECKED_LINES_CTE, JOB_RANKS_CTE, MANIFEST_FILES_CTE
 from snapdiff.sources import lines as L
 from snapdiff.sources import manifests as M
 from snapdiff.sources.tables import source_of_file
@@ -32,8 +32,9 @@ def state_of(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
 
 def dedupe_keep_last(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
-    """The last line per key of the batch."""
-    return _dedupe(valid_batch(spark, folder, source)).select("key", "file_name", "line_no", "rec")
+    """The last line per key of the batch, as the text that was sent."""
+    batch = valid_batch(spark, folder, source).withColumn("rec", F.col("line"))
+    return _dedupe(batch).select("key", "file_name", "line_no", "rec")
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +99,25 @@ FROM numbered
 GROUP BY source, job_id, key
 HAVING count(*) > 1"""
 )
+
+# The last valid line per key of a source's first batch (as sent), in SQL.
+DEDUPE_KEEP_LAST_SQL = (
+    "WITH" + MANIFEST_FILES_CTE + "," + JOB_RANKS_CTE + ","
+    + CHECKED_LINES_CTE.replace("{lines}", "(SELECT * FROM record_lines UNION ALL SELECT * FROM taxon_lines)")
+    + """,
+batch_files AS (
+  SELECT DISTINCT f.manifest, r.rank, f.file
+  FROM manifest_files AS f JOIN job_ranks AS r USING (manifest)
+  WHERE f.kind = 'import' AND f.source = 'hrb-specimen'
+),
+chosen AS (
+  SELECT DISTINCT file FROM batch_files WHERE rank = (SELECT min(rank) FROM batch_files)
+),
+ranked AS (
+  SELECT c.key, c.file_name, c.line_no, c.line,
+         row_number() OVER (PARTITION BY c.key ORDER BY c.file_name DESC, c.line_no DESC) AS n
+  FROM checked_lines AS c JOIN chosen AS f ON f.file = c.file_name
+  WHERE c.reason IS NULL
+)
+SELECT key, file_name, line_no, line AS rec FROM ranked WHERE n = 1"""
+)

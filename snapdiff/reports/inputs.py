@@ -57,7 +57,8 @@ def with_content_hash(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
     """Documents of one source's batch in arrival order (default: its first valid batch).
 
-    Loading a batch with an invalid line fails with an error.
+    Each document is returned as the text that was sent.  Loading a batch with an
+    invalid line fails with an error.
     """
     from snapdiff.reports.common import specs
 
@@ -77,7 +78,9 @@ def read_records(spark: SparkSession, folder: str, source: str = "hrb-specimen")
             break
     if chosen is None:
         raise L.InvalidBatchError(f"every batch of {source} has invalid lines")
-    return L.read_records(lines, chosen.files, id_field).select("file_name", "line_no", "seq", "rec")
+    return L.read_records(lines, chosen.files, id_field).select(
+        "file_name", "line_no", "seq", F.col("line").alias("rec")
+    )
 
 
 def read_delete_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,12 +126,12 @@ def tombstones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored records whose key is exactly one of the ids listed for deletion."""
+    """Stored records whose key is exactly one of the ids listed for deletion, as stored."""
     t = feed(spark, folder)
     keys = L.read_delete_ids(t.delete_lines()).select(F.col("id").alias("key")).distinct()
     cur = t.current_records().select("source", "key", "rec")
     return cur.join(keys, "key", "left_semi").dropDuplicates(["source", "key"]).select(
-        "source", "key", J.canonical_text(F.col("rec")).alias("rec")
+        "source", "key", "rec"
     )
 
 
@@ -406,3 +409,35 @@ cases AS (
 )
 SELECT source, "case", count(*) AS n FROM cases WHERE "case" IS NOT NULL GROUP BY source, "case"
 """
+
+LOOKUP_RECORDS_SQL = """
+SELECT source, key, any_value(rec) AS rec
+FROM current_records
+WHERE key IN (SELECT line FROM delete_lines WHERE line <> '')
+GROUP BY source, key"""
+
+# The first batch of a source, in job order, whose lines are all valid.
+READ_RECORDS_SQL = (
+    "WITH" + MANIFEST_FILES_CTE + "," + JOB_RANKS_CTE + ","
+    + CHECKED_LINES_CTE.replace("{lines}", "(SELECT * FROM record_lines UNION ALL SELECT * FROM taxon_lines)")
+    + """,
+batch_files AS (
+  SELECT DISTINCT f.manifest, r.rank, f.file
+  FROM manifest_files AS f JOIN job_ranks AS r USING (manifest)
+  WHERE f.kind = 'import' AND f.source = 'hrb-specimen'
+),
+spoiled AS (
+  SELECT DISTINCT b.manifest
+  FROM batch_files AS b JOIN checked_lines AS c ON c.file_name = b.file
+  WHERE c.reason IS NOT NULL
+),
+chosen AS (
+  SELECT DISTINCT file FROM batch_files
+  WHERE rank = (SELECT min(rank) FROM batch_files
+                WHERE manifest NOT IN (SELECT manifest FROM spoiled))
+)
+SELECT c.file_name, c.line_no,
+       CAST(row_number() OVER (ORDER BY c.file_name, c.line_no) AS BIGINT) AS seq,
+       c.line AS rec
+FROM checked_lines AS c JOIN chosen AS f ON f.file = c.file_name"""
+)

@@ -123,15 +123,16 @@ def read_records(
 ) -> DataFrame:
     """Load dump lines as documents in arrival order; fail on any invalid line.
 
-    Returns ``file_name, line_no, seq, key, rec, hash`` where ``seq`` is the
-    1-based arrival position over all the given files.
+    Returns ``file_name, line_no, seq, key, line, rec, hash`` where ``seq`` is
+    the 1-based arrival position over all the given files, ``line`` the text as
+    sent and ``rec`` its canonical form.
     """
     if files is not None:
         lines = lines.where(F.col("file_name").isin(list(files)))
     parsed = parse_lines(lines, id_field)
     require_valid(parsed, "load")
     return arrival_positions(parsed.drop("problem"), name="seq").select(
-        "file_name", "line_no", "seq", "key", "rec", "hash"
+        "file_name", "line_no", "seq", "key", "line", "rec", "hash"
     )
 
 

@@ -38,6 +38,9 @@ CASES = {
         inputs.records_without_identifications, inputs.RECORDS_WITHOUT_IDENTIFICATIONS_SQL,
     ),
     "duplicate_keys": (batches.duplicate_keys, batches.DUPLICATE_KEYS_SQL),
+    "dedupe_keep_last": (batches.dedupe_keep_last, batches.DEDUPE_KEEP_LAST_SQL),
+    "lookup_records": (inputs.lookup_records, inputs.LOOKUP_RECORDS_SQL),
+    "read_records": (inputs.read_records, inputs.READ_RECORDS_SQL),
     "group_reference_counts": (enrichment.group_reference_counts, enrichment.GROUP_REFERENCE_COUNTS_SQL),
     "unmatched_name_groups": (enrichment.unmatched_name_groups, enrichment.UNMATCHED_NAME_GROUPS_SQL),
 }
