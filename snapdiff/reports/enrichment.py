@@ -251,13 +251,15 @@ recs AS (
   GROUP BY source, key
 ),
 elements AS (
-  SELECT source, key, json_extract_string(e, '$.scientificName.scientificNameGroup') AS name_group
-  FROM (SELECT source, key, unnest(CAST(json_extract(rec, '$.identifications') AS JSON[])) AS e
-        FROM recs WHERE json_type(rec, '$.identifications') = 'ARRAY') AS x
+  SELECT source, key, ident_pos,
+         json_extract_string(e, '$.scientificName.scientificNameGroup') AS name_group
+  FROM (SELECT source, key, unnest(ids) AS e, unnest(range(len(ids))) AS ident_pos
+        FROM (SELECT source, key, CAST(json_extract(rec, '$.identifications') AS JSON[]) AS ids
+              FROM recs WHERE json_type(rec, '$.identifications') = 'ARRAY') AS a) AS x
 ),
 used_groups AS (SELECT * FROM elements WHERE name_group IS NOT NULL AND name_group <> ''),
 taxa AS (
-  SELECT source AS lookup_source,
+  SELECT source AS lookup_source, key AS taxon_id,
          json_extract_string(any_value(rec), '$.acceptedName.scientificNameGroup') AS name_group
   FROM current_records
   WHERE source IN (SELECT source FROM lookup_sources)
@@ -289,3 +291,26 @@ WHERE g.source IN (SELECT source FROM lookup_of)
   AND NOT EXISTS (SELECT 1 FROM described AS d
                   WHERE d.source = g.source AND d.name_group = g.name_group)
 GROUP BY g.source, g.name_group"""
+
+LOOKUP_TAXA_SQL = "WITH" + GROUP_USE_CTE + """
+SELECT t.name_group, t.lookup_source AS source, t.taxon_id
+FROM taxa AS t
+WHERE t.name_group IN (SELECT name_group FROM used_groups)"""
+
+IDENTIFICATION_MATCHES_SQL = "WITH" + GROUP_USE_CTE + """,
+lookup_of AS (
+  SELECT source, unnest(enrich_from) AS lookup_source, unnest(range(len(enrich_from))) AS lookup_pos
+  FROM source_settings
+  WHERE source IN (SELECT source FROM record_sources)
+),
+matched AS (
+  SELECT g.source, g.key, g.ident_pos, l.lookup_pos, t.taxon_id, t.lookup_source
+  FROM used_groups AS g
+  JOIN lookup_of AS l ON l.source = g.source
+  JOIN taxa AS t ON t.lookup_source = l.lookup_source AND t.name_group = g.name_group
+)
+SELECT source, key, CAST(ident_pos AS BIGINT) AS ident_pos,
+       CAST(row_number() OVER (PARTITION BY source, key, ident_pos
+                               ORDER BY lookup_pos, taxon_id) - 1 AS BIGINT) AS enr_pos,
+       taxon_id, lookup_source AS taxon_source
+FROM matched"""

@@ -42,6 +42,8 @@ CASES = {
     "lookup_records": (inputs.lookup_records, inputs.LOOKUP_RECORDS_SQL),
     "read_records": (inputs.read_records, inputs.READ_RECORDS_SQL),
     "group_reference_counts": (enrichment.group_reference_counts, enrichment.GROUP_REFERENCE_COUNTS_SQL),
+    "lookup_taxa": (enrichment.lookup_taxa, enrichment.LOOKUP_TAXA_SQL),
+    "identification_matches": (enrichment.identification_matches, enrichment.IDENTIFICATION_MATCHES_SQL),
     "unmatched_name_groups": (enrichment.unmatched_name_groups, enrichment.UNMATCHED_NAME_GROUPS_SQL),
 }
 
