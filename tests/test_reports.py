@@ -13,7 +13,7 @@ import pytest
 
 from snapdiff.reports import batches, enrichment, history, inputs
 from tests.conftest import data_dir
-from tests.model import SYNONYM, VERNACULAR, Model, canon, parse_line, rows, summary
+from tests.model import SYNONYM, VERNACULAR, Model, canon, parse_line, payload, rows, summary
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -139,3 +139,38 @@ def test_replay_summaries(spark):
     assert live == {s: len(recs) for s, recs in model.state.items()}
     final = {(r["source"], r["key"]) for r in history.replay_jobs(spark, folder).collect()}
     assert final == {(s, k) for s, recs in model.state.items() for k in recs}
+
+
+def _record_sources(model: Model) -> list:
+    lookups = {lk for st in model.settings.values() for lk in st["enrich_from"]}
+    return [s for s, st in model.settings.items() if s not in lookups and st["record_type"] != "taxa"]
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_enrich_and_export_records(spark, which):
+    folder = folder_of(which)
+    model = Model(folder)
+    want = {
+        (s, k): canon(model.enrich(s, d))
+        for s in _record_sources(model) for k, (d, _) in model.state[s].items()
+    }
+    got = {(r["source"], r["key"]): canon(json.loads(r["enriched"]))
+           for r in enrichment.enrich_records(spark, folder).collect()}
+    assert got == want
+    exported = {r["key"]: canon(json.loads(r["enriched"]))
+                for r in enrichment.export_records(spark, folder).collect()}
+    assert exported == {k: v for (s, k), v in want.items() if s == "hrb-specimen"}
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_enrichment_payloads(spark, which):
+    folder = folder_of(which)
+    model = Model(folder)
+    lookups = {lk for st in model.settings.values() for lk in st["enrich_from"]}
+    lookups |= {s for s, st in model.settings.items() if st["record_type"] == "taxa"}
+    want = {
+        (s, k, canon(payload(d))) for s in lookups for k, (d, _) in model.state[s].items()
+    }
+    got = {(r["source"], r["taxon_id"], canon(json.loads(r["payload"])))
+           for r in enrichment.enrichment_payloads(spark, folder).collect()}
+    assert got == want
