@@ -174,3 +174,67 @@ def test_enrichment_payloads(spark, which):
     got = {(r["source"], r["taxon_id"], canon(json.loads(r["payload"])))
            for r in enrichment.enrichment_payloads(spark, folder).collect()}
     assert got == want
+
+
+def _valid_later_batch(model: Model, source: str):
+    """A job after the first whose batch of ``source`` has only valid lines."""
+    for job in model.jobs()[1:]:
+        for s, files in job["imports"]:
+            if s == source and not job["reload"] and all(
+                parse_line(model.lines[f][ln])[0] is None
+                for f in files for ln in model.lines.get(f, {})
+            ):
+                return job, files
+    raise AssertionError(f"no valid later batch of {source}")
+
+
+@pytest.mark.parametrize("source", ["hrb-specimen", "ent-specimen"])
+def test_apply_reports_on_a_valid_batch(spark, source):
+    """A batch applied to the stored state on its own, against the model doing the same."""
+    from snapdiff.reports import apply
+
+    folder = folder_of("sf0.001")
+    model = Model(folder)
+    job, files = _valid_later_batch(model, source)
+    before = {k: d for k, (d, _) in model.state[source].items()}
+    model.import_batch(job, source, files)
+    emitted = {(a, k): d for _, _, s, a, k, d in model.changes if s == source}
+    m = job["manifest"]
+
+    got = {(r["key"], r["action"]) for r in apply.ingest_dump(spark, folder, source, m).collect()}
+    assert got == {(k, a) for a, k in emitted}
+
+    ins = {r["key"]: (canon(json.loads(r["rec"])), canon(json.loads(r["enriched"])))
+           for r in apply.apply_inserts(spark, folder, source, m).collect()}
+    assert ins == {k: (canon(model.state[source][k][0]), canon(d))
+                   for (a, k), d in emitted.items() if a == "new"}
+
+    ups = {r["key"]: (canon(json.loads(r["old_rec"])), canon(json.loads(r["rec"])),
+                      canon(json.loads(r["enriched"])))
+           for r in apply.apply_updates(spark, folder, source, m).collect()}
+    assert ups == {k: (canon(before[k]), canon(model.state[source][k][0]), canon(d))
+                   for (a, k), d in emitted.items() if a == "update"}
+
+    dels = {r["unitID"]: r["ledger_count"] for r in apply.apply_deletes(spark, folder, source, m).collect()}
+    assert dels == {k: model.ledger[k][1] for (a, k) in emitted if a == "delete"}
+
+    state = {r["key"]: canon(json.loads(r["rec"])) for r in apply.apply_changes(spark, folder, source, m).collect()}
+    assert state == {k: canon(d) for k, (d, _) in model.state[source].items()}
+
+    written = {(r["action"], r["key"]) for r in apply.write_deltas(spark, folder, source, m).collect()}
+    assert written == {(a, k) for (a, k) in emitted if a in ("new", "update", "delete")}
+
+
+def test_index_from_deltas_equals_final_export(spark):
+    """Initial export plus every delta equals an export of the final state."""
+    folder = folder_of("sf0.001")
+    model = Model(folder).run()
+    reloaded = {s for j in model.jobs() if j["reload"] for s, _ in j["imports"]}
+    sources = [s for s in _record_sources(model) if s not in reloaded]
+    want = {(s, k): canon(model.enrich(s, d)) for s in sources for k, (d, _) in model.state[s].items()}
+    got = {
+        (r["source"], r["key"]): canon(json.loads(r["doc"]))
+        for r in history.materialize_index_from_deltas(spark, folder).collect()
+        if r["source"] in sources
+    }
+    assert got == want
