@@ -238,3 +238,65 @@ def test_index_from_deltas_equals_final_export(spark):
         if r["source"] in sources
     }
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def replayed():
+    return Model(folder_of("sf0.001")).run()
+
+
+def test_record_change_history_and_audit_log(spark, replayed):
+    folder = folder_of("sf0.001")
+    last_per_source, last_per_id = {}, {}
+    for rank, job_id, source, action, key, _ in replayed.changes:
+        last_per_source[(source, key, job_id)] = (rank, action)
+        last_per_id[(job_id, key)] = action
+    want = {(s, k, j, rank, a) for (s, k, j), (rank, a) in last_per_source.items()}
+    got = {tuple(r) for r in history.record_change_history(spark, folder).collect()}
+    assert got == want
+    audit = {(r["job_id"], r["recid"], r["state"]) for r in history.audit_log(spark, folder).collect()}
+    assert audit == {(j, k, a) for (j, k), a in last_per_id.items()}
+
+
+def test_reinserted_deleted_ids(spark, replayed):
+    folder = folder_of("sf0.001")
+    want = {
+        (k, s, replayed.ledger[k][0], replayed.ledger[k][1])
+        for s, recs in replayed.state.items() for k in recs if k in replayed.ledger
+    }
+    got = {tuple(r) for r in history.reinserted_deleted_ids(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_kill_reports(spark, which):
+    """Delete lists applied one by one, in file-name order, to the stored state."""
+    import re
+    from collections import Counter
+
+    from snapdiff.reports import apply
+
+    folder = folder_of(which)
+    model = Model(folder)
+    live = {s: set(recs) for s, recs in model.state.items()}
+    lines_of = defaultdict(dict)
+    for r in rows(folder, "delete_lines"):
+        lines_of[r["file_name"]][r["line_no"]] = r["line"]
+    kills, unknown = set(), set()
+    for f in sorted(lines_of):
+        source = re.match(r"^(.+?)-([0-9]{14})-", f).group(1)
+        before = set(live[source])
+        listed, hits = Counter(), set()
+        for ln in sorted(lines_of[f]):
+            key = lines_of[f][ln]
+            if key == "":
+                continue
+            listed[key] += 1
+            removed = key in live[source]
+            kills.add((f, ln, key, "REMOVED", removed))
+            if removed:
+                hits.add(key)
+                live[source].discard(key)
+        unknown |= {(f, k, n, k.rstrip() in before) for k, n in listed.items() if k not in hits}
+    assert {tuple(r) for r in apply.apply_kills(spark, folder).collect()} == kills
+    assert {tuple(r) for r in apply.unknown_kill_ids(spark, folder).collect()} == unknown
