@@ -300,3 +300,40 @@ def test_kill_reports(spark, which):
         unknown |= {(f, k, n, k.rstrip() in before) for k, n in listed.items() if k not in hits}
     assert {tuple(r) for r in apply.apply_kills(spark, folder).collect()} == kills
     assert {tuple(r) for r in apply.unknown_kill_ids(spark, folder).collect()} == unknown
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_taxon_group_moves_and_touched_groups(spark, which):
+    """Taxonomy batches applied in job order; groups compared before and after each."""
+    from tests.model import group_of_taxon
+
+    folder = folder_of(which)
+    model = Model(folder)
+    moves, touched = set(), set()
+    for job in model.jobs():
+        for source, files in job["imports"]:
+            if model.settings[source]["record_type"] != "taxa":
+                continue
+            before = {k: d for k, (d, _) in model.state[source].items()}
+            n_failed = len(model.failed)
+            model.import_batch(job, source, files)
+            if len(model.failed) > n_failed:
+                continue
+            after = {k: d for k, (d, _) in model.state[source].items()}
+            first = files[0]
+            for k in before.keys() & after.keys():
+                old, new = group_of_taxon(before[k]), group_of_taxon(after[k])
+                if old != new:
+                    moves.add((first, k, old, new))
+                if canon(before[k]) != canon(after[k]):
+                    touched |= {(first, "complete", old), (first, "complete", new), (first, "narrow", new)}
+            for k in after.keys() - before.keys():
+                touched.add((first, "complete", group_of_taxon(after[k])))
+            if not job["reload"]:
+                for k in before.keys() - after.keys():
+                    touched.add((first, "complete", group_of_taxon(before[k])))
+    touched = {t for t in touched if isinstance(t[2], str) and t[2]}
+    got_moves = {tuple(r) for r in enrichment.taxon_group_moves(spark, folder).collect()}
+    assert got_moves == moves
+    got_touched = {tuple(r) for r in enrichment.changed_name_groups(spark, folder).collect()}
+    assert got_touched == touched
