@@ -337,3 +337,44 @@ def test_taxon_group_moves_and_touched_groups(spark, which):
     assert got_moves == moves
     got_touched = {tuple(r) for r in enrichment.changed_name_groups(spark, folder).collect()}
     assert got_touched == touched
+
+
+class CountingModel(Model):
+    """The model, also counting keys re-sent unchanged in every applied batch."""
+
+    def import_batch(self, job, source, files):
+        if not hasattr(self, "resends"):
+            self.resends = {}
+        batch = {}
+        for f in files:
+            for ln in sorted(self.lines.get(f, {})):
+                problem, key, doc = parse_line(self.lines[f][ln], self.settings[source]["id_field"])
+                if problem:
+                    return super().import_batch(job, source, files)
+                batch[key] = doc
+        old = self.state[source]
+        same = sum(1 for k, d in batch.items() if k in old and canon(old[k][0]) == canon(d))
+        if batch:
+            self.resends[(source, job["job_id"])] = (same, len(batch))
+        return super().import_batch(job, source, files)
+
+
+def test_unchanged_resends_and_source_freshness(spark):
+    folder = folder_of("sf0.001")
+    model = CountingModel(folder)
+    changed = defaultdict(list)
+    for job in model.jobs():
+        before = {s: dict(recs) for s, recs in model.state.items()}
+        model.run_job(job)
+        for s, recs in model.state.items():
+            if recs != before[s]:
+                changed[s].append(job["job_id"])
+    got = {(r["source"], r["job_id"]): (r["n_unchanged"], r["n_sent"])
+           for r in history.unchanged_resends(spark, folder).collect()}
+    assert got == model.resends
+    fresh = {r["source"]: (r["n_records"], r["last_job"], r["n_jobs_changed"])
+             for r in history.source_freshness(spark, folder).collect()}
+    assert fresh == {
+        s: (len(recs), changed[s][-1] if changed[s] else None, len(changed[s]))
+        for s, recs in model.state.items()
+    }
