@@ -378,3 +378,37 @@ def test_unchanged_resends_and_source_freshness(spark):
         s: (len(recs), changed[s][-1] if changed[s] else None, len(changed[s]))
         for s, recs in model.state.items()
     }
+
+
+def _taxonomy_batches(model: Model):
+    for job in model.jobs():
+        for source, files in job["imports"]:
+            if model.settings[source]["record_type"] == "taxa":
+                yield job, source, files
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_cascades(spark, which):
+    """Taxonomy batches alone, in job order: the records each one re-emits."""
+    folder = folder_of(which)
+    model = Model(folder)
+    index = {s: st["target_index"] or "noindex" for s, st in model.settings.items()}
+    want = set()
+    for job, source, files in _taxonomy_batches(model):
+        start = len(model.changes)
+        model.import_batch(job, source, files)
+        emitted = [c for c in model.changes[start:] if c[3] == "enrich"]
+        want |= {(files[0], s, k, index[s], "enrich", canon(d)) for _, _, s, _, k, d in emitted}
+    got = {
+        (r["file_name"], r["source"], r["key"], r["index"], r["action"], canon(json.loads(r["enriched"])))
+        for r in enrichment.cascade_enrichment(spark, folder).collect()
+    }
+    assert got == want
+    # The first col-taxa dump imported on its own against the stored state.
+    alone = Model(folder)
+    job, source, files = next(b for b in _taxonomy_batches(alone) if b[1] == "col-taxa")
+    alone.import_batch(job, source, files)
+    first_import = {(s, k, canon(d)) for _, _, s, a, k, d in alone.changes if a == "enrich"}
+    one = {(r["source"], r["key"], canon(json.loads(r["enriched"])))
+           for r in enrichment.taxon_import_cascade(spark, folder).collect()}
+    assert one == first_import
