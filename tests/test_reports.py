@@ -412,3 +412,78 @@ def test_cascades(spark, which):
     one = {(r["source"], r["key"], canon(json.loads(r["enriched"])))
            for r in enrichment.taxon_import_cascade(spark, folder).collect()}
     assert one == first_import
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_refresh_lookup_equals_rebuild(spark, which):
+    from tests.model import group_of_taxon
+
+    folder = folder_of(which)
+    model = Model(folder)
+    for job, source, files in _taxonomy_batches(model):
+        model.import_batch(job, source, files)
+    groups = defaultdict(list)
+    for s, st in model.settings.items():
+        if st["record_type"] != "taxa":
+            continue
+        for k, (d, _) in model.state[s].items():
+            g = group_of_taxon(d)
+            if isinstance(g, str) and g:
+                groups[(s, g)].append((k, canon(payload(d))))
+    want = {sg: tuple(sorted(v)) for sg, v in groups.items()}
+    got = {
+        (r["source"], r["name_group"]): tuple(zip(r["taxon_ids"], [canon(json.loads(p)) for p in r["payloads"]]))
+        for r in enrichment.refresh_lookup(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_full_reload(spark, replayed):
+    from snapdiff.reports import apply
+
+    folder = folder_of("sf0.001")
+    job = next(j for j in replayed.jobs() if j["reload"])
+    sources = {s for s, _ in job["imports"]}
+    want = {(k, "new", canon(d)) for rank, _, s, a, k, d in replayed.changes
+            if rank == job["rank"] and s in sources and a == "new"}
+    got = {(r["key"], r["action"], canon(json.loads(r["enriched"])))
+           for r in apply.full_reload(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_replace_state(spark, which):
+    from snapdiff.reports import apply
+
+    folder = folder_of(which)
+    last = {}
+    lines = rows(folder, "record_lines") + rows(folder, "taxon_lines")
+    for r in sorted(lines, key=lambda r: (r["file_name"], r["line_no"])):
+        if r["file_name"].startswith("col-taxa"):
+            problem, key, doc = parse_line(r["line"])
+            assert problem is None
+            last[key] = canon(doc)
+    got = {r["key"]: canon(json.loads(r["rec"])) for r in apply.replace_state(spark, folder).collect()}
+    assert got == last
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_stale_enrichments(spark, which):
+    folder = folder_of(which)
+    model = Model(folder)
+    want = set()
+    for s in _record_sources(model):
+        for k, (doc, _) in model.state[s].items():
+            for pos, e in enumerate(doc.get("identifications") or []):
+                if not (isinstance(e, dict) and "taxonomicEnrichments" in e):
+                    continue
+                g = (e.get("scientificName") or {}).get("scientificNameGroup") \
+                    if isinstance(e.get("scientificName"), dict) else None
+                enr = []
+                if isinstance(g, str) and g:
+                    for lk in model.settings[s]["enrich_from"]:
+                        enr += model.taxa(lk, g)
+                if not enr or canon(enr) != canon(e["taxonomicEnrichments"]):
+                    want.add((s, k, pos, bool(enr)))
+    got = {tuple(r) for r in enrichment.stale_enrichments(spark, folder).collect()}
+    assert got == want
