@@ -487,3 +487,56 @@ def test_stale_enrichments(spark, which):
                     want.add((s, k, pos, bool(enr)))
     got = {tuple(r) for r in enrichment.stale_enrichments(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_kill_ids(spark, which):
+    import re
+
+    from snapdiff.reports import apply
+
+    folder = folder_of(which)
+    model = Model(folder)
+    lines = [r for r in rows(folder, "delete_lines")]
+    first = min(r["file_name"] for r in lines)
+    source = re.match(r"^(.+?)-([0-9]{14})-", first).group(1)
+    code = model.settings[source]["system_code"] or ""
+    want = {
+        (r["line_no"], r["line"], code, "REMOVED", r["line"] in model.state[source])
+        for r in lines if r["file_name"] == first and r["line"] != ""
+    }
+    assert {tuple(r) for r in apply.kill_ids(spark, folder).collect()} == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_impacted_records(spark, which):
+    from tests.model import group_of_taxon, ident_groups
+
+    folder = folder_of(which)
+    model = Model(folder)
+    job, source, files = next(b for b in _taxonomy_batches(model) if b[1] == "col-taxa")
+    before = {k: d for k, (d, _) in model.state[source].items()}
+    model.import_batch(job, source, files)
+    after = {k: d for k, (d, _) in model.state[source].items()}
+    groups = set()
+    for k in before.keys() | after.keys():
+        if k not in after:
+            groups.add(group_of_taxon(before[k]))
+        elif k not in before:
+            groups.add(group_of_taxon(after[k]))
+        elif canon(before[k]) != canon(after[k]):
+            groups |= {group_of_taxon(before[k]), group_of_taxon(after[k])}
+    groups = {g for g in groups if isinstance(g, str) and g}
+    stored = Model(folder)
+    want = set()
+    for s in stored.dependents(source):
+        for k, (doc, _) in stored.state[s].items():
+            n = sum(
+                1 for e in doc.get("identifications") or []
+                if isinstance(e, dict) and isinstance(e.get("scientificName"), dict)
+                and e["scientificName"].get("scientificNameGroup") in groups
+            )
+            if n:
+                assert ident_groups(doc) & groups
+                want.add((s, k, n))
+    assert {tuple(r) for r in enrichment.impacted_records(spark, folder).collect()} == want
