@@ -47,17 +47,15 @@ def load_state(current: DataFrame, source: str | None = None) -> DataFrame:
     """A source's state from a stored table, re-keyed on the canonical hash.
 
     The stored text is re-serialised canonically and hashed with the same hash as
-    incoming batches, so states written by other tools compare correctly.  Exact
-    copies of a row collapse to one.
+    incoming batches, so states written by other tools compare correctly.  A
+    stored state holds one row per source and key, so this is a projection:
+    no shuffle of the (largest) state table.
     """
     if source is not None:
         current = current.where(F.col("source") == source)
     canon = J.canonical_text(F.col("rec"))
-    return (
-        current.select("key", canon.alias("rec"), "loaded_at")
-        .groupBy("key")
-        .agg(F.max(F.struct("loaded_at", "rec")).alias("s"))
-        .select("key", "s.rec", J.content_hash(F.col("s.rec")).alias("hash"), "s.loaded_at")
+    return current.select("key", canon.alias("rec"), "loaded_at").select(
+        "key", "rec", J.content_hash(F.col("rec")).alias("hash"), "loaded_at"
     )
 
 

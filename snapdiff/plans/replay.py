@@ -196,14 +196,15 @@ class Replayer:
 
     # ------------------------------------------------------------------ inputs
     def initial_states(self) -> DataFrame:
-        """Every configured source's stored state, canonicalised and rehashed."""
+        """Every configured source's stored state, canonicalised and rehashed.
+
+        A stored state holds one row per source and key, so it is read as it is,
+        without a shuffle; the events window is its only shuffle.
+        """
         cur = self.tables.current_records().where(F.col("source").isin(self.catalog.names()))
         canon = J.canonical_text(F.col("rec"))
-        return (
-            cur.select("source", "key", canon.alias("rec"), "loaded_at")
-            .groupBy("source", "key")
-            .agg(F.max(F.struct("loaded_at", "rec")).alias("s"))
-            .select("source", "key", "s.rec", J.content_hash(F.col("s.rec")).alias("hash"), "s.loaded_at")
+        return cur.select("source", "key", canon.alias("rec"), "loaded_at").select(
+            "source", "key", "rec", J.content_hash(F.col("rec")).alias("hash"), "loaded_at"
         )
 
     def _steps_df(self, steps: list[Step]) -> DataFrame:

@@ -31,10 +31,10 @@ def stored_taxa(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``source, key, rec`` of every record source's stored state."""
+    """``source, key, rec`` of every record source's stored state (one row per key)."""
     t = feed(spark, folder)
     cur = t.current_records().where(F.col("source").isin(t.catalog.record_sources()))
-    return cur.dropDuplicates(["source", "key"]).select("source", "key", "rec")
+    return cur.select("source", "key", "rec")
 
 
 def stored_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,8 +172,7 @@ def records_without_identifications(spark: SparkSession, folder: str) -> DataFra
         .when(F.to_json(v) == "[]", "empty")
     )
     return (
-        cur.dropDuplicates(["source", "key"])
-        .select("source", case.alias("case"))
+        cur.select("source", case.alias("case"))
         .where(F.col("case").isNotNull())
         .groupBy("source", "case")
         .agg(F.count("*").alias("n"))
