@@ -540,3 +540,48 @@ def test_impacted_records(spark, which):
                 assert ident_groups(doc) & groups
                 want.add((s, k, n))
     assert {tuple(r) for r in enrichment.impacted_records(spark, folder).collect()} == want
+
+
+class MetricsModel(Model):
+    """The model, also counting each step's entries against the file that caused them."""
+
+    def _count(self, job, origin, start, file_of):
+        if not hasattr(self, "metrics"):
+            self.metrics = defaultdict(int)
+        index = {s: st["target_index"] or "noindex" for s, st in self.settings.items()}
+        for _, job_id, source, action, key, _ in self.changes[start:]:
+            metric = f"enrich:{index[source]}" if action == "enrich" else action
+            self.metrics[(job_id, origin, file_of(action, key), metric)] += 1
+
+    def import_batch(self, job, source, files):
+        last_file, seen = {}, defaultdict(int)
+        for f in files:
+            for ln in sorted(self.lines.get(f, {})):
+                problem, key, _ = parse_line(self.lines[f][ln], self.settings[source]["id_field"])
+                if problem:
+                    return super().import_batch(job, source, files)
+                last_file[key] = f
+                seen[key] += 1
+        start = len(self.changes)
+        super().import_batch(job, source, files)
+        self._count(job, source, start, lambda action, key: (
+            files[0] if action == "enrich" else None if action == "delete" else last_file[key]))
+        if not hasattr(self, "metrics"):
+            self.metrics = defaultdict(int)
+        for key, n in seen.items():
+            if n > 1:
+                self.metrics[(job["job_id"], source, last_file[key], "duplicates")] += 1
+
+    def kill(self, job, source, f):
+        start = len(self.changes)
+        super().kill(job, source, f)
+        self._count(job, source, start, lambda action, key: f)
+
+
+def test_run_metrics(spark):
+    folder = folder_of("sf0.001")
+    model = MetricsModel(folder).run()
+    want = {k + (n,) for k, n in model.metrics.items() if n}
+    assert {m for *_, m, _ in want} >= {"new", "update", "delete", "kill", "duplicates"}
+    got = {tuple(r) for r in history.run_metrics(spark, folder).collect()}
+    assert got == want
