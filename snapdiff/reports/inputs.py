@@ -65,17 +65,23 @@ def read_records(spark: SparkSession, folder: str, source: str = "hrb-specimen")
     t = feed(spark, folder)
     lines = t.record_lines().unionByName(t.taxon_lines())
     id_field = t.catalog[source].id_field
-    chosen = None
-    for job in specs(spark, folder):
-        if not any(b.source == source for b in job.imports):
-            continue
-        step = batch_step(spark, folder, source, job)
-        bad = L.parse_lines(lines.where(F.col("file_name").isin(list(step.files))), id_field).where(
-            F.col("problem").isNotNull()
-        )
-        if bad.isEmpty():
-            chosen = step
-            break
+    batches = [
+        batch_step(spark, folder, source, job)
+        for job in specs(spark, folder) if any(b.source == source for b in job.imports)
+    ]
+    # One pass over all of the source's batches finds those with an invalid line;
+    # the file-to-batch table is control data (one row per named file).
+    named = sorted({f for b in batches for f in b.files})
+    file_batch = spark.createDataFrame(
+        [(f, b.rank) for b in batches for f in b.files], "file_name string, rank int"
+    )
+    spoiled = {
+        r["rank"]
+        for r in L.parse_lines(
+            lines.where(F.col("file_name").isin(named)).join(F.broadcast(file_batch), "file_name"), id_field
+        ).where(F.col("problem").isNotNull()).select("rank").distinct().collect()
+    }
+    chosen = next((b for b in batches if b.rank not in spoiled), None)
     if chosen is None:
         raise L.InvalidBatchError(f"every batch of {source} has invalid lines")
     return L.read_records(lines, chosen.files, id_field).select(
