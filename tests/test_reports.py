@@ -585,3 +585,20 @@ def test_run_metrics(spark):
     assert {m for *_, m, _ in want} >= {"new", "update", "delete", "kill", "duplicates"}
     got = {tuple(r) for r in history.run_metrics(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", FOLDERS)
+def test_invalid_lines_are_quarantined_with_their_text(spark, which):
+    from snapdiff.reports.common import work_folder
+
+    folder = folder_of(which)
+    want = {}
+    for t in ("record_lines", "taxon_lines"):
+        for r in rows(folder, t):
+            problem = parse_line(r["line"])[0]
+            if problem:
+                want[(r["file_name"], r["line_no"])] = (problem, r["line"])
+    got = {(r["file_name"], r["line_no"]): r["reason"] for r in inputs.validate_lines(spark, folder).collect()}
+    assert got == {k: v[0] for k, v in want.items()}
+    kept = spark.read.parquet(work_folder(spark, folder, "quarantine")).collect()
+    assert {(r["file_name"], r["line_no"]): (r["reason"], r["line"]) for r in kept} == want
