@@ -602,3 +602,15 @@ def test_invalid_lines_are_quarantined_with_their_text(spark, which):
     assert got == {k: v[0] for k, v in want.items()}
     kept = spark.read.parquet(work_folder(spark, folder, "quarantine")).collect()
     assert {(r["file_name"], r["line_no"]): (r["reason"], r["line"]) for r in kept} == want
+
+
+def test_export_is_written_as_json_lines(spark):
+    from collections import Counter
+
+    from snapdiff.reports.common import work_folder
+
+    folder = folder_of("sf0.001")
+    returned = Counter(canon(json.loads(r["enriched"])) for r in enrichment.export_records(spark, folder).collect())
+    path = work_folder(spark, folder, "export/hrb-specimen")
+    written = Counter(canon(json.loads(r["value"])) for r in spark.read.text(path).collect())
+    assert written == returned and sum(written.values()) > 0
