@@ -1,0 +1,191 @@
+"""Find secrets in texts, also inside URL-escaped, \\u-escaped, base64 and compressed layers.
+
+A text is scanned as it stands.  Whatever in it decodes to readable text joins a worklist as a
+further layer; layers are scanned and unwrapped in turn until none yields anything new.  Each
+layer carries a map back to the original text, so every finding has a span there.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import hashlib
+import re
+import zlib
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from snapdiff.llm.tables import documents, per_text
+
+#: For each kind, its pattern, the group that holds the secret and the least length of that.
+PATTERNS = {
+    "assign": (
+        re.compile(
+            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            re.IGNORECASE | re.ASCII,
+        ),
+        2,
+        8,
+    ),
+    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
+    # Runs are maximal, so asking for the length at once finds the same spans.
+    "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
+}
+KINDS = list(PATTERNS)
+
+_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_UNREADABLE = re.compile(r"[^\t\n\r\x20-\x7e\xa0-\U0010ffff]")
+#: A compressed layer is unwrapped up to so many bytes, as a few bytes can stand for gigabytes.
+LAYER_BYTES = 16_000_000
+
+
+class Finding(NamedTuple):
+    start: int  #: first code point in the original text
+    end: int  #: code point after the last
+    kind: str
+    depth: int  #: layers around the secret; 0 is plain text
+
+
+@dataclass
+class Layer:
+    """A text, and for each code point of it the span of the original that it came from."""
+
+    text: str
+    starts: np.ndarray | None  # None: the original itself
+    ends: np.ndarray | None
+    depth: int
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        if self.starts is None:
+            return start, end
+        return int(self.starts[start]), int(self.ends[end - 1])
+
+
+def _unescape(escaped: str) -> str | None:
+    if escaped[0] == "%":
+        try:
+            return bytes.fromhex(escaped.replace("%", "")).decode()
+        except UnicodeDecodeError:
+            return None
+    units = bytes.fromhex(escaped.replace("\\u", ""))
+    return units.decode("utf-16-be", "replace")
+
+
+def _unescaped(layer: Layer) -> Layer | None:
+    """The layer with all URL and Unicode escapes resolved, or None if it has none."""
+    parts, starts, ends, done = [], [], [], 0
+
+    def add(text: str, a: int, b: int, whole: bool) -> None:
+        parts.append(text)
+        if whole:  # each code point of it stands for the whole escaped run
+            first, last = layer.span(a, b)
+            starts.append(np.full(len(text), first))
+            ends.append(np.full(len(text), last))
+        else:
+            starts.append(np.arange(a, b) if layer.starts is None else layer.starts[a:b])
+            ends.append(np.arange(a + 1, b + 1) if layer.ends is None else layer.ends[a:b])
+
+    for m in _ESCAPES.finditer(layer.text):
+        if decoded := _unescape(m[0]):
+            add(layer.text[done : m.start()], done, m.start(), False)
+            add(decoded, m.start(), m.end(), True)
+            done = m.end()
+    if not parts:
+        return None
+    add(layer.text[done:], done, len(layer.text), False)
+    return Layer("".join(parts), np.concatenate(starts), np.concatenate(ends), layer.depth + 1)
+
+
+def _decompressed(data: bytes) -> bytes | None:
+    """The content of gzip or zlib data, or None if it is neither."""
+    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 0x0F == 8 and (data[0] << 8 | data[1]) % 31 == 0):
+        return None
+    try:
+        return zlib.decompressobj(wbits=47).decompress(data, LAYER_BYTES)
+    except zlib.error:
+        return None
+
+
+def _decoded(run: str) -> str | None:
+    """The readable text that a base64 run stands for, if it does."""
+    plain = run.rstrip("=").replace("-", "+").replace("_", "/")
+    if len(plain) % 4 == 1:
+        return None
+    try:
+        data = base64.b64decode(plain + "=" * (-len(plain) % 4))
+        seen = set()  # compressed data can unwrap to itself
+        while (inner := _decompressed(data)) is not None and (mark := hash(inner)) not in seen:
+            seen.add(mark)
+            data = inner
+        # Only a layer cut at the limit may end within a character.
+        text = data.decode("utf-8", "ignore" if len(data) == LAYER_BYTES else "strict")
+    except (binascii.Error, UnicodeDecodeError):
+        return None
+    return text if text and not _UNREADABLE.search(text) else None
+
+
+def find_secrets(text: str) -> list[Finding]:
+    """All secrets in a text, in order of start and then kind, each span and kind once."""
+    found: dict[tuple[int, int, str], int] = {}
+    work, seen = [Layer(text, None, None, 0)], set()
+    while work:
+        layer = work.pop()
+        for kind, (pattern, group, least) in PATTERNS.items():
+            for m in pattern.finditer(layer.text):
+                if m.end(group) - m.start(group) >= least:
+                    span = *layer.span(*m.span()), kind
+                    found[span] = min(found.get(span, layer.depth), layer.depth)
+        below = []
+        if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
+            below.append(plain)
+        for m in _BASE64.finditer(layer.text):
+            if inner := _decoded(m[0]):
+                a, b = layer.span(*m.span())
+                below.append(Layer(inner, np.full(len(inner), a), np.full(len(inner), b), layer.depth + 1))
+        for one in below:
+            # The same text at the same place again: a cycle, or the same layer reached by two ways.
+            mark = hashlib.blake2b(one.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(one.starts[0]), int(one.ends[-1])
+            if mark not in seen:
+                seen.add(mark)
+                work.append(one)
+    return sorted(
+        (Finding(a, b, kind, depth) for (a, b, kind), depth in found.items()),
+        key=lambda f: (f.start, KINDS.index(f.kind), f.end),
+    )
+
+
+def scan_texts(df: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """`df` with `secrets`: an array of (kind, start, end, depth) for each whole text.
+
+    Positions are code points of the text, the end exclusive; null and empty texts have none.
+    """
+
+    def scan(texts: pa.Array) -> dict:
+        return {
+            "secrets": [
+                [{"kind": f.kind, "start": f.start, "end": f.end, "depth": f.depth} for f in find_secrets(t or "")]
+                for t in texts.to_pylist()
+            ]
+        }
+
+    return per_text(df, scan, "secrets array<struct<kind:string,start:int,end:int,depth:int>>", text, keep)
+
+
+SPAN_TEXT = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: how many of each kind in plain text, and all spans."""
+    found = scan_texts(documents(spark, folder), keep=["doc_id"])
+    plain = found.selectExpr("doc_id", "secrets", "filter(secrets, s -> s.depth = 0) as plain")
+    return plain.selectExpr(
+        "doc_id",
+        *(f"cast(size(filter(plain, s -> s.kind = '{kind}')) as long) as n_{kind}" for kind in KINDS),
+        f"sha2({SPAN_TEXT.format('plain')}, 256) as base_sha256",
+        f"{SPAN_TEXT.format('secrets')} as spans",
+    )
