@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
-from snapdiff.llm.tables import documents, per_text, ship_package, written
+from snapdiff.llm.tables import documents, per_text, ship_package, summed, written
 from snapdiff.llm.text import mix, shingles, slices, words
 
 WIDTH = 5
@@ -57,38 +57,12 @@ def frequent_counters(df: DataFrame, text: str) -> np.ndarray:
 
     Counts cover all texts.  They only decide the order of shingles, never whether sets link.
     """
-    parts, size = 16, COUNTERS // 16
 
-    def rows(counts: np.ndarray, salt: int) -> pa.RecordBatch:
-        at = np.arange(parts, dtype=np.int32)
-        data = [counts[i * size : (i + 1) * size].tobytes() for i in range(parts)]
-        return pa.RecordBatch.from_arrays([pa.array(at), pa.array(at * 0 + salt), pa.array(data, pa.binary())], names=["at", "salt", "counts"])
+    def count(texts: pa.Array) -> np.ndarray:
+        sets = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])
+        return np.bincount((sets % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n = np.zeros(COUNTERS, np.int64), 0
-        for batch in batches:
-            for _, part in slices(batch.column(0)):
-                if sets := [s for s in shingle_sets(part) if len(s)]:
-                    counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-                    n += len(sets)
-        if n:
-            yield rows(counts.astype(np.uint32), int(counts[:64].sum()) % 32)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, counts in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.uint32)
-        for at, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["at", "salt", "counts"])
-
-    ship_package(df.sparkSession)
-    schema = "at int, salt int, counts binary"
-    counted = df.select(F.col(text).alias("text")).mapInArrow(count, schema)
-    summed = counted.repartition("at", "salt").mapInArrow(add, schema).repartition("at").mapInArrow(add, schema)
-    total = np.zeros(COUNTERS, np.uint32)
-    for r in summed.collect():  # COUNTERS numbers in all
-        total[r.at * size : (r.at + 1) * size] = np.frombuffer(r.counts, np.uint32)
+    total = summed(df, count, COUNTERS, text)
     mean = total.mean()
     return total > mean + 6 * np.sqrt(mean) + 8
 

@@ -12,7 +12,9 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -84,3 +86,46 @@ def per_text(
     ship_package(df.sparkSession)
     rows = df.select(*(F.col(f"`{f.name}`") for f in back), F.col(f"`{text}`").alias("_text"))
     return rows.mapInArrow(run, StructType([*back, *new]))
+
+
+def summed(
+    df: DataFrame, compute: Callable[[pa.Array], np.ndarray], size: int, text: str = "text", parts: int = 16
+) -> np.ndarray:
+    """The sum, over all slices of all texts, of an array of `size` numbers that `compute` returns.
+
+    Arrays are added within each task first, then by 32 tasks for each part, then by one for each,
+    always in a stream; only the final array reaches Spark's driver.
+    """
+    step = -(-size // parts)
+    schema = "part int, salt int, numbers binary"
+
+    def rows(total: np.ndarray, salt: int) -> pa.RecordBatch:
+        numbers = [total[i * step : (i + 1) * step].tobytes() for i in range(parts)]
+        part = np.arange(parts, dtype=np.int32)
+        columns = [pa.array(part), pa.array(np.full(parts, salt, np.int32)), pa.array(numbers, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["part", "salt", "numbers"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.float32)
+        for batch in batches:
+            for _, texts in slices(batch.column(0)):
+                total += compute(texts)
+        if total.any():
+            yield rows(total, TaskContext.get().partitionId() % 32)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, numbers in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(numbers, np.float32)
+        for part, total in totals.items():
+            columns = [pa.array([part], pa.int32()), pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "salt", "numbers"])
+
+    ship_package(df.sparkSession)
+    each_task = df.select(F.col(f"`{text}`").alias("text")).mapInArrow(each, schema)
+    by_part = each_task.repartition("part", "salt").mapInArrow(add, schema).repartition("part").mapInArrow(add, schema)
+    out = np.zeros(size, np.float32)
+    for r in by_part.collect():
+        out[r.part * step : (r.part + 1) * step] = np.frombuffer(r.numbers, np.float32)
+    return out

@@ -22,6 +22,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Everything in ASCII but letters and digits.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -83,9 +85,10 @@ class Words:
         return mix((sums[self.end] - sums[self.begin]) * _powers(_INVERSE, len(self.data))[self.begin])
 
 
-def words(column: pa.Array, lower: bool = True) -> Words:
+def words(column: pa.Array, lower: bool = True, space: np.ndarray = IS_SPACE) -> Words:
+    """The words of each text; `space` tells for each byte whether it separates words."""
     data, starts = string_bytes(column)
-    space = IS_SPACE[data]
+    space = space[data]
     if lower:
         data = LOWER[data]
     opens = ~space
