@@ -6,8 +6,8 @@ hash.  Two sets with a Jaccard similarity of 0.8 or more must share one of their
 stored in a trie: the overlap along a shared path is counted once, and a branch is left as soon as
 its remaining length can't reach the overlap it needs.
 
-Equal sets collapse into one node first.  Within a group of near copies only links between parts
-that aren't connected yet are looked for, so a group costs its size rather than its square.
+Equal sets collapse into one node first.  Nodes that share a frequent shingle are compared block
+by block, and only links that connect something new leave a task.
 """
 
 from __future__ import annotations
@@ -29,11 +29,9 @@ WIDTH = 5
 #: Sets link when PERCENT is at most 100 times their Jaccard similarity.
 PERCENT = 80
 #: Frequent shingles are told apart by so many counters.
-COUNTERS = 1 << 20
-#: Rounds in which each set meets one other, before all pairs still apart are compared.
-HUB_ROUNDS = 2
+COUNTERS = 1 << 22
 #: Sets that share a shingle are compared pair by pair up to so many, and beyond in blocks of BLOCK.
-SMALL_RUN, BLOCK = 64, 512
+SMALL_RUN, BLOCK = 100, 512
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -62,7 +60,7 @@ def frequent_counters(df: DataFrame, text: str) -> np.ndarray:
         sets = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts)])
         return np.bincount((sets % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
-    total = summed(df, count, COUNTERS, text)
+    total = summed(df, count, COUNTERS, text, at_most=255)
     mean = total.mean()
     return total > mean + 6 * np.sqrt(mean) + 8
 
@@ -160,24 +158,24 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "probe", "members").mapInArrow(run, "a long, b long")
 
 
-def possible_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of unconnected nodes that share enough of their first shingles to link.
+def possible_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that share enough of their first shingles to link.
 
     Sets of sizes n and m that link share `need` shingles, so each lacks at most the rest of the
     other's; the set whose first shingles end earlier must share all but so many of these.
     """
-    other = placed.toDF("shingle", "b", "m", "other")
+    other = shared.select("shingle", F.col("node").alias("b"), F.col("n").alias("m"))
     need = F.expr(f"ceil({PERCENT} * (n + m) / {100 + PERCENT}) - ceil({PERCENT} * greatest(n, m) / 100) + 1")
     return (
-        placed.withColumnRenamed("node", "a").join(other, "shingle")
-        .filter((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & overlap_enough("n", "m"))
+        shared.withColumnRenamed("node", "a").join(other, "shingle")
+        .filter((F.col("a") < F.col("b")) & overlap_enough("n", "m"))
         .groupBy("a", "b", "n", "m").count()
         .filter(F.col("count") >= need).select("a", "b")
     )
 
 
-def linked_in_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between unconnected nodes that share a frequent shingle.
+def linked_in_blocks(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the nodes which share a frequent shingle.
 
     The nodes of a shingle are dealt to blocks, and each pair of blocks is compared in a task of its
     own, where overlaps are counted for all sets at once.  Only links that connect something new
@@ -200,9 +198,8 @@ def linked_in_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
             overlap += part @ part.T
         size = (rows["members"].str.len() // 8).to_numpy()
         linked = 100 * overlap >= PERCENT * (size[:, None] + size[None, :] - overlap)
-        _, group = np.unique(rows["component"], return_inverse=True)
-        nodes, links = rows["node"].to_numpy(), []
-        for i, j in zip(*np.nonzero(np.triu(linked & (group[:, None] != group[None, :])))):
+        group, nodes, links = np.arange(len(rows)), rows["node"].to_numpy(), []
+        for i, j in zip(*np.nonzero(np.triu(linked, 1))):
             if group[i] != group[j]:
                 links.append((nodes[i], nodes[j]))
                 group[group == group[i]] = group[j]
@@ -211,21 +208,14 @@ def linked_in_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
     blocks = F.expr(f"cast(ceil(run / {BLOCK}) as int)")
     mine = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     dealt = (
-        placed.withColumn("blocks", blocks).withColumn("mine", mine)
+        shared.withColumn("blocks", blocks).withColumn("mine", mine)
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("mine", "other"), "high": F.greatest("mine", "other")})
     )
-    dealt = dealt.join(sets, "node").select("shingle", "low", "high", "node", "component", "members")
+    dealt = dealt.join(sets, "node").select("shingle", "low", "high", "node", "members")
     return dealt.groupBy("shingle", "low", "high").applyInPandas(link, "a long, b long").distinct()
 
 
-def unconnected(shared: DataFrame, parts: DataFrame) -> DataFrame:
-    """`shared` with the `component` of each node, for shingles that more than one component has."""
-    placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(several.filter("low < high").select("shingle"), "shingle").select("shingle", "node", "n", "component")
-
-
 def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component): sets of linked texts share the smallest key among them.
 
@@ -243,40 +233,22 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     lead = first_shingles(df, "text", frequent_counters(df, "text"))
     shared = written(shared_shingles(lead), "shared-shingles")
 
-    # One text stands for each node that shares a shingle.
-    stands = signed.groupBy("node").agg(F.min("_key").alias("_key")).join(shared.select("node").distinct(), "node")
+    runs = shared.groupBy("shingle").agg(F.count("*").alias("run"))
+    shared = written(shared.join(runs, "shingle"), "shared-shingles")
+    rare, frequent = shared.filter(F.col("run") <= SMALL_RUN), shared.filter(F.col("run") > SMALL_RUN)
+    pairs = written(possible_pairs(rare), "pairs")
+
+    # Only nodes that may link need their whole sets; one text stands for each.
+    wanted = pairs.select("a").union(pairs.select("b")).union(frequent.select("node")).toDF("node").distinct()
+    stands = signed.join(wanted, "node").groupBy("node").agg(F.min("_key").alias("_key"))
 
     def members(texts: pa.Array) -> dict:
         return {"members": [s.astype(">u8").tobytes() for s in shingle_sets(texts)]}
 
-    chosen = df.join(stands, "_key")
-    sets = written(per_text(chosen, members, "members binary", keep=["node"]).dropDuplicates(["node"]), "shingle-sets")
-
-    # First each node meets one node of another part, that it shares most with, of those that come
-    # first for some shingle in an order of their own each round.  This joins most of a group.
-    links: DataFrame | None = None
-    placed = shared.withColumn("component", F.col("node"))
-    for turn in range(HUB_ROUNDS):
-        rank = F.xxhash64("node", F.lit(turn))
-        hub = placed.groupBy("shingle").agg(F.min(F.struct(rank.alias("rank"), "node", "n", "component")).alias("hub"))
-        pairs = (
-            placed.join(hub, "shingle")
-            .filter((F.col("component") != F.col("hub.component")) & overlap_enough("n", "hub.n"))
-            .groupBy(F.col("node").alias("b"), F.col("hub.node").alias("a")).count()
-            .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-        )
-        new = written(verified(pairs, sets), "links")
-        if turn and new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        placed = written(unconnected(shared, components(links)), "placed-shingles")
-
-    # Then all that share a shingle and still aren't connected.
-    runs = placed.groupBy("shingle").agg(F.count("*").alias("run"))
-    placed = written(placed.join(runs, "shingle"), "placed-shingles")
-    rare, frequent = placed.filter(F.col("run") <= SMALL_RUN), placed.filter(F.col("run") > SMALL_RUN)
-    links = links.union(written(verified(possible_pairs(rare.drop("run")), sets), "links"))
-    links = links.union(written(linked_in_blocks(frequent, sets), "links"))
+    # A key can have several texts: those of another node go.
+    chosen = per_text(df.join(stands.select("_key").distinct(), "_key"), lambda texts: sign(texts) | members(texts), "n_shingles long, node long, members binary", keep=[])
+    sets = written(chosen.select("node", "members").join(wanted, "node").dropDuplicates(["node"]), "shingle-sets")
+    links = written(verified(pairs, sets).union(linked_in_blocks(frequent, sets)), "links")
 
     named = signed.join(components(links), "node", "left").withColumn("_part", F.coalesce("component", "node"))
     least = named.filter("node is not null").groupBy("_part").agg(F.min("_key").alias("_least"))

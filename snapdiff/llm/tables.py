@@ -89,17 +89,26 @@ def per_text(
 
 
 def summed(
-    df: DataFrame, compute: Callable[[pa.Array], np.ndarray], size: int, text: str = "text", parts: int = 16
+    df: DataFrame,
+    compute: Callable[[pa.Array], np.ndarray],
+    size: int,
+    text: str = "text",
+    parts: int = 16,
+    at_most: int | None = None,
 ) -> np.ndarray:
     """The sum, over all slices of all texts, of an array of `size` numbers that `compute` returns.
 
-    Arrays are added within each task first, then by 32 tasks for each part, then by one for each,
-    always in a stream; only the final array reaches Spark's driver.
+    Arrays are added within each task first, then for 64 tasks at a time, then over all, always in
+    a stream; only the final array reaches Spark's driver.  With `at_most` (up to 255) a task's own
+    sums are whole numbers that stop there, which makes them a quarter as large.
     """
     step = -(-size // parts)
     schema = "part int, salt int, numbers binary"
 
+    small = np.float32 if at_most is None else np.uint8
+
     def rows(total: np.ndarray, salt: int) -> pa.RecordBatch:
+        total = total if at_most is None else np.minimum(total, at_most).astype(small)
         numbers = [total[i * step : (i + 1) * step].tobytes() for i in range(parts)]
         part = np.arange(parts, dtype=np.int32)
         columns = [pa.array(part), pa.array(np.full(parts, salt, np.int32)), pa.array(numbers, pa.binary())]
@@ -111,20 +120,24 @@ def summed(
             for _, texts in slices(batch.column(0)):
                 total += compute(texts)
         if total.any():
-            yield rows(total, TaskContext.get().partitionId() % 32)
+            yield rows(total, TaskContext.get().partitionId() // 64)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, numbers in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                totals[part] = totals.get(part, 0) + np.frombuffer(numbers, np.float32)
-        for part, total in totals.items():
-            columns = [pa.array([part], pa.int32()), pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["part", "salt", "numbers"])
+    def add(kind: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for part, numbers in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                    totals[part] = totals.get(part, np.float32(0)) + np.frombuffer(numbers, kind)
+            for part, total in totals.items():
+                columns = [pa.array([part], pa.int32()), pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "salt", "numbers"])
+
+        return run
 
     ship_package(df.sparkSession)
     each_task = df.select(F.col(f"`{text}`").alias("text")).mapInArrow(each, schema)
-    by_part = each_task.repartition("part", "salt").mapInArrow(add, schema).repartition("part").mapInArrow(add, schema)
+    by_part = each_task.repartition("part", "salt").mapInArrow(add(small), schema)
+    by_part = by_part.repartition("part").mapInArrow(add(np.float32), schema)
     out = np.zeros(size, np.float32)
     for r in by_part.collect():
         out[r.part * step : (r.part + 1) * step] = np.frombuffer(r.numbers, np.float32)
