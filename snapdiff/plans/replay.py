@@ -46,7 +46,7 @@ from snapdiff.operators.ledger import update_ledger
 from snapdiff.operators.records import load_state, tombstone_json
 from snapdiff.plans import storage
 from snapdiff.settings import SourceCatalog
-from snapdiff.sources.lines import parse_source_lines
+from snapdiff.sources.lines import parse_source_lines, without_file_ends
 from snapdiff.sources.tables import FeedTables
 
 IMPORT, RELOAD, KILL, INIT = "import", "reload", "kill", "init"
@@ -56,10 +56,6 @@ STEP_SCHEMA = (
 )
 
 
-class JobFailedError(RuntimeError):
-    """A job names a source or a file that cannot be resolved."""
-
-
 @dataclass(frozen=True)
 class Step:
     g: int
@@ -225,17 +221,18 @@ class Replayer:
         folder: str,
         initial_states: DataFrame | None = None,
         initial_ledger: DataFrame | None = None,
-        check_files: bool = False,
     ) -> ReplayResult:
         spark = self.spark
         folder = folder.rstrip("/")
         done = storage.read_json_document(spark, f"{folder}/_done")
         if done is not None:
             return ReplayResult(spark, folder, steps, {int(k): v for k, v in done["failed"].items()})
-        for s in steps:
-            if s.source not in self.catalog:
-                raise JobFailedError(f"{s.manifest}: unknown source {s.source}")
-        steps_df = F.broadcast(self._steps_df(steps))
+        # A job that names an unknown source fails as a whole; the others go on.
+        every = steps
+        unknown = {(s.rank, s.manifest): s.source for s in every if s.source not in self.catalog}
+        failed = {s.g: f"unknown source {unknown[s.rank, s.manifest]}" for s in every if (s.rank, s.manifest) in unknown}
+        steps = [s for s in every if s.g not in failed]
+        steps_df = self._steps_df(steps)
         if initial_states is None:
             initial_states = self.initial_states()
         if initial_ledger is None:
@@ -243,17 +240,17 @@ class Replayer:
 
         # 1. Parse and deduplicate every imported batch once (per step and key).
         import_files = self._step_files(steps, (IMPORT, RELOAD))
-        named = sorted({f for s in steps if s.kind in (IMPORT, RELOAD) for f in s.files})
-        lines = (
-            self.tables.record_lines().unionByName(self.tables.taxon_lines())
-            .where(F.col("file_name").isin(named))
-        )
-        if check_files and named:
-            present = {r[0] for r in lines.select("file_name").distinct().collect()}
-            missing = [f for f in named if f not in present]
-            if missing:
-                raise JobFailedError(f"named dump files have no lines: {missing[:5]}")
-        tagged = lines.join(F.broadcast(import_files), "file_name").join(
+        lines = self.tables.record_lines().unionByName(self.tables.taxon_lines())
+        # Absence from a dump deletes records, so a dump that isn't there must change nothing.
+        arrived = {
+            r["g"] for r in lines.select("file_name").distinct().join(import_files, "file_name")
+            .select("g").distinct().collect()
+        }
+        for s in steps:
+            whole = s.kind == RELOAD or s.kind == IMPORT and self.catalog[s.source].is_snapshot
+            if whole and s.g not in arrived:
+                failed[s.g] = "missing dump: none of its files has a line"
+        tagged = without_file_ends(lines).join(import_files, "file_name").join(
             steps_df.select("g", "source"), "g"
         )
         id_fields = {n: st.id_field for n, st in self.catalog.sources.items()}
@@ -269,7 +266,6 @@ class Replayer:
         batch_keys = write_table(batch_keys, f"{folder}/batch_keys")
 
         # 2. Batches with an invalid line fail as a whole and change nothing.
-        failed = {}
         for r in (batch_keys.where(F.col("problem").isNotNull())
                   .groupBy("g").agg(F.sum("n_lines").alias("n"), F.min("problem").alias("p"))
                   .collect()):
@@ -413,7 +409,7 @@ class Replayer:
          .partitionBy("job_id", "index", "action").text(f"{folder}/deltas"))
         self.write_metrics(folder, changes, batch_keys, steps_df, failed)
         storage.write_json_document(spark, f"{folder}/_done", {"failed": {str(k): v for k, v in failed.items()}})
-        return ReplayResult(spark, folder, steps, failed)
+        return ReplayResult(spark, folder, every, failed)
 
     # ------------------------------------------------------------------ parts
     def kill_lines(self, steps: list[Step]) -> DataFrame:

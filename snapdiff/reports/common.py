@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snapdiff.plans import storage
 from snapdiff.plans.jobs import JobSpec, job_specs, job_steps
 from snapdiff.plans.replay import IMPORT, KILL, ReplayResult, Replayer, Step
+from snapdiff.sources.lines import without_file_ends
 from snapdiff.sources.tables import FeedTables
 
 INPUT_TABLES = (
@@ -21,22 +22,14 @@ INPUT_TABLES = (
     "current_records", "deletion_ledger",
 )
 
-_tables: dict[tuple[int, str], FeedTables] = {}
-_specs: dict[tuple[int, str], list[JobSpec]] = {}
-
 
 def feed(spark: SparkSession, folder: str) -> FeedTables:
-    key = (id(spark), folder)
-    if key not in _tables:
-        _tables[key] = FeedTables(spark, folder)
-    return _tables[key]
+    return FeedTables(spark, folder)
 
 
 def specs(spark: SparkSession, folder: str) -> list[JobSpec]:
-    key = (id(spark), folder)
-    if key not in _specs:
-        _specs[key] = job_specs(feed(spark, folder).job_manifests())
-    return _specs[key]
+    """The jobs of all manifests that have arrived by now, in job order."""
+    return job_specs(feed(spark, folder).job_manifests())
 
 
 def work_folder(spark: SparkSession, folder: str, name: str) -> str:
@@ -90,4 +83,4 @@ def taxon_steps(spark: SparkSession, folder: str) -> list[Step]:
 def batch_lines(spark: SparkSession, folder: str, step: Step) -> DataFrame:
     t = feed(spark, folder)
     lines = t.record_lines().unionByName(t.taxon_lines())
-    return lines.where(F.col("file_name").isin(list(step.files)))
+    return without_file_ends(lines.where(F.col("file_name").isin(list(step.files))))

@@ -97,8 +97,12 @@ def enrich_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_records(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
     """Every current record of one source, enriched; also written as JSON lines."""
-    recs = stored_records(spark, folder).where(F.col("source") == source)
-    out = E.enrich(recs, stored_lookup(spark, folder), lookup_order(spark, folder))
+    if feed(spark, folder).catalog[source].enrich_from:
+        recs = stored_records(spark, folder).where(F.col("source") == source)
+        out = E.enrich(recs, stored_lookup(spark, folder), lookup_order(spark, folder))
+    else:  # taxa and other sources without a lookup go out as they are stored
+        recs = feed(spark, folder).current_records().where(F.col("source") == source)
+        out = recs.select("key", F.col("rec").alias("enriched"))
     path = work_folder(spark, folder, f"export/{source}")
     out.select("enriched").write.mode("overwrite").text(path)
     return out.select("key", "enriched")

@@ -54,37 +54,17 @@ def with_content_hash(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
-    """Documents of one source's batch in arrival order (default: its first valid batch).
+def read_records(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", files: list[str] | None = None
+) -> DataFrame:
+    """Documents of dump files in arrival order, as sent (default: the source's first batch).
 
-    Each document is returned as the text that was sent.  Loading a batch with an
-    invalid line fails with an error.
+    An invalid line fails the load with an error.
     """
-    from snapdiff.reports.common import specs
-
     t = feed(spark, folder)
-    lines = t.record_lines().unionByName(t.taxon_lines())
-    id_field = t.catalog[source].id_field
-    batches = [
-        batch_step(spark, folder, source, job)
-        for job in specs(spark, folder) if any(b.source == source for b in job.imports)
-    ]
-    # One pass over all of the source's batches finds those with an invalid line;
-    # the file-to-batch table is control data (one row per named file).
-    named = sorted({f for b in batches for f in b.files})
-    file_batch = spark.createDataFrame(
-        [(f, b.rank) for b in batches for f in b.files], "file_name string, rank int"
-    )
-    spoiled = {
-        r["rank"]
-        for r in L.parse_lines(
-            lines.where(F.col("file_name").isin(named)).join(F.broadcast(file_batch), "file_name"), id_field
-        ).where(F.col("problem").isNotNull()).select("rank").distinct().collect()
-    }
-    chosen = next((b for b in batches if b.rank not in spoiled), None)
-    if chosen is None:
-        raise L.InvalidBatchError(f"every batch of {source} has invalid lines")
-    return L.read_records(lines, chosen.files, id_field).select(
+    lines = L.without_file_ends(t.record_lines().unionByName(t.taxon_lines()))
+    files = files or list(batch_step(spark, folder, source).files)
+    return L.read_records(lines, files, t.catalog[source].id_field).select(
         "file_name", "line_no", "seq", F.col("line").alias("rec")
     )
 
@@ -431,18 +411,14 @@ batch_files AS (
   FROM manifest_files AS f JOIN job_ranks AS r USING (manifest)
   WHERE f.kind = 'import' AND f.source = 'hrb-specimen'
 ),
-spoiled AS (
-  SELECT DISTINCT b.manifest
-  FROM batch_files AS b JOIN checked_lines AS c ON c.file_name = b.file
-  WHERE c.reason IS NOT NULL
-),
 chosen AS (
-  SELECT DISTINCT file FROM batch_files
-  WHERE rank = (SELECT min(rank) FROM batch_files
-                WHERE manifest NOT IN (SELECT manifest FROM spoiled))
-)
+  SELECT DISTINCT file FROM batch_files WHERE rank = (SELECT min(rank) FROM batch_files)
+),
+ends AS (SELECT file_name, max(line_no) AS line_no FROM record_lines GROUP BY file_name)
 SELECT c.file_name, c.line_no,
        CAST(row_number() OVER (ORDER BY c.file_name, c.line_no) AS BIGINT) AS seq,
        c.line AS rec
-FROM checked_lines AS c JOIN chosen AS f ON f.file = c.file_name"""
+FROM checked_lines AS c JOIN chosen AS f ON f.file = c.file_name
+JOIN ends AS e ON e.file_name = c.file_name
+WHERE c.line <> '' OR c.line_no < e.line_no"""
 )

@@ -45,6 +45,16 @@ def parse_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
     )
 
 
+def without_file_ends(lines: DataFrame) -> DataFrame:
+    """``lines`` less each file's last line where that is empty: it only ends the file.
+
+    Only empty lines and line numbers take part in the join, never the text of documents.
+    """
+    ends = lines.groupBy("file_name").agg(F.max("line_no").alias("end"))
+    empty = lines.where("line = ''").join(ends, "file_name").where("line_no < end").drop("end")
+    return lines.where("line is null or line <> ''").unionByName(empty)
+
+
 def invalid_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
     """Every invalid line with its reason: ``file_name, line_no, reason``."""
     return (

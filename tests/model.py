@@ -181,8 +181,14 @@ class Model:
     def import_batch(self, job, source, files):
         st = self.settings[source]
         batch = {}
+        if (job["reload"] or st["mode"] == "snapshot") and not any(f in self.lines for f in files):
+            self.failed.append((job["rank"], source))
+            return
         for f in files:
-            for ln in sorted(self.lines.get(f, {})):
+            numbers = sorted(self.lines.get(f, {}))
+            if numbers and self.lines[f][numbers[-1]] == "":
+                numbers.pop()  # an empty last line only ends its file
+            for ln in numbers:
                 problem, key, doc = parse_line(self.lines[f][ln], st["id_field"])
                 if problem:
                     self.failed.append((job["rank"], source))
