@@ -12,6 +12,8 @@ functions, so they stay inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,9 +81,32 @@ def key_of(doc: Column, id_field: str | Column = "id") -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def exact_key(line: Column, doc: Column, id_field: str) -> Column:
+    """:func:`key_of`, with a number that isn't whole exactly as the line writes it.
+
+    A variant holds the number's value but not its text (``12.50``, ``1e3``), so that text
+    is taken from the line: from the field's occurrence with the value that the variant holds.
+    """
+    value = F.try_variant_get(doc, field_path(id_field), "variant")
+    pattern = '"' + re.escape(id_field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    written = F.filter(
+        F.regexp_extract_all(line, F.lit(pattern), F.lit(1)),
+        lambda text: text.try_cast("double") == F.try_variant_get(value, "$", "double"),
+    )
+    key = key_of(doc, id_field)
+    is_fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
+    return F.when(is_fraction, F.coalesce(F.try_element_at(written, F.lit(-1)), key)).otherwise(key)
+
+
 def canonical(doc: Column) -> Column:
-    """Canonical JSON text of a variant document (keys sorted, no white space)."""
-    return F.to_json(doc)
+    """Canonical JSON text of a variant document (keys sorted, no white space).
+
+    Whole numbers written with an exponent come out of the variant as ``10.0``; they are
+    shortened to ``10`` like every other whole number, outside of strings only.
+    """
+    text = F.to_json(doc)
+    shortened = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|(?<![0-9.])(-?[0-9]+)\.0(?![0-9eE])', "$1$2")
+    return F.when(text.rlike(r"[0-9]\.0[,}\]]"), shortened).otherwise(text)
 
 
 def content_hash(canonical_text: Column) -> Column:
@@ -91,7 +116,7 @@ def content_hash(canonical_text: Column) -> Column:
 
 def canonical_text(text: Column) -> Column:
     """Canonical form of stored JSON text."""
-    return F.to_json(F.try_parse_json(text))
+    return canonical(F.try_parse_json(text))
 
 
 def falsy_sql(x: str) -> str:

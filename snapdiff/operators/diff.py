@@ -30,11 +30,11 @@ def current_only(state: DataFrame, batch: DataFrame) -> DataFrame:
 def diff(batch: DataFrame, state: DataFrame, snapshot: bool) -> DataFrame:
     """Classify each changed key as ``new``, ``update`` or (snapshot only) ``delete``.
 
-    Returns ``key, action, rec, hash, file_name, line_no, old_rec, old_hash``;
-    unchanged keys give no row.  ``rec``/``hash`` are null for deletes.
+    Returns ``key, action, hash, file_name, line_no, old_hash``; unchanged keys give no
+    row, and ``hash`` is null for deletes.  Hashes tell documents apart, so none is joined.
     """
-    b = batch.select("key", "rec", "hash", "file_name", "line_no")
-    s = state.select("key", F.col("rec").alias("old_rec"), F.col("hash").alias("old_hash"))
+    b = batch.select("key", "hash", "file_name", "line_no")
+    s = state.select("key", F.col("hash").alias("old_hash"))
     joined = b.join(s, "key", "full_outer" if snapshot else "left")
     action = (
         F.when(F.col("old_hash").isNull(), F.lit(NEW))
@@ -44,5 +44,5 @@ def diff(batch: DataFrame, state: DataFrame, snapshot: bool) -> DataFrame:
     return (
         joined.withColumn("action", action)
         .where(F.col("action").isNotNull())
-        .select("key", "action", "rec", "hash", "file_name", "line_no", "old_rec", "old_hash")
+        .select("key", "action", "hash", "file_name", "line_no", "old_hash")
     )

@@ -18,9 +18,10 @@ STATE_COLUMNS = ("key", "rec", "hash", "loaded_at")
 def dedupe_keep_last(batch: DataFrame) -> DataFrame:
     """Keep the last line per key, by file name then line number.
 
-    A hash aggregate with ``max`` over ``(file_name, line_no, ...)`` structs: each
-    task first reduces its own copies of a key, so a key re-sent in bulk (even a
+    The ``max`` over ``(file_name, line_no, ...)`` structs is aggregated in two steps:
+    each task first reduces its own copies of a key, so a key re-sent in bulk (even a
     third of all lines) reaches the shuffle as one row per task, not as one group.
+    Where the documents aren't needed, :func:`last_hashes` leaves them out.
     """
     last = F.max(F.struct("file_name", "line_no", "rec", "hash")).alias("last")
     return batch.groupBy("key").agg(last).select(
@@ -28,6 +29,12 @@ def dedupe_keep_last(batch: DataFrame) -> DataFrame:
     )
 
 
+def last_hashes(batch: DataFrame) -> DataFrame:
+    """``key, hash, file_name, line_no`` of each key's last line: no document is shuffled."""
+    last = F.max(F.struct("file_name", "line_no", "hash")).alias("last")
+    return batch.groupBy("key").agg(last).select("key", "last.hash", "last.file_name", "last.line_no")
+
+
 def duplicate_keys(batch: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Keys occurring more than once in a batch, with their sorted arrival positions.
 

@@ -24,9 +24,13 @@ enriched against the taxonomy as it stood at its own step, and each taxonomy
 step re-emits exactly the dependent records alive at that step with an
 identification in a touched name group.
 
-Work is proportional to the batches and states, whatever the number of jobs:
-one parse of the lines, one shuffle by key for the events, joins on name group
-for enrichment, and a handful of written tables.  A key's window holds at most
+Only the sources that a step changes take part in the events; every other source
+rests: its stored state is read where it is needed (as a lookup source, or as a
+dependent of a changed taxonomy), and is neither shuffled by key nor written again.
+
+Work is proportional to the batches and the states they change, whatever the
+number of jobs: one parse of the lines, one shuffle by key for the events, joins
+on name group for enrichment, and a handful of written tables.  A key's window holds at most
 one event per step (lines are deduplicated per step by a map-side-combined
 aggregate first), so a key sent in bulk never gathers its lines in one task.
 """
@@ -116,12 +120,28 @@ def _first_after(arr: Column, g: Column) -> Column:
     return F.try_element_at(F.filter(F.coalesce(arr, _array([])), lambda x: x > g), F.lit(1))
 
 
+EVENT_SCHEMA = (
+    "source string, key string, g int, kind string, action string, rec string, hash string, "
+    "loaded_at timestamp, file_name string, n_lines long, to_g int, delete_at int, prior_rec string"
+)
+
+
+def resting_events(states: DataFrame) -> DataFrame:
+    """The events of sources that no step changes: each record has its initial version only."""
+    known = {"g": F.lit(0), "kind": F.lit(INIT)} | {
+        c: F.col(c) for c in ("source", "key", "rec", "hash", "loaded_at")
+    }
+    fields = [field.split() for field in EVENT_SCHEMA.split(", ")]
+    return states.select(*[known.get(n, F.lit(None)).cast(dtype).alias(n) for n, dtype in fields])
+
+
 @dataclass
 class ReplayResult:
     spark: SparkSession
     folder: str
     steps: list[Step]
     failed: dict[int, str]
+    resting: DataFrame | None = None  # states of the sources that no step changes
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}")
@@ -129,12 +149,22 @@ class ReplayResult:
     def events(self) -> DataFrame:
         return self.table("events")
 
+    def all_events(self) -> DataFrame:
+        """The events together with the initial versions of the sources that no step changes."""
+        if self.resting is None:
+            return self.events()
+        return self.events().unionByName(resting_events(self.resting))
+
     def changes(self) -> DataFrame:
         return self.table("changes")
 
     def ledger(self) -> DataFrame:
         return self.table("ledger")
 
+    def audit(self) -> DataFrame:
+        """``job_id, recid, state, source, type, ts``: each record's last change per job."""
+        return self.table("audit")
+
     def metrics(self) -> DataFrame:
         return self.table("metrics")
 
@@ -149,7 +179,7 @@ class ReplayResult:
 
     def versions(self) -> DataFrame:
         """``source, key, rec, hash, loaded_at, from_g, to_g`` of every state version."""
-        return self.events().where(F.col("kind") != KILL).where(
+        return self.all_events().where(F.col("kind") != KILL).where(
             F.col("to_g").isNull() | (F.col("to_g") > F.col("g"))
         ).select("source", "key", "rec", "hash", "loaded_at", F.col("g").alias("from_g"), "to_g")
 
@@ -192,12 +222,12 @@ class Replayer:
 
     # ------------------------------------------------------------------ inputs
     def initial_states(self) -> DataFrame:
-        """Every configured source's stored state, canonicalised and rehashed.
+        """Every source's stored state, canonicalised and rehashed.
 
         A stored state holds one row per source and key, so it is read as it is,
         without a shuffle; the events window is its only shuffle.
         """
-        cur = self.tables.current_records().where(F.col("source").isin(self.catalog.names()))
+        cur = self.tables.current_records()
         canon = J.canonical_text(F.col("rec"))
         return cur.select("source", "key", canon.alias("rec"), "loaded_at").select(
             "source", "key", "rec", J.content_hash(F.col("rec")).alias("hash"), "loaded_at"
@@ -224,17 +254,20 @@ class Replayer:
     ) -> ReplayResult:
         spark = self.spark
         folder = folder.rstrip("/")
+        if initial_states is None:
+            initial_states = self.initial_states()
+        changing = F.col("source").isin(sorted({s.source for s in steps}))
+        resting = initial_states.where(~changing)
         done = storage.read_json_document(spark, f"{folder}/_done")
         if done is not None:
-            return ReplayResult(spark, folder, steps, {int(k): v for k, v in done["failed"].items()})
+            failed = {int(k): v for k, v in done["failed"].items()}
+            return ReplayResult(spark, folder, steps, failed, resting)
         # A job that names an unknown source fails as a whole; the others go on.
         every = steps
         unknown = {(s.rank, s.manifest): s.source for s in every if s.source not in self.catalog}
         failed = {s.g: f"unknown source {unknown[s.rank, s.manifest]}" for s in every if (s.rank, s.manifest) in unknown}
         steps = [s for s in every if s.g not in failed]
         steps_df = self._steps_df(steps)
-        if initial_states is None:
-            initial_states = self.initial_states()
         if initial_ledger is None:
             initial_ledger = self.tables.deletion_ledger()
 
@@ -282,7 +315,7 @@ class Replayer:
                 if s.kind == IMPORT:
                     snapshots.append(s.g)
         ev_cols = ["source", "key", "g", "kind", "rec", "hash", "loaded_at", "file_name", "n_lines"]
-        init = initial_states.select(
+        init = initial_states.where(changing).select(
             "source", "key", F.lit(0).alias("g"), F.lit(INIT).alias("kind"), "rec", "hash",
             "loaded_at", F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("long").alias("n_lines"),
@@ -349,10 +382,11 @@ class Replayer:
                     "n_lines", "to_g", "delete_at", "prior_rec")
         )
         events = write_table(events, f"{folder}/events")
+        versions = events.unionByName(resting_events(resting))
 
         # 4. Lookup table through time, from taxon versions.
         lookups = self.catalog.lookup_sources()
-        taxon_versions = events.where(
+        taxon_versions = versions.where(
             F.col("source").isin(lookups) & (F.col("kind") != KILL)
             & (F.col("to_g").isNull() | (F.col("to_g") > F.col("g")))
         ).withColumn("d", F.try_parse_json("rec")).select(
@@ -390,14 +424,15 @@ class Replayer:
             tombstone_json(F.col("id"), code_map[F.col("source")], F.lit("REMOVED")).alias("doc"),
         )
         feed = up.unionByName(deletes).unionByName(kills)
-        cascade = self.cascade(events, lv, steps, ok, index_map)
+        cascade = self.cascade(events, versions, lv, steps, ok, index_map)
         if cascade is not None:
             feed = feed.unionByName(cascade)
         feed = feed.join(steps_df.select("g", "rank", "job_id"), "g")
         changes = write_table(feed, f"{folder}/changes", ["rank"])
 
-        # 6. Deletion ledger, delta files, metrics and reports (reports last).
+        # 6. Audit events, deletion ledger, delta files, metrics and reports (reports last).
         times = steps_df.select("g", "batch_time")
+        write_table(self.audit_events(changes, times), f"{folder}/audit")
         ledger_ev = changes.where(F.col("action").isin("delete", "kill")).join(times, "g").select(
             F.col("key").alias("recid"),
             F.when(F.col("action") == "delete", "REJECTED").otherwise("REMOVED").alias("status"),
@@ -409,17 +444,30 @@ class Replayer:
          .partitionBy("job_id", "index", "action").text(f"{folder}/deltas"))
         self.write_metrics(folder, changes, batch_keys, steps_df, failed)
         storage.write_json_document(spark, f"{folder}/_done", {"failed": {str(k): v for k, v in failed.items()}})
-        return ReplayResult(spark, folder, every, failed)
+        return ReplayResult(spark, folder, every, failed, resting)
 
     # ------------------------------------------------------------------ parts
+    def audit_events(self, changes: DataFrame, times: DataFrame) -> DataFrame:
+        """One event per job and record id: its last change in the job, at the batch's time.
+
+        Where one step re-emits the same id for several sources, the last source by name counts.
+        """
+        types = F.create_map(
+            *[x for s, st in sorted(self.catalog.sources.items()) for x in (F.lit(s), F.lit(st.record_type))]
+        )
+        last = F.max(F.struct("g", "sub", "source", "action")).alias("last")
+        return (
+            changes.groupBy("job_id", "key").agg(last).select("job_id", "key", "last.*").join(times, "g")
+            .select("job_id", F.col("key").alias("recid"), F.col("action").alias("state"), "source",
+                    types[F.col("source")].alias("type"), F.col("batch_time").alias("ts"))
+        )
+
     def kill_lines(self, steps: list[Step]) -> DataFrame:
         """``g, source, file_name, line_no, id``: every non-empty line of each delete step."""
         kfiles = self._step_files(steps, (KILL,))
-        names = sorted({f for s in steps if s.kind == KILL for f in s.files})
-        dl = self.tables.delete_lines().where(F.col("file_name").isin(names))
         src = self._steps_df(steps).select("g", "source")
         return (
-            dl.join(F.broadcast(kfiles), "file_name").join(F.broadcast(src), "g")
+            self.tables.delete_lines().join(kfiles, "file_name").join(src, "g")
             .where(F.col("line") != "")
             .select("g", "source", "file_name", "line_no", F.col("line").alias("id"))
         )
@@ -445,7 +493,7 @@ class Replayer:
             .withColumnRenamed("source", "lookup_source").distinct()
         )
 
-    def cascade(self, events, lv, steps, ok, index_map) -> DataFrame | None:
+    def cascade(self, events, held, lv, steps, ok, index_map) -> DataFrame | None:
         lookups = set(self.catalog.lookup_sources())
         tsteps = sorted(s.g for s in ok if s.source in lookups)
         if not tsteps:
@@ -454,13 +502,13 @@ class Replayer:
             [(lk, d) for lk in sorted(lookups) for d in self.catalog.dependents(lk)],
             "lookup_source string, source string",
         )
-        touched = self.touched(events).join(F.broadcast(deps), "lookup_source")
+        touched = self.touched(events).join(deps, "lookup_source")
         dep_sources = sorted({d for lk in lookups for d in self.catalog.dependents(lk)})
         # Each dependent version is parsed once: its name groups meet the groups
         # each taxonomy step touched, and a hit counts when the step falls in
         # the version's lifetime [g, to_g).  The work grows with the versions
         # and the hits, not with versions times taxonomy steps.
-        versions = events.where(
+        versions = held.where(
             F.col("source").isin(dep_sources) & (F.col("kind") != KILL)
         ).select("source", "key", "g", "to_g", "rec")
         groups = E.identification_groups(versions, ["g", "to_g"])
@@ -476,7 +524,7 @@ class Replayer:
         origin = self._steps_df(steps).select(
             "g", F.col("source").alias("origin"), F.col("first_file").alias("file")
         )
-        enriched = E.enrich_at(impacted, lv, self.order).join(F.broadcast(origin), "g")
+        enriched = E.enrich_at(impacted, lv, self.order).join(origin, "g")
         return enriched.select(
             "g", F.lit(1).alias("sub"), "origin", "file", "source",
             index_map[F.col("source")].alias("index"), F.lit("enrich").alias("action"), "key",

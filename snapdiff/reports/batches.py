@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators import diff as D
 from snapdiff.operators.records import dedupe_keep_last as _dedupe
 from snapdiff.operators.records import duplicate_keys as _duplicates
-from snapdiff.operators.records import load_state
+from snapdiff.operators.records import last_hashes, load_state
 from snapdiff.reports.common import batch_lines, batch_step, feed
 from snapdiff.reports.inputs import CHECKED_LINES_CTE, JOB_RANKS_CTE, MANIFEST_FILES_CTE
 from snapdiff.sources import lines as L
@@ -20,9 +20,9 @@ from snapdiff.sources import manifests as M
 from snapdiff.sources.tables import source_of_file
 
 
-def valid_batch(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Parsed valid lines of ``source``'s first batch."""
-    step = batch_step(spark, folder, source)
+def valid_batch(spark: SparkSession, folder: str, source: str, manifest: str | None = None) -> DataFrame:
+    """Parsed valid lines of ``source``'s batch in job ``manifest`` (default its first job)."""
+    step = batch_step(spark, folder, source, manifest)
     id_field = feed(spark, folder).catalog[source].id_field
     return L.valid_lines(batch_lines(spark, folder, step), id_field)
 
@@ -31,9 +31,11 @@ def state_of(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return load_state(feed(spark, folder).current_records(), source)
 
 
-def dedupe_keep_last(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
+def dedupe_keep_last(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", manifest: str | None = None
+) -> DataFrame:
     """The last line per key of the batch, as the text that was sent."""
-    batch = valid_batch(spark, folder, source).withColumn("rec", F.col("line"))
+    batch = valid_batch(spark, folder, source, manifest).withColumn("rec", F.col("line"))
     return _dedupe(batch).select("key", "file_name", "line_no", "rec")
 
 
@@ -52,34 +54,42 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     ).distinct()
     lines = t.record_lines().withColumn("source", source_of_file(F.col("file_name")))
     ids = {n: st.id_field for n, st in t.catalog.sources.items()}
-    parsed = L.parse_source_lines(lines.drop("source").join(F.broadcast(inputs), "file_name"), ids)
+    parsed = L.parse_source_lines(lines.drop("source").join(inputs, "file_name"), ids)
     numbered = L.arrival_positions(parsed, ["source", "job_id"], keep=F.col("problem").isNull())
     return _duplicates(numbered.where(F.col("problem").isNull()), ["source", "job_id"]).select(
         "source", "job_id", "key", "n", F.col("positions").cast("array<bigint>")
     )
 
 
-def incoming_only(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
+def incoming_only(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", manifest: str | None = None
+) -> DataFrame:
     """Batch keys whose content is not stored for the source (new or changed)."""
-    batch = _dedupe(valid_batch(spark, folder, source))
+    batch = last_hashes(valid_batch(spark, folder, source, manifest))
     return D.incoming_only(batch, state_of(spark, folder, source)).select("key")
 
 
-def current_only(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
+def current_only(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", manifest: str | None = None
+) -> DataFrame:
     """Stored keys whose content the batch no longer holds, and whether the key is still sent."""
-    batch = _dedupe(valid_batch(spark, folder, source))
+    batch = last_hashes(valid_batch(spark, folder, source, manifest))
     return D.current_only(state_of(spark, folder, source), batch).select("key", "in_batch")
 
 
-def diff_snapshot(spark: SparkSession, folder: str, source: str = "hrb-specimen") -> DataFrame:
+def diff_snapshot(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", manifest: str | None = None
+) -> DataFrame:
     """Keys of a whole dump that are new, updated or deleted against the state."""
-    batch = _dedupe(valid_batch(spark, folder, source))
+    batch = last_hashes(valid_batch(spark, folder, source, manifest))
     return D.diff(batch, state_of(spark, folder, source), snapshot=True).select("key", "action")
 
 
-def diff_incremental(spark: SparkSession, folder: str, source: str = "ent-specimen") -> DataFrame:
+def diff_incremental(
+    spark: SparkSession, folder: str, source: str = "ent-specimen", manifest: str | None = None
+) -> DataFrame:
     """Keys of an upsert batch that are new or updated; absence deletes nothing."""
-    batch = _dedupe(valid_batch(spark, folder, source))
+    batch = last_hashes(valid_batch(spark, folder, source, manifest))
     return D.diff(batch, state_of(spark, folder, source), snapshot=False).select("key", "action")
 
 

@@ -60,9 +60,14 @@ def first_job_with(spark: SparkSession, folder: str, source: str) -> JobSpec:
     raise ValueError(f"no job imports {source}")
 
 
-def batch_step(spark: SparkSession, folder: str, source: str, job: JobSpec | None = None) -> Step:
-    """The import step of ``source`` in ``job`` (default its first job), numbered 1."""
-    job = job or first_job_with(spark, folder, source)
+def batch_step(spark: SparkSession, folder: str, source: str, manifest: str | None = None) -> Step:
+    """The import step of ``source`` in job ``manifest`` (default its first job), numbered 1."""
+    if manifest is None:
+        job = first_job_with(spark, folder, source)
+    else:
+        job = next((j for j in specs(spark, folder) if j.manifest == manifest), None)
+        if job is None:
+            raise ValueError(f"no job manifest {manifest}")
     for b in job.imports:
         if b.source == source:
             return Step(1, job.rank, job.job_id, job.manifest, source, IMPORT, b.files, job.arrived_at)
@@ -81,6 +86,12 @@ def taxon_steps(spark: SparkSession, folder: str) -> list[Step]:
 
 
 def batch_lines(spark: SparkSession, folder: str, step: Step) -> DataFrame:
+    """The lines of a batch's files.
+
+    The range of names lets the scan skip other files; the join picks the batch's own.
+    """
     t = feed(spark, folder)
-    lines = t.record_lines().unionByName(t.taxon_lines())
-    return without_file_ends(lines.where(F.col("file_name").isin(list(step.files))))
+    name = F.col("file_name")
+    lines = t.record_lines().unionByName(t.taxon_lines()).where(name.between(min(step.files), max(step.files)))
+    files = spark.createDataFrame([(f,) for f in set(step.files)], "file_name string")
+    return without_file_ends(lines.join(files, "file_name", "left_semi"))

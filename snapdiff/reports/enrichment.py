@@ -183,11 +183,11 @@ def changed_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups touched by each taxon file, under complete and under narrow triggers."""
     steps = taxon_steps(spark, folder)
     files = spark.createDataFrame([(s.g, s.first_file) for s in steps], "g int, file_name string")
+    events = replay(spark, folder, steps, "taxon-replay").events()
     out = None
     for triggers in ("complete", "narrow"):
-        res = replay(spark, folder, steps, f"taxon-replay-{triggers}", triggers)
-        touched = Replayer(feed(spark, folder), triggers=triggers).touched(res.events())
-        part = touched.join(F.broadcast(files), "g").select(
+        touched = Replayer(feed(spark, folder), triggers=triggers).touched(events)
+        part = touched.join(files, "g").select(
             "file_name", F.lit(triggers).alias("triggers"), "name_group"
         ).distinct()
         out = part if out is None else out.unionByName(part)
@@ -204,7 +204,7 @@ def taxon_group_moves(spark: SparkSession, folder: str) -> DataFrame:
     moved = ev.where((F.col("action") == "update") & ~old.eqNullSafe(new)).select(
         "g", F.col("key").alias("taxon_id"), old.alias("old_group"), new.alias("new_group")
     )
-    return moved.join(F.broadcast(files), "g").select("file_name", "taxon_id", "old_group", "new_group")
+    return moved.join(files, "g").select("file_name", "taxon_id", "old_group", "new_group")
 
 
 def cascade_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def cascade_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     steps = taxon_steps(spark, folder)
     files = spark.createDataFrame([(s.g, s.first_file) for s in steps], "g int, file_name string")
     ch = replay(spark, folder, steps, "taxon-replay").changes().where(F.col("action") == "enrich")
-    return ch.join(F.broadcast(files), "g").select(
+    return ch.join(files, "g").select(
         "file_name", "source", "key", "index", "action", F.col("doc").alias("enriched")
     )
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from snapdiff.functions import json as J
 from snapdiff.operators import enrich as E
@@ -22,23 +21,15 @@ def replay_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_per(df: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.desc("g"), F.desc("sub"), F.desc("action"))
-    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    """The last change per ``keys``, reduced in each task first, so a busy key never piles up."""
+    order = ["g", "sub", "action"]
+    rest = [c for c in df.columns if c not in keys + order]
+    return df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last")).select(*keys, "_last.*")
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """One event per job and record id: the action of its last step in that job."""
-    res = full_replay(spark, folder)
-    cat = feed(spark, folder).catalog
-    types = F.create_map(*[x for n, st in sorted(cat.sources.items()) for x in (F.lit(n), F.lit(st.record_type))])
-    times = spark.createDataFrame(
-        [(s.g, s.batch_time) for s in res.steps], "g int, ts timestamp"
-    )
-    last = _last_per(res.changes(), ["job_id", "key"])
-    return last.join(F.broadcast(times), "g").select(
-        "job_id", F.col("key").alias("recid"), F.col("action").alias("state"), "source",
-        types[F.col("source")].alias("type"), "ts",
-    )
+    return full_replay(spark, folder).audit()
 
 
 def record_change_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +74,7 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
         ev.where(F.col("delete_at").isNotNull()).select("source", F.col("delete_at").alias("g"))
     ).distinct()
     jobs = spark.createDataFrame([(s.g, s.rank, s.job_id) for s in res.steps], "g int, rank int, job_id string")
-    per = changed.join(F.broadcast(jobs), "g").groupBy("source").agg(
+    per = changed.join(jobs, "g").groupBy("source").agg(
         F.max_by("job_id", "rank").alias("last_job"), F.count_distinct("rank").alias("n_jobs_changed")
     )
     sizes = res.state_at().groupBy("source").agg(F.count("*").alias("n_records"))
@@ -100,7 +91,7 @@ def unchanged_resends(spark: SparkSession, folder: str) -> DataFrame:
     jobs = spark.createDataFrame([(s.g, s.job_id) for s in res.steps], "g int, job_id string")
     batch = res.events().where(F.col("kind").isin(IMPORT, RELOAD))
     same = F.col("prior_rec").isNotNull() & (J.content_hash(F.col("prior_rec")) == F.col("hash"))
-    return batch.join(F.broadcast(jobs), "g").groupBy("source", "job_id").agg(
+    return batch.join(jobs, "g").groupBy("source", "job_id").agg(
         F.sum(same.cast("long")).alias("n_unchanged"), F.count("*").alias("n_sent")
     )
 
@@ -113,7 +104,7 @@ def materialize_index_from_deltas(spark: SparkSession, folder: str) -> DataFrame
     res = full_replay(spark, folder)
     cat = feed(spark, folder).catalog
     records = cat.record_sources()
-    init = res.events().where((F.col("kind") == INIT) & F.col("source").isin(records)).select(
+    init = res.all_events().where((F.col("kind") == INIT) & F.col("source").isin(records)).select(
         "source", "key", "g", "rec"
     )
     order = E.lookup_order(spark, {s: st.enrich_from for s, st in cat.sources.items()})

@@ -105,7 +105,7 @@ def tombstones(spark: SparkSession, folder: str) -> DataFrame:
         [(n, st.system_code) for n, st in t.catalog.sources.items()], "source string, code string"
     )
     ids = L.read_delete_ids(t.delete_lines()).withColumn("source", source_of_file(F.col("file_name")))
-    return ids.join(F.broadcast(codes), "source", "left").select(
+    return ids.join(codes, "source", "left").select(
         "file_name", "line_no", F.col("id").alias("unitID"),
         F.coalesce("code", F.lit("")).alias("sourceSystemCode"), F.lit("REMOVED").alias("status"),
     )

@@ -26,7 +26,7 @@ class InvalidBatchError(ValueError):
     """A batch holds lines that are not one JSON object with a key each."""
 
 
-def parse_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
+def parse_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
     """Add ``problem``, ``key``, ``rec`` (canonical JSON) and ``hash`` to dump lines.
 
     ``rec``, ``key`` and ``hash`` are null on lines that have a problem.
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
     doc = J.doc_from_wrapped(F.col("_w"))
     valid = F.col("problem").isNull()
     return (
-        parsed.withColumn("key", F.when(valid, J.key_of(doc, id_field)))
+        parsed.withColumn("key", F.when(valid, J.exact_key(F.col("line"), doc, id_field)))
         .withColumn("rec", F.when(valid, J.canonical(doc)))
         .withColumn("hash", J.content_hash(F.col("rec")))
         .drop("_w")
@@ -55,7 +55,7 @@ def without_file_ends(lines: DataFrame) -> DataFrame:
     return lines.where("line is null or line <> ''").unionByName(empty)
 
 
-def invalid_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
+def invalid_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
     """Every invalid line with its reason: ``file_name, line_no, reason``."""
     return (
         parse_lines(lines, id_field)
@@ -64,7 +64,7 @@ def invalid_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
     )
 
 
-def valid_lines(lines: DataFrame, id_field: str | Column = "id") -> DataFrame:
+def valid_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
     return parse_lines(lines, id_field).where(F.col("problem").isNull()).drop("problem")
 
 
@@ -122,14 +122,14 @@ def arrival_positions(
             F.lit(0),
         ),
     ).drop("_n")
-    numbered = local.join(F.broadcast(offsets), chunk_keys).withColumn(
+    numbered = local.join(offsets, chunk_keys).withColumn(
         name, F.when(F.col("_keep") == 1, F.col("_offset") + F.col("_local"))
     )
     return numbered.drop("_offset", "_keep", "_chunk", "_local")
 
 
 def read_records(
-    lines: DataFrame, files: Sequence[str] | None = None, id_field: str | Column = "id"
+    lines: DataFrame, files: Sequence[str] | None = None, id_field: str = "id"
 ) -> DataFrame:
     """Load dump lines as documents in arrival order; fail on any invalid line.
 
@@ -153,7 +153,7 @@ def read_delete_ids(delete_lines: DataFrame) -> DataFrame:
     )
 
 
-def key_by_source(doc: Column, source: Column, id_fields: dict[str, str]) -> Column:
+def key_by_source(line: Column, doc: Column, source: Column, id_fields: dict[str, str]) -> Column:
     """Business key of ``doc`` using the id field configured for its ``source``.
 
     Sources that are not configured use ``id``.  One branch per distinct field.
@@ -164,7 +164,7 @@ def key_by_source(doc: Column, source: Column, id_fields: dict[str, str]) -> Col
     field = F.coalesce(by_source[source], F.lit("id"))
     expr = None
     for f in fields:
-        branch = J.key_of(doc, f)
+        branch = J.exact_key(line, doc, f)
         expr = F.when(field == f, branch) if expr is None else expr.when(field == f, branch)
     return expr
 
@@ -175,7 +175,7 @@ def parse_source_lines(lines: DataFrame, id_fields: dict[str, str]) -> DataFrame
     doc = J.doc_from_wrapped(F.col("_w"))
     parsed = (
         lines.withColumn("_w", wrapped)
-        .withColumn("key", key_by_source(doc, F.col("source"), id_fields))
+        .withColumn("key", key_by_source(F.col("line"), doc, F.col("source"), id_fields))
         .withColumn("problem", J.line_problem(F.col("line"), F.col("_w"), "id"))
     )
     problem = F.when(

@@ -43,6 +43,8 @@ class FeedTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        # Whether a line is valid must not depend on the caller's session.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")

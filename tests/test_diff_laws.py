@@ -55,7 +55,8 @@ def _as_dict(df):
 @pytest.mark.parametrize("seed", range(4))
 def test_applying_the_diff_gives_the_batch(spark, seed):
     state, batch = _case(spark, seed)
-    changes = D.diff(batch, state, snapshot=True).collect()
+    documents = batch.select("key", "hash", "rec")
+    changes = D.diff(batch, state, snapshot=True).join(documents, ["key", "hash"], "left").collect()
     after = _as_dict(state)
     for r in changes:
         if r["action"] == "delete":

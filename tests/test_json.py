@@ -3,10 +3,13 @@
 All lines are made up for the tests.
 """
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.sources import lines as L
+from snapdiff.sources.tables import FeedTables
 
 
 def parse(spark, texts):
@@ -33,6 +36,28 @@ def test_keys_as_text(spark):
     assert [got[i]["key"] for i in range(1, 5)] == ["HB.O'Neel.0@HRB", "12345", "a ", "A"]
 
 
+def test_numeric_keys_keep_their_text(spark):
+    got = parse(spark, [
+        '{"id": 12.50}', '{"x": {"id": 5}, "id":1e3}', '{"id": "12.50"}', '{"id": ' + "7" * 41 + "}",
+    ])
+    assert [got[i]["key"] for i in range(1, 5)] == ["12.50", "1e3", "12.50", "7" * 41]
+
+
+def test_hash_ignores_how_a_number_is_written(spark):
+    got = parse(spark, [
+        '{"id":"x","n":[1e0,-20.0],"s":"3.0}, \\"4.0]"}', '{"id":"x","n":[1,-20],"s":"3.0}, \\"4.0]"}',
+    ])
+    assert got[1]["hash"] == got[2]["hash"]
+    assert json.loads(got[1]["rec"])["s"] == '3.0}, "4.0]'
+
+
+def test_repeated_fields_are_valid_whatever_the_session_says(spark, small):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    FeedTables(spark, small)
+    got = parse(spark, ['{"id":"x","n":1,"n":2}'])
+    assert (got[1]["problem"], got[1]["rec"]) == (None, '{"id":"x","n":2}')
+
+
 def test_hash_ignores_key_order_space_and_escapes(spark):
     got = parse(spark, [
         '{"id":"x","a":{"p":1,"q":[1,2]},"s":"\\u00e9t\\u00e9"}',
