@@ -200,6 +200,12 @@ class ReplayResult:
     def delta_folder(self) -> str:
         return f"{self.folder}/deltas"
 
+    def deltas(self) -> DataFrame:
+        """``job_id, index, action, doc``: every line of the written delta files."""
+        schema = "value string, job_id string, index string, action string"
+        lines = self.spark.read.schema(schema).text(self.delta_folder())
+        return lines.select("job_id", "index", "action", F.col("value").alias("doc"))
+
 
 class Replayer:
     """Evaluates steps over a feed folder's tables, writing results under ``folder``."""

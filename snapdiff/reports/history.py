@@ -6,13 +6,14 @@ All of them read one written replay of every job (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions import json as J
 from snapdiff.operators import enrich as E
-from snapdiff.plans.replay import IMPORT, INIT, RELOAD
-from snapdiff.reports.common import feed, full_replay
+from snapdiff.operators.records import tombstone_json
+from snapdiff.plans.replay import IMPORT, INIT, KILL, RELOAD
+from snapdiff.reports.common import feed, full_replay, specs
 
 
 def replay_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +33,83 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return full_replay(spark, folder).audit()
 
 
+def replay_as_of(
+    spark: SparkSession, folder: str, source: str = "hrb-specimen", manifest: str | None = None
+) -> DataFrame:
+    """The state of ``source`` right after job ``manifest`` (default the second one with its files)."""
+    jobs = specs(spark, folder)
+    if manifest is None:
+        naming = [j for j in jobs if source in {b.source for b in j.imports} | {s for s, _ in j.deletes}]
+        if len(naming) < 2:
+            raise ValueError(f"fewer than two jobs name files of {source}")
+        job = naming[1]
+    else:
+        job = next((j for j in jobs if j.manifest == manifest), None)
+        if job is None:
+            raise ValueError(f"no job manifest {manifest}")
+    result = full_replay(spark, folder)
+    last = max((s.g for s in result.steps if s.rank <= job.rank), default=0)
+    return result.state_at(last).where(F.col("source") == source).select("key", "rec")
+
+
+def field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each top-level field that an update added, removed or changed, with its old and new value.
+
+    Values are JSON text; null means that the document lacks the field.
+    """
+    result = full_replay(spark, folder)
+    jobs = spark.createDataFrame([(s.g, s.job_id) for s in result.steps], "g int, job_id string")
+    updates = result.events().where(F.col("action") == "update").select(
+        "g", "source", "key", _fields("prior_rec").alias("old"), _fields("rec").alias("new")
+    )
+    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
+    values = updates.select("g", "source", "key", "old", "new", F.explode(names).alias("field")).select(
+        "g", "source", "key", "field",
+        F.try_element_at("old", F.col("field")).alias("old_value"),
+        F.try_element_at("new", F.col("field")).alias("new_value"),
+    )
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed")
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).join(jobs, "g").select(
+        "job_id", "source", "key", "field", change.otherwise("changed").alias("change"), "old_value", "new_value"
+    )
+
+
+def _fields(text: str) -> Column:
+    """The top-level fields of a JSON object, each as canonical JSON text."""
+    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>")
+    return F.transform_values(fields, lambda _, value: F.coalesce(J.canonical(value), F.lit("null")))
+
+
+def reload_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that a full reload dropped without a tombstone, so that an index still holds them.
+
+    Their missing tombstones are written as JSON lines beside the deltas.
+    """
+    result = full_replay(spark, folder)
+    reloads = spark.createDataFrame(
+        [(s.source, s.g, s.job_id) for s in result.steps if s.kind == RELOAD and s.g not in result.failed],
+        "source string, g int, job_id string",
+    )
+    events = result.all_events()
+    # A version that ends at a reload was dropped by it, unless the reload sent the key again.
+    ended = events.where((F.col("kind") != KILL) & (F.col("to_g") > F.col("g"))).select(
+        "source", "key", F.col("to_g").alias("g")
+    )
+    dropped = ended.join(reloads, ["source", "g"]).join(
+        events.select("source", "key", "g"), ["source", "key", "g"], "left_anti"
+    )
+    last = dropped.groupBy("source", "key").agg(F.max(F.struct("g", "job_id")).alias("drop"))
+    sent = result.changes().groupBy("source", "key").agg(F.max("g").alias("sent"))
+    left = last.join(sent, ["source", "key"], "left").where("sent is null or sent < drop.g")
+    codes = F.create_map(
+        *[F.lit(x) for n, s in feed(spark, folder).catalog.sources.items() for x in (n, s.system_code)]
+    )
+    left.select(tombstone_json(F.col("key"), codes[F.col("source")], F.lit("REJECTED"))).write.mode(
+        "overwrite"
+    ).text(f"{result.folder}/leftover_tombstones")
+    return left.select("source", "key", "drop.job_id")
+
+
 def record_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, key and job with a delta: the job's rank and its last action."""
     ch = full_replay(spark, folder).changes()

@@ -178,6 +178,13 @@ class Model:
         for source, f in job["deletes"]:
             self.kill(job, source, f)
 
+    def line_numbers(self, file) -> list:
+        """The numbers of a dump's lines; an empty last line only ends its file."""
+        numbers = sorted(self.lines.get(file, {}))
+        if numbers and self.lines[file][numbers[-1]] == "":
+            numbers.pop()
+        return numbers
+
     def import_batch(self, job, source, files):
         st = self.settings[source]
         batch = {}
@@ -185,10 +192,7 @@ class Model:
             self.failed.append((job["rank"], source))
             return
         for f in files:
-            numbers = sorted(self.lines.get(f, {}))
-            if numbers and self.lines[f][numbers[-1]] == "":
-                numbers.pop()  # an empty last line only ends its file
-            for ln in numbers:
+            for ln in self.line_numbers(f):
                 problem, key, doc = parse_line(self.lines[f][ln], st["id_field"])
                 if problem:
                     self.failed.append((job["rank"], source))

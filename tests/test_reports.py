@@ -347,7 +347,7 @@ class CountingModel(Model):
             self.resends = {}
         batch = {}
         for f in files:
-            for ln in sorted(self.lines.get(f, {})):
+            for ln in self.line_numbers(f):
                 problem, key, doc = parse_line(self.lines[f][ln], self.settings[source]["id_field"])
                 if problem:
                     return super().import_batch(job, source, files)
@@ -556,7 +556,7 @@ class MetricsModel(Model):
     def import_batch(self, job, source, files):
         last_file, seen = {}, defaultdict(int)
         for f in files:
-            for ln in sorted(self.lines.get(f, {})):
+            for ln in self.line_numbers(f):
                 problem, key, _ = parse_line(self.lines[f][ln], self.settings[source]["id_field"])
                 if problem:
                     return super().import_batch(job, source, files)
