@@ -3,8 +3,9 @@
 A page is a stream of text slots, each named by the elements around it.  The streams of all pages
 of a host are aligned one after the other into a wrapper: a union-free regular expression, in
 which what only some pages have is optional, `(slot)?`, and what recurs is repeated, `(slots)+`.
-Slots whose text never changes belong to the template.  Of the others, those outside menus,
-adverts and other page furniture hold the main text, within the article where a host marks one.
+Each page is matched against the wrapper of its host.  Where all pages that match a place of the
+wrapper have the same text, that text belongs to the template; where it differs, it is the page's
+own.  The own text outside menus, adverts and other page furniture is the main text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from html import unescape
+from functools import lru_cache
 from itertools import groupby
 
 import pandas as pd
@@ -63,7 +65,7 @@ def _label(tag: str, attributes: str) -> str:
             words.add("hidden")
         elif name != "style":
             words.update(w.lower() for w in _WORDS.findall(value))
-            named.append(re.sub(r"\d+|[\s/]+", "-", value))
+            named.append(re.sub(r"\d+|[\s/()+?]+", "-", value))
     out = ".".join([tag, *named])
     return f"!{out}" if tag in FURNITURE or (words & FURNITURE_WORDS and tag not in ("html", "body")) else out
 
@@ -120,11 +122,11 @@ def text_slots(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def folded(stream: list[str], longest: int = 6) -> list[str]:
-    """The stream with each group that recurs at once written as one repeated group."""
-    size = 1
+def _folded(stream: list[str], longest: int = 6) -> tuple[list[str], list[int]]:
+    """The folded stream, and how many slots of the stream each item of it stands for."""
+    size, widths = 1, [1] * len(stream)
     while size <= longest:
-        out, i = [], 0
+        out, wide, i = [], [], 0
         while i < len(stream):
             group, n = stream[i : i + size], 1
             while len(group) == size and stream[i + n * size : i + (n + 1) * size] == group:
@@ -133,14 +135,36 @@ def folded(stream: list[str], longest: int = 6) -> list[str]:
                 out.append(group[0] if size == 1 and group[0].endswith(")+") else f"({' '.join(group)})+")
             else:
                 out.append(stream[i])
-            i += n * size if n > 1 else 1
+            taken = n * size if n > 1 else 1
+            wide.append(sum(widths[i : i + taken]))
+            i += taken
         size = size + 1 if len(out) == len(stream) else 1
-        stream = out
-    return stream
+        stream, widths = out, wide
+    return stream, widths
+
+
+def folded(stream: list[str], longest: int = 6) -> list[str]:
+    """The stream with each group that recurs at once written as one repeated group."""
+    return _folded(stream, longest)[0]
+
+
+def outlined(blocks: list[tuple[str, str]]) -> tuple[list[str], list[list[tuple[str, str]]]]:
+    """The folded stream of a page's text blocks, and the blocks of each item of it."""
+    runs = [list(same) for _, same in groupby(blocks, key=lambda block: block[0])]
+    stream, widths = _folded([run[0][0] for run in runs])
+    rest = iter(runs)
+    return stream, [[block for _ in range(n) for block in next(rest)] for n in widths]
 
 
 def _core(item: str) -> str:
-    return item.removesuffix("?").removesuffix("+").strip("()")
+    core = item.removesuffix("?").removesuffix("+")
+    return core[1:-1] if core[:1] == "(" else core
+
+
+@lru_cache(4096)
+def _slots(core: str) -> tuple[str, ...]:
+    """The distinct slots of an item, in order."""
+    return tuple(dict.fromkeys(re.findall(r"[^\s()+?]+", core)))
 
 
 def aligned(wrapper: list[str], stream: list[str]) -> list[str]:
@@ -169,38 +193,88 @@ def aligned(wrapper: list[str], stream: list[str]) -> list[str]:
     return out
 
 
-def main_slots(slots: dict[str, bool]) -> list[str]:
-    """The slots that hold the main text; `slots` tells which ones' text never changes."""
-    free = [s for s in slots if not any(part[0] == "!" for part in s.split("/") if part)]
-    inside = [s for s in free if ARTICLE & {part.split(".")[0] for part in s.split("/")}]
-    if inside:
-        return inside
-    return [s for s in free if not slots[s]] or free
+def matched(wrapper: list[str], stream: list[str]) -> list[int]:
+    """The place in the wrapper of each item of a stream that it fits: the first that is free.
+
+    Both are given without the marks for optional and repeated items.
+    """
+    places, at = [], 0
+    for core in stream:
+        at = wrapper.index(core, at) + 1
+        places.append(at - 1)
+    return places
+
+
+#: What a wrapper says of the text of a slot: the same on all pages, differing, or on too few pages to tell.
+TEMPLATE, OWN, OPEN = "=~."
 
 
 def infer_wrapper(streams: pd.DataFrame) -> pd.DataFrame:
-    """The wrapper of one host from its distinct streams, the most frequent first."""
+    """The wrapper of one host from its distinct streams, the most frequent first.
+
+    `marks` tells for each item of the wrapper what the text of each of its slots is.
+    """
     streams = streams.sort_values(["n", "stream"], ascending=[False, True])
-    wrapper: list[str] | None = None
-    least: dict[str, int] = {}
-    most: dict[str, int] = {}
-    for stream, names, low, high in zip(streams["stream"], streams["slots"], streams["low"], streams["high"]):
-        stream = stream.split("\n") if stream else []
-        wrapper = stream if wrapper is None else aligned(wrapper, stream)
-        for name, a, b in zip(names, low, high):
-            least[name], most[name] = min(a, least.get(name, a)), max(b, most.get(name, b))
-    seen = int(streams["n"].sum())
-    slots = {s: seen > 2 and least[s] == most[s] for s in least}
-    return pd.DataFrame(
-        {"host": [streams["host"].iloc[0]], "wrapper": [" ".join(wrapper or [])], "main": [main_slots(slots)]}
-    )
+    layouts = [stream.split("\n") if stream else [] for stream in streams["stream"]]
+    wrapper = layouts[0]
+    for stream in layouts[1:]:
+        wrapper = aligned(wrapper, stream)
+    cores = [_core(item) for item in wrapper]
+    found: dict[tuple[int, str], tuple[int, int, int]] = {}
+    for stream, low, high, n in zip(layouts, streams["low"], streams["high"], streams["n"]):
+        ends = zip(low, high)
+        first, last = next(ends)  # of whole pages: copies of one page count once
+        stream = [_core(item) for item in stream]
+        for at, core in zip(matched(cores, stream), stream):
+            for slot, (a, b) in zip(_slots(core), ends):
+                seen, least, most = found.get((at, slot), (0, a, b))
+                found[at, slot] = seen + (n if first < last else 1), min(a, least), max(b, most)
+
+    def mark(at: int, slot: str) -> str:
+        seen, least, most = found.get((at, slot), (0, 0, 0))
+        return OWN if least < most else TEMPLATE if seen > 2 else OPEN
+
+    marks = ["".join(mark(at, slot) for slot in _slots(core)) for at, core in enumerate(cores)]
+    return pd.DataFrame({"host": [streams["host"].iloc[0]], "wrapper": ["\n".join(wrapper)], "marks": ["\n".join(marks)]})
+
+
+@lru_cache(256)
+def _read_wrapper(wrapper: str, marks: str) -> tuple[list[str], list[dict[str, str]]]:
+    cores = [_core(item) for item in wrapper.split("\n")]
+    return cores, [dict(zip(_slots(core), mark)) for core, mark in zip(cores, marks.split("\n"))]
+
+
+@lru_cache(4096)
+def _place(slot: str) -> tuple[bool, bool]:
+    """Whether a slot lies outside all page furniture, and whether it lies in an article."""
+    parts = [part for part in slot.split("/") if part]
+    return not any(part[0] == "!" for part in parts), any(part.split(".")[0] in ARTICLE for part in parts)
+
+
+def main_text(html: str, wrapper: str, marks: str) -> str:
+    """The main text of a page by the wrapper of its host.
+
+    This is what isn't template and lies outside page furniture; an article keeps its template text
+    too.  A page without such text gives its template text outside furniture, and one that has
+    furniture only, such as a form around the whole page, the text there that differs by page.
+    """
+    stream, groups = outlined(text_slots(html))
+    cores, kinds = _read_wrapper(wrapper, marks)
+    ranked = []
+    for at, blocks in zip(matched(cores, [_core(item) for item in stream]), groups):
+        for slot, text in blocks:
+            (free, article), kind = _place(slot), kinds[at][slot]
+            rank = (3 if article or kind != TEMPLATE else 2) if free else int(kind == OWN)
+            ranked.append((rank, text))
+    best = max((rank for rank, _ in ranked), default=0)
+    return "\n\n".join(text for rank, text in ranked if rank == best > 0)
 
 
-_STREAMS = "host string, stream string, slots array<string>, low array<long>, high array<long>, n long"
+_STREAMS = "host string, stream string, low array<long>, high array<long>, n long"
 
 
 def infer_wrappers(df: DataFrame, host: Column, html: str = "html") -> DataFrame:
-    """One row for each host: its `wrapper`, and its `main` slots, from all its pages.
+    """One row for each host: its `wrapper` and the `marks` of that, from all its pages.
 
     Pages are reduced to their streams first, so a host's task gets its distinct layouts only.
     """
@@ -210,38 +284,32 @@ def infer_wrappers(df: DataFrame, host: Column, html: str = "html") -> DataFrame
             hosts, found = batch.column(0).to_pylist(), {}
             for row, part in slices(batch.column(1)):
                 for k, page in enumerate(part.to_pylist()):
-                    blocks = text_slots(page)
-                    texts: dict[str, int] = {}
-                    for slot, text in blocks:
-                        texts[slot] = zlib.crc32(text.encode("utf-8", "replace"), texts.get(slot, 0))
-                    stream = "\n".join(folded([slot for slot, _ in groupby(s for s, _ in blocks)]))
-                    key = hosts[row + k], stream
-                    n, low, high = found.get(key, (0, texts, texts))
-                    found[key] = (
-                        n + 1,
-                        {s: min(low[s], t) for s, t in texts.items()},
-                        {s: max(high[s], t) for s, t in texts.items()},
-                    )
-            rows = [
-                {"host": h, "stream": s, "slots": list(low), "low": list(low.values()), "high": [high[x] for x in low], "n": n}
-                for (h, s), (n, low, high) in found.items()
-            ]
+                    stream, groups = outlined(text_slots(page))
+                    sums = [zlib.crc32(repr(groups).encode("utf-8", "replace"))]
+                    for item, blocks in zip(stream, groups):
+                        texts: dict[str, dict[str, None]] = {slot: {} for slot in _slots(_core(item))}
+                        for slot, text in blocks:
+                            texts[slot][text] = None
+                        sums += [zlib.crc32("\0".join(t).encode("utf-8", "replace")) for t in texts.values()]
+                    key = hosts[row + k], "\n".join(stream)
+                    n, low, high = found.get(key, (0, sums, sums))
+                    found[key] = n + 1, list(map(min, low, sums)), list(map(max, high, sums))
+            rows = [{"host": h, "stream": s, "low": low, "high": high, "n": n} for (h, s), (n, low, high) in found.items()]
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
     schema = StructType.fromDDL(_STREAMS)
     ship_package(df.sparkSession)
     each = df.select(host.alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html")).mapInArrow(outline, schema)
-    # Equal streams have equal slots, in the order in which they first occur.
-    ends = each.select("host", "stream", "slots", "n", F.arrays_zip("low", "high").alias("ends"))
-    spots = ends.select("host", "stream", "slots", "n", F.posexplode_outer("ends").alias("at", "end"))
+    # Equal streams have sums of the same slots, in the same order.
+    spots = each.select("host", "stream", "n", F.posexplode(F.arrays_zip("low", "high")).alias("at", "end"))
     merged = (
-        spots.groupBy("host", "stream", "slots", "at")
+        spots.groupBy("host", "stream", "at")
         .agg(F.min("end.low").alias("low"), F.max("end.high").alias("high"), F.sum("n").alias("n"))
-        .groupBy("host", "stream", "slots")
+        .groupBy("host", "stream")
         .agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("at", "low", "high"))).alias("ends"))
-        .selectExpr("host", "stream", "slots", "n", "ends.low as low", "ends.high as high")
+        .selectExpr("host", "stream", "ends.low as low", "ends.high as high", "n")
     )
-    return merged.groupBy("host").applyInPandas(infer_wrapper, "host string, wrapper string, main array<string>")
+    return merged.groupBy("host").applyInPandas(infer_wrapper, "host string, wrapper string, marks string")
 
 
 def extract_text(df: DataFrame, url: str = "url", html: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -256,16 +324,14 @@ def extract_text(df: DataFrame, url: str = "url", html: str = "html", keep: list
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html, main = batch.column(len(back)), batch.column(len(back) + 1)
+            html, wrapper, marks = (batch.column(len(back) + i) for i in range(3))
             for row, part in slices(html):
-                texts = []
-                for page, slots in zip(part.to_pylist(), main.slice(row, len(part)).to_pylist()):
-                    slots = set(slots or ())
-                    texts.append("\n\n".join(text for slot, text in text_slots(page or "") if slot in slots))
+                known = zip(wrapper.slice(row, len(part)).to_pylist(), marks.slice(row, len(part)).to_pylist())
+                texts = [main_text(page or "", *one) for page, one in zip(part.to_pylist(), known)]
                 rest = [batch.column(i).slice(row, len(part)) for i in range(len(back))]
                 yield pa.RecordBatch.from_arrays([*rest, pa.array(texts, pa.string())], names=schema.names)
 
-    wrappers = infer_wrappers(df, host, html).select(F.col("host").alias("_host"), F.col("main").alias("_main"))
+    wrappers = infer_wrappers(df, host, html).toDF("_host", "_wrapper", "_marks")
     rows = df.select(*(F.col(f"`{f.name}`") for f in back), F.col(f"`{html}`").alias("_html"), host.alias("_at"))
     rows = rows.join(wrappers, F.col("_at") == F.col("_host"), "left").drop("_at", "_host")
     return rows.mapInArrow(extract, schema)

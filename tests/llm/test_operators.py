@@ -149,6 +149,19 @@ def test_page_text(spark):
     assert texts == {1: "One & two\n\nFirst bold text\n\nSecond", 2: "One & two\n\nFirst bold text\n\nOther", 3: "", 4: ""}
 
 
+def test_pages_of_another_layout_keep_their_text(spark):
+    def body(inner):
+        return f"<body><nav>Menu</nav><div class=top>Our site</div>{inner}<p class=end>All rights</p></body>"
+
+    pages = [body(f"<article><h1>Title {i}</h1><p>Story {i}</p></article>") for i in range(4)]
+    pages += [body(f"<div class=post><h2>Plain {i}</h2><p>Text {i}<p>More</div>") for i in range(3)]
+    rows = [(i, None if i % 2 else "http://a.b/", page) for i, page in enumerate(pages * 2)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), keep=["page_id"])
+    texts = {r.page_id: r.text for r in found.collect()}
+    expected = [f"Title {i}\n\nStory {i}" for i in range(4)] + [f"Plain {i}\n\nText {i}\n\nMore" for i in range(3)]
+    assert [texts[i] for i in range(14)] == expected * 2
+
+
 def test_wrappers_mark_repeated_and_optional_groups():
     assert html_text.folded(list("abcbcd")) == ["a", "(b c)+", "d"]
     assert html_text.aligned(["a", "b", "d"], ["a", "(b)+", "c", "d"]) == ["a", "(b)+", "(c)?", "d"]
