@@ -7,18 +7,22 @@ decides how many blocks of each source go left, so that every shard has a random
 of each source, and the quotas add up to the whole mix.  Each shard then takes its quota from the
 source's permuted blocks, disjointly, and orders its rows by a hash.
 
+Rows are taken whole.  The block in which a source's target ends is split into PARTS parts by
+further bits of the hash, and gives as many of these as come closest to the target.
+
 Only sums per source and block reach Spark's driver: `blocks` rows for each source.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.tables import documents
 
 BLOCKS = 256
+PARTS = 4096
 SHARDS = 64
 MOST = 3.0
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,6 +61,25 @@ def row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *plain)
 
 
+def last_parts(df: DataFrame, source: Column, size: Column, at: Column, part: Column, ends: list[tuple]) -> dict:
+    """How many parts of its last block each source gives.
+
+    `ends` has (source, block, what is left of the target there); `at` and `part` place a row.
+    """
+    if not ends:
+        return {}
+    blocks = F.broadcast(df.sparkSession.createDataFrame(ends, "_source string, _block int, _left double"))
+    rows = df.join(blocks, source.cast("string").eqNullSafe(F.col("_source")) & (at == F.col("_block")))
+    sums = rows.groupBy("_source", "_left", part.alias("part")).agg(F.sum(size).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("_source").orderBy("part"))  # PARTS rows for each source at most
+    best = (
+        sums.withColumn("off", F.abs(so_far - F.col("_left")))
+        .groupBy("_source", "_left")
+        .agg(F.min(F.struct("off", F.col("part") + 1)).alias("best"))
+    )
+    return {r._source: r.best[1] if r.best[0] < r._left else 0 for r in best.collect()}
+
+
 def mix_sources(
     df: DataFrame,
     source: str = "source",
@@ -70,17 +93,21 @@ def mix_sources(
     """Every row of `df` with its source's size and target, and where the mix takes it.
 
     Adds `size`, `source_size`, `target` and `draws`: an array of (shard, amount, position), one
-    entry for each time the mix takes the row.  `amount` equals `size`, except in the one block of
-    each source where its target ends: there each row gives the same part of its size.
+    entry for each time the mix takes the row.  Rows are taken whole, so `amount` equals `size`.
     Without `weights`, sources weigh 1, 2, 3 and so on again, in code point order, null last.
     A null size counts as 0.  Rows of size 0 and sources of size 0 are never drawn.
     Existing columns of the added names are replaced.
     """
     spark = df.sparkSession
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
+    size = F.coalesce(size.cast("long"), F.lit(0).cast("long"))
     source_of = F.col(f"`{source}`")
-    block = F.pmod(row_hash(df, seed), F.lit(blocks)).cast("int")
-    sized = df.withColumn("size", F.coalesce(size.cast("long"), F.lit(0).cast("long")))
+    added = ["source_size", "target", "draws"]
+    given_columns = df.drop("size", *added)
+    hashed = row_hash(given_columns, seed)
+    block = F.pmod(hashed, F.lit(blocks)).cast("int")
+    part = F.pmod(F.shiftrightunsigned(hashed, 32), F.lit(PARTS)).cast("int")
+    sized = df.withColumn("size", size)
     sums = sized.groupBy(source_of.alias("source"), block.alias("block")).agg(F.sum("size").alias("n"))
     found = sums.collect()  # `blocks` rows for each source at most
 
@@ -94,17 +121,25 @@ def mix_sources(
     targets = capped_targets(sizes, weigh, most)
 
     rng = np.random.default_rng(seed)
-    draws: list[list[tuple[int, float]]] = []  # for each source, (block, part of it)
+    draws: list[list[tuple[int, int]]] = []  # for each source, (block, parts of it)
+    ends = []
     for i in range(len(names)):
         mine, left = [], targets[i]
         while left >= 0.5 and sizes[i]:
             for b in rng.permutation(np.flatnonzero(table[i])):
-                part = min(1.0, left / table[i, b])
-                mine.append((int(b), part))
-                left -= part * table[i, b]
+                if table[i, b] > left:
+                    ends.append((names[i], int(b), float(left)))
+                    left = 0
+                else:
+                    mine.append((int(b), PARTS))
+                    left -= table[i, b]
                 if left < 0.5:
                     break
         draws.append(mine)
+    given = last_parts(df, source_of, size, block, part, ends)
+    for name, b, _ in ends:
+        if given[name]:
+            draws[at[name]].append((b, given[name]))
     quotas = split_quotas(np.array([len(d) for d in draws], np.int64), shards, rng) if names else []
     plan = []
     for i, mine in enumerate(draws):
@@ -112,50 +147,40 @@ def mix_sources(
         shard = np.repeat(np.arange(shards), quotas[:, i])
         by_block: dict[int, list] = {b: [] for b in range(blocks)}
         for k, s in zip(order, shard, strict=True):
-            by_block[mine[k][0]].append((int(s), float(mine[k][1])))
+            by_block[mine[k][0]].append((int(s), mine[k][1]))
         plan += [(names[i], b, int(sizes[i]), float(targets[i]), d) for b, d in by_block.items()]
 
     schema = (
         "_source string, _block int, source_size long, target double,"
-        " _draws array<struct<shard:int,part:double>>"
+        " _draws array<struct<shard:int,parts:int>>"
     )
     plan = F.broadcast(spark.createDataFrame(plan, schema))  # `blocks` rows for each source
-    added = ["source_size", "target", "draws"]
-    rows = sized.drop(*added).withColumn("_at", block)
+    rows = sized.drop(*added).withColumn("_at", block).withColumn("_part", part)
     same = source_of.cast("string").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block"))
+    drawn = F.filter("_draws", lambda d: (F.col("size") > 0) & (F.col("_part") < d["parts"]))
     taken = F.transform(
-        "_draws",
+        drawn,
         lambda d: F.struct(
             d["shard"].alias("shard"),
-            F.round(F.col("size") * d["part"]).cast("long").alias("amount"),
+            F.col("size").alias("amount"),
             F.xxhash64(d["shard"], F.col("_row")).alias("position"),
         ),
     )
     return (
-        rows.withColumn("_row", row_hash(df, seed + 1))
+        rows.withColumn("_row", row_hash(given_columns, seed + 1))
         .join(plan, same)
-        .withColumn("draws", F.filter(taken, lambda d: d["amount"] > 0))
-        .drop("_source", "_block", "_draws", "_at", "_row")
+        .withColumn("draws", taken)
+        .drop("_source", "_block", "_draws", "_at", "_part", "_row")
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to its n-th word, with the white space between them."""
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.array_join(F.slice(pieces, F.lit(1), (n + lead).cast("int")), "")
-
-
-def mixed_rows(mixed: DataFrame, text: str = "text") -> DataFrame:
+def mixed_rows(mixed: DataFrame) -> DataFrame:
     """The mix itself: one row for each draw, with `shard` and `position` in it.
 
-    A row that is taken in part keeps its first words.  Sort each shard by `position` to read it.
+    Sort each shard by `position` to read it.
     """
-    draw = F.explode("draws").alias("_draw")
-    rows = mixed.select("*", draw)
-    short = F.col("_draw.amount") < F.col("size")
     return (
-        rows.withColumn(text, F.when(short, first_words(F.col(text), F.col("_draw.amount"))).otherwise(F.col(text)))
+        mixed.select("*", F.explode("draws").alias("_draw"))
         .withColumn("shard", F.col("_draw.shard"))
         .withColumn("position", F.col("_draw.position"))
         .drop("_draw", "draws", "size", "source_size", "target")

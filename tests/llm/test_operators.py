@@ -66,6 +66,18 @@ def test_mix_meets_targets(spark):
     assert sum(len(r.text.split()) for r in texts) == sum(taken.values())
 
 
+def test_mix_takes_whole_texts(spark):
+    rows = [(i, " ".join(f"w{k}" for k in range(1 + i % 90)), "ab"[i % 2]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df, weights={"a": 1, "b": 7}, blocks=4)
+    texts = {i: text for i, text, _ in rows}
+    taken, target = Counter(), {r.source: r.target for r in mixed.select("source", "target").distinct().collect()}
+    for r in mixing.mixed_rows(mixed).collect():
+        assert r.text == texts[r.doc_id]
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - target[s]) <= 90 for s in "ab")
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(1000, "y" * 5000), (1001, None)]
     found = sharding.shard_rows(spark.createDataFrame(rows, "doc_id long, text string"), limit=1000).collect()
