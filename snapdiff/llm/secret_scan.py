@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,8 +42,11 @@ KINDS = list(PATTERNS)
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _UNREADABLE = re.compile(r"[^\t\n\r\x20-\x7e\xa0-\U0010ffff]")
-#: A compressed layer is unwrapped up to so many bytes, as a few bytes can stand for gigabytes.
-LAYER_BYTES = 16_000_000
+#: Compressed layers are unwrapped and scanned in pieces of about so many bytes, as a few bytes can
+#: stand for gigabytes.
+PIECE = 1 << 20
+#: Where a piece may end: nothing that is searched for or decoded goes on over these.
+_BREAK = re.compile(r"""[^A-Za-z0-9+/_.=\-"'\x20:%\\\t\r\n]|(?<![A-Za-z0-9+/_=\r-]{16})\n""")
 
 
 class Finding(NamedTuple):
@@ -101,58 +106,145 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(parts), np.concatenate(starts), np.concatenate(ends), layer.depth + 1)
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    """The content of gzip or zlib data, or None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] & 0x0F == 8 and (data[0] << 8 | data[1]) % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, LAYER_BYTES)
-    except zlib.error:
-        return None
+def _packed(data: bytes) -> bool:
+    """Whether data starts as gzip or zlib data does."""
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 0x0F == 8 and (data[0] << 8 | data[1]) % 31 == 0
+
 
+def _inflated(packed: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of all compressed members in a row, in pieces.
 
-def _decoded(run: str) -> str | None:
-    """The readable text that a base64 run stands for, if it does."""
+    Fails if the first member is broken; a later broken one, or other data, ends the content.
+    """
+    member, first, rest = None, True, b""
+    for data in packed:
+        data, rest, out = rest + data, b"", b""
+        while data or len(out) == PIECE:  # a full piece may leave more to come without new data
+            if member is None:
+                if len(data) < 3:
+                    rest = data
+                    break
+                if not _packed(data):
+                    return
+                member = zlib.decompressobj(wbits=47)
+            try:
+                out = member.decompress(data, PIECE)
+            except zlib.error:
+                if first:
+                    raise
+                return
+            if out:
+                yield out
+            data = member.unconsumed_tail
+            if member.eof:
+                data, out, member, first = member.unused_data, b"", None, False
+
+
+def _unpacked(data: bytes, times: int) -> Iterator[bytes]:
+    pieces: Iterator[bytes] = (data[i : i + 65536] for i in range(0, len(data), 65536))
+    for _ in range(times):
+        pieces = _inflated(pieces)
+    return pieces
+
+
+def _times_packed(data: bytes) -> int:
+    """How often data is compressed."""
+    times, seen = 0, set()  # compressed data can unwrap to itself
+    while _packed(b"".join(piece for piece, _ in zip(_unpacked(data, times), range(3)))):
+        digest = hashlib.blake2b(digest_size=16)
+        try:
+            for piece in _unpacked(data, times + 1):
+                digest.update(piece)
+        except zlib.error:
+            break
+        if digest.digest() in seen:
+            break
+        seen.add(digest.digest())
+        times += 1
+    return times
+
+
+def _texts(data: bytes, times: int) -> Iterator[str]:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    for piece in _unpacked(data, times):
+        yield decoder.decode(piece)
+    yield decoder.decode(b"", True)
+
+
+def _whole_pieces(texts: Iterable[str]) -> Iterator[str]:
+    """The texts joined and cut again where nothing is open."""
+    parts, size, enough = [], 0, PIECE
+    for text in texts:
+        parts.append(text)
+        size += len(text)
+        if size >= enough:
+            text = "".join(parts)
+            cut = max((m.end() for m in _BREAK.finditer(text, max(0, size - 4096))), default=0)
+            cut = cut or max((m.end() for m in _BREAK.finditer(text)), default=0)
+            if cut:
+                yield text[:cut]
+            parts, size = [text[cut:]], size - cut
+            enough = max(PIECE, 2 * size)
+    yield "".join(parts)
+
+
+def _decoded(run: str) -> Iterator[str] | None:
+    """The readable text that a base64 run stands for, if it does, in pieces."""
     plain = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(plain) % 4 == 1:
         return None
     try:
         data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-        seen = set()  # compressed data can unwrap to itself
-        while (inner := _decompressed(data)) is not None and (mark := hash(inner)) not in seen:
-            seen.add(mark)
-            data = inner
-        # Only a layer cut at the limit may end within a character.
-        text = data.decode("utf-8", "ignore" if len(data) == LAYER_BYTES else "strict")
+        times = _times_packed(data)
+        if not times:
+            text = data.decode()
+            return iter([text]) if text and not _UNREADABLE.search(text) else None
+        if any(_UNREADABLE.search(text) for text in _texts(data, times)):
+            return None
     except (binascii.Error, UnicodeDecodeError):
         return None
-    return text if text and not _UNREADABLE.search(text) else None
+    return _whole_pieces(_texts(data, times))
+
+
+def _base64_runs(text: str) -> Iterator[tuple[int, int, Iterator[str]]]:
+    """Start, end and content of each base64 run."""
+    for m in _BASE64.finditer(text):
+        if inner := _decoded(m[0]):
+            yield *m.span(), inner
+
+
+def _below(layer: Layer) -> Iterator[Layer]:
+    """The layers that a layer's text holds."""
+    for start, end, pieces in _base64_runs(layer.text):
+        a, b = layer.span(start, end)
+        for inner in pieces:
+            if inner:
+                yield Layer(inner, np.full(len(inner), a), np.full(len(inner), b), layer.depth + 1)
+    if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
+        yield plain
 
 
 def find_secrets(text: str) -> list[Finding]:
     """All secrets in a text, in order of start and then kind, each span and kind once."""
     found: dict[tuple[int, int, str], int] = {}
-    work, seen = [Layer(text, None, None, 0)], set()
+    work, seen = [iter([Layer(text, None, None, 0)])], {}
     while work:
-        layer = work.pop()
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        if layer.starts is not None:
+            # The same text at the same place again: a cycle, or the same layer reached by two ways.
+            digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            mark = digest, int(layer.starts[0]), int(layer.ends[-1])
+            if seen.get(mark, layer.depth + 1) <= layer.depth:
+                continue
+            seen[mark] = layer.depth
         for kind, (pattern, group, least) in PATTERNS.items():
             for m in pattern.finditer(layer.text):
                 if m.end(group) - m.start(group) >= least:
                     span = *layer.span(*m.span()), kind
                     found[span] = min(found.get(span, layer.depth), layer.depth)
-        below = []
-        if ("%" in layer.text or "\\u" in layer.text) and (plain := _unescaped(layer)):
-            below.append(plain)
-        for m in _BASE64.finditer(layer.text):
-            if inner := _decoded(m[0]):
-                a, b = layer.span(*m.span())
-                below.append(Layer(inner, np.full(len(inner), a), np.full(len(inner), b), layer.depth + 1))
-        for one in below:
-            # The same text at the same place again: a cycle, or the same layer reached by two ways.
-            mark = hashlib.blake2b(one.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(one.starts[0]), int(one.ends[-1])
-            if mark not in seen:
-                seen.add(mark)
-                work.append(one)
+        work.append(_below(layer))
     return sorted(
         (Finding(a, b, kind, depth) for (a, b, kind), depth in found.items()),
         key=lambda f: (f.start, KINDS.index(f.kind), f.end),

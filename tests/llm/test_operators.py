@@ -1,6 +1,7 @@
 """The text operators against brute force, exact expectations and odd rows that each test builds."""
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -149,6 +150,21 @@ def test_secrets_in_layers():
     assert secret_scan.find_secrets("token=short AKIA12 " + "a" * 31) == []
 
 
+def kinds_in(text):
+    return {f.kind for f in secret_scan.find_secrets(text)}
+
+
+def test_secrets_anywhere_in_compressed_layers():
+    # Made-up credentials.
+    late = b"a line of a log\n" * 1_250_000 + b"token=abcdefgh12\n"
+    assert kinds_in(base64.b64encode(gzip.compress(late)).decode()) == {"assign"}
+    members = gzip.compress(b"first\n") + gzip.compress(b"second\n") + gzip.compress(b"token=abcdefgh12\n")
+    assert kinds_in(base64.b64encode(members).decode()) == {"assign"}
+    for shift in range(0, 24, 5):  # a secret that crosses the end of a piece
+        text = b"x," * (secret_scan.PIECE // 2 - 12) + b"y" * shift + b" token = abcdefgh12 " + b"z," * 99
+        assert kinds_in(base64.b64encode(gzip.compress(text)).decode()) == {"assign"}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav>"
