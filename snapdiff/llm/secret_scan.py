@@ -41,6 +41,7 @@ KINDS = list(PATTERNS)
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LAST_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})(?![A-Za-z0-9+/_=-])")
 _UNREADABLE = re.compile(r"[^\t\n\r\x20-\x7e\xa0-\U0010ffff]")
 #: Compressed layers are unwrapped and scanned in pieces of about so many bytes, as a few bytes can
 #: stand for gigabytes.
@@ -207,10 +208,30 @@ def _decoded(run: str) -> Iterator[str] | None:
 
 
 def _base64_runs(text: str) -> Iterator[tuple[int, int, Iterator[str]]]:
-    """Start, end and content of each base64 run."""
+    """Start, end and content of each base64 run: every line alone, and lines of equal width joined."""
+    lines: list[re.Match] = []
+
+    def joined() -> Iterator[tuple[int, int, Iterator[str]]]:
+        if not lines:
+            return
+        full, width = "".join(m[0] for m in lines), len(lines[0][0])
+        last = _LAST_LINE.match(text, lines[-1].end())
+        # The line after the full ones may be the run's end or already something else.
+        if last and len(last[1]) < width and full[-1] != "=" and (inner := _decoded(full + last[1])):
+            yield lines[0].start(), last.end(), inner
+        elif len(lines) > 1 and (inner := _decoded(full)):
+            yield lines[0].start(), lines[-1].end(), inner
+
     for m in _BASE64.finditer(text):
         if inner := _decoded(m[0]):
             yield *m.span(), inner
+        if lines and not (
+            text[lines[-1].end() : m.start()] in ("\n", "\r\n") and len(m[0]) == len(lines[0][0]) and lines[-1][0][-1] != "="
+        ):
+            yield from joined()
+            lines.clear()
+        lines.append(m)
+    yield from joined()
 
 
 def _below(layer: Layer) -> Iterator[Layer]:

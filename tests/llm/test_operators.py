@@ -165,6 +165,17 @@ def test_secrets_anywhere_in_compressed_layers():
         assert kinds_in(base64.b64encode(gzip.compress(text)).decode()) == {"assign"}
 
 
+def test_secrets_in_wrapped_base64():
+    # Made-up credentials; the secret crosses the end of the first line.
+    text = b"x" * 40 + b" password=abcdefgh1234 " + b"y " * 60
+    for content in (text, gzip.compress(bytes(range(32, 127)) * 2 + text)):
+        wrapped = base64.encodebytes(content).decode()
+        for one in (wrapped, wrapped.replace("\n", "\r\n"), f"Body:\n\n{wrapped}\nRegards"):
+            whole = [f for f in secret_scan.find_secrets(one) if f.kind == "assign"]
+            start = one.index(wrapped[:76])
+            assert (start, start + len(one[start:].split("\nRegards")[0].rstrip())) in {(f.start, f.end) for f in whole}
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a href=/>Home</a></nav>"
