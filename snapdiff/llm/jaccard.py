@@ -245,8 +245,9 @@ def link_texts(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     def members(texts: pa.Array) -> dict:
         return {"members": [s.astype(">u8").tobytes() for s in shingle_sets(texts)]}
 
-    # A key can have several texts: those of another node go.
-    chosen = per_text(df.join(stands.select("_key").distinct(), "_key"), lambda texts: sign(texts) | members(texts), "n_shingles long, node long, members binary", keep=[])
+    # A key can have several texts: those of another node go.  Null keys join nothing, so all their texts come.
+    fetched = df.join(stands.select("_key").distinct(), "_key").unionByName(df.filter("_key is null"))
+    chosen = per_text(fetched, lambda texts: sign(texts) | members(texts), "n_shingles long, node long, members binary", keep=[])
     sets = written(chosen.select("node", "members").join(wanted, "node").dropDuplicates(["node"]), "shingle-sets")
     links = written(verified(pairs, sets).union(linked_in_blocks(frequent, sets)), "links")
 

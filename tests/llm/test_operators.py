@@ -44,6 +44,13 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component) for r in found} == brute_components(rows)
 
 
+def test_texts_without_a_key_link_near_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words[:80])), (None, " ".join(words[:90])), (2, " ".join(words))]  # 1 and 2 link through it only
+    found = jaccard.link_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component for r in found] == [1, 1, 1]
+
+
 def test_frequent_groups_link_as_small_ones_do(spark, monkeypatch):
     words = [f"w{i}" for i in range(80)]
     rows = [(i, " ".join(words[:i] + ["x"] + words[i + 1 :])) for i in range(0, 80, 5)]
