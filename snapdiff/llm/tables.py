@@ -8,19 +8,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from snapdiff.llm.text import slices
+from snapdiff.llm.text import SLICE_BYTES, slices
 from snapdiff.plans.storage import checkpoint_root
 
 
@@ -38,14 +38,14 @@ def ship_package(spark: SparkSession) -> None:
         context._snapdiff_sent = folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """`df` written as Parquet under the shared folder and read back.
 
     Cuts the lineage: a lost executor costs a repeated read, not a repeated computation.
     """
     spark: SparkSession = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -57,6 +57,14 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/pages.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores after it as no column of `df` has (in any case of letters)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def per_text(
     df: DataFrame,
     compute: Callable[[pa.Array], dict[str, Any]],
@@ -76,7 +84,7 @@ def per_text(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.names.index("_text"))
+            texts = batch.column(len(back))
             for row, part in slices(texts):
                 found = compute(part)
                 rest = [batch.column(i).slice(row, len(part)) for i in range(len(back))]
@@ -84,10 +92,41 @@ def per_text(
                 yield pa.RecordBatch.from_arrays(rest + made, names=[f.name for f in [*back, *new]])
 
     ship_package(df.sparkSession)
-    rows = df.select(*(F.col(f"`{f.name}`") for f in back), F.col(f"`{text}`").alias("_text"))
+    rows = df.select(*(F.col(f"`{f.name}`") for f in back), F.col(f"`{text}`").alias(free_name(df, "text")))
     return rows.mapInArrow(run, StructType([*back, *new]))
 
 
+def mapped(
+    df: DataFrame,
+    inputs: list[Column],
+    compute: Callable[[list[pa.Array]], dict[str, Any]],
+    added: str,
+    drop: Iterable[str] = (),
+) -> DataFrame:
+    """`df` with columns that `compute` derives from the columns `inputs`, some rows at a time.
+
+    `added` is the schema of the new columns in DDL.  Existing columns of those names are replaced,
+    and those in `drop` left out.
+    """
+    new = StructType.fromDDL(added)
+    gone = {name.lower() for name in (*new.names, *drop)}
+    back = [f for f in df.schema.fields if f.name.lower() not in gone]
+    kinds = [to_arrow_type(f.dataType) for f in new]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+            for row in range(0, batch.num_rows, step):
+                part = batch.slice(row, step)
+                found = compute(part.columns[len(back) :])
+                made = [pa.array(found[f.name], kind) for f, kind in zip(new, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(part.columns[: len(back)] + made, names=[f.name for f in [*back, *new]])
+
+    ship_package(df.sparkSession)
+    given = [c.alias(free_name(df, f"input{i}")) for i, c in enumerate(inputs)]
+    return df.select(*(F.col(f"`{f.name}`") for f in back), *given).mapInArrow(run, StructType([*back, *new]))
+
+
 def summed(
     df: DataFrame,
     compute: Callable[[pa.Array], np.ndarray],
