@@ -24,9 +24,11 @@ enriched against the taxonomy as it stood at its own step, and each taxonomy
 step re-emits exactly the dependent records alive at that step with an
 identification in a touched name group.
 
-Only the sources that a step changes take part in the events; every other source
-rests: its stored state is read where it is needed (as a lookup source, or as a
-dependent of a changed taxonomy), and is neither shuffled by key nor written again.
+Stored records lie in *parts* by key.  Only parts that a step may change take part in
+the events: those that hold a key of an upsert batch or a delete list, and all parts of
+a source that a snapshot or reload replaces.  All other records rest: they are read where
+they are needed (as taxa, or as dependents of a changed taxonomy), and are neither
+shuffled by key nor written again.  The deletion ledger keeps the rows of all other ids.
 
 Work is proportional to the batches and the states they change, whatever the
 number of jobs: one parse of the lines, one shuffle by key for the events, joins
@@ -38,10 +40,13 @@ aggregate first), so a key sent in bulk never gathers its lines in one task.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from snapdiff.functions import json as J
@@ -92,13 +97,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-    import json as _json
-
     doc = storage.read_json_document(spark, f"{path}_schema")
     if doc is None:
         return spark.read.parquet(path)
-    return spark.read.schema(StructType.fromJson(_json.loads(doc["ddl"]))).parquet(path)
+    return spark.read.schema(StructType.fromJson(json.loads(doc["ddl"]))).parquet(path)
+
+
+def read_tables(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The tables that several runs wrote under one name, in one scan."""
+    rows = spark.read.schema(read_table(spark, paths[0]).schema)
+    return rows.option("recursiveFileLookup", "true").parquet(*paths)
 
 
 def _array(values: list[int]) -> Column:
@@ -126,8 +134,19 @@ EVENT_SCHEMA = (
 )
 
 
+def one_of(value: str, texts: Iterable[str]) -> Column:
+    """Whether an SQL expression equals one of some texts; as one expression, however many they are."""
+    quoted = ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"{value} in ({quoted})") if quoted else F.lit(False)
+
+
+def part_of(key: Column, digits: int) -> Column:
+    """The part that a key lies in: the first hex digits of its MD5."""
+    return F.substring(F.md5(key), 1, digits)
+
+
 def resting_events(states: DataFrame) -> DataFrame:
-    """The events of sources that no step changes: each record has its initial version only."""
+    """The events of records that no step may change: each has its initial version only."""
     known = {"g": F.lit(0), "kind": F.lit(INIT)} | {
         c: F.col(c) for c in ("source", "key", "rec", "hash", "loaded_at")
     }
@@ -141,7 +160,8 @@ class ReplayResult:
     folder: str
     steps: list[Step]
     failed: dict[int, str]
-    resting: DataFrame | None = None  # states of the sources that no step changes
+    resting: DataFrame  # stored records that no step may change
+    initial_ledger: DataFrame
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}")
@@ -150,17 +170,20 @@ class ReplayResult:
         return self.table("events")
 
     def all_events(self) -> DataFrame:
-        """The events together with the initial versions of the sources that no step changes."""
-        if self.resting is None:
-            return self.events()
+        """The events together with the initial versions of the records that no step may change."""
         return self.events().unionByName(resting_events(self.resting))
 
     def changes(self) -> DataFrame:
         return self.table("changes")
 
-    def ledger(self) -> DataFrame:
+    def counted(self) -> DataFrame:
+        """The ledger's new rows, of all ids that a step deleted or listed for deletion."""
         return self.table("ledger")
 
+    def ledger(self) -> DataFrame:
+        counted = self.counted()
+        return self.initial_ledger.join(counted, "recid", "left_anti").select(counted.columns).unionByName(counted)
+
     def audit(self) -> DataFrame:
         """``job_id, recid, state, source, type, ts``: each record's last change per job."""
         return self.table("audit")
@@ -215,6 +238,7 @@ class Replayer:
         tables: FeedTables,
         catalog: SourceCatalog | None = None,
         triggers: str = "complete",
+        digits: int = 2,
     ):
         if triggers not in ("complete", "narrow"):
             raise ValueError(f"unknown triggers {triggers!r}")
@@ -222,6 +246,7 @@ class Replayer:
         self.spark = tables.spark
         self.catalog = catalog or tables.catalog
         self.triggers = triggers
+        self.digits = digits
         self.order = E.lookup_order(
             self.spark, {s: st.enrich_from for s, st in self.catalog.sources.items()}
         )
@@ -257,25 +282,30 @@ class Replayer:
         folder: str,
         initial_states: DataFrame | None = None,
         initial_ledger: DataFrame | None = None,
+        publish: bool = True,
     ) -> ReplayResult:
+        """Apply ``steps`` and write their results under ``folder``; a finished run is reused.
+
+        ``initial_states`` may name each record's ``part``.  Without ``publish``, only the
+        states and the ledger are worked out, not what the steps send to the indexes.
+        """
         spark = self.spark
         folder = folder.rstrip("/")
         if initial_states is None:
             initial_states = self.initial_states()
-        changing = F.col("source").isin(sorted({s.source for s in steps}))
-        resting = initial_states.where(~changing)
+        if initial_ledger is None:
+            initial_ledger = self.tables.deletion_ledger()
         done = storage.read_json_document(spark, f"{folder}/_done")
         if done is not None:
             failed = {int(k): v for k, v in done["failed"].items()}
-            return ReplayResult(spark, folder, steps, failed, resting)
+            resting = initial_states.where(~self.changing(initial_states, done["replaced"], done["parts"]))
+            return ReplayResult(spark, folder, steps, failed, resting, initial_ledger)
         # A job that names an unknown source fails as a whole; the others go on.
         every = steps
         unknown = {(s.rank, s.manifest): s.source for s in every if s.source not in self.catalog}
         failed = {s.g: f"unknown source {unknown[s.rank, s.manifest]}" for s in every if (s.rank, s.manifest) in unknown}
         steps = [s for s in every if s.g not in failed]
         steps_df = self._steps_df(steps)
-        if initial_ledger is None:
-            initial_ledger = self.tables.deletion_ledger()
 
         # 1. Parse and deduplicate every imported batch once (per step and key).
         import_files = self._step_files(steps, (IMPORT, RELOAD))
@@ -321,19 +351,23 @@ class Replayer:
                 if s.kind == IMPORT:
                     snapshots.append(s.g)
         ev_cols = ["source", "key", "g", "kind", "rec", "hash", "loaded_at", "file_name", "n_lines"]
+        kill_lines = write_table(self.kill_lines(steps), f"{folder}/kill_lines")
+        applied = batch_keys.where(F.col("problem").isNull() & ~F.col("g").isin(list(failed)))
+        named = applied.select("source", "key").unionByName(kill_lines.select("source", F.col("id").alias("key")))
+        named = named.where(~F.col("source").isin(list(replacing)))
+        parts = [r[0] for r in named.select(F.concat_ws("/", "source", part_of(F.col("key"), self.digits))).distinct().collect()]
+        changing = self.changing(initial_states, list(replacing), parts)
+        resting = initial_states.where(~changing)
         init = initial_states.where(changing).select(
             "source", "key", F.lit(0).alias("g"), F.lit(INIT).alias("kind"), "rec", "hash",
             "loaded_at", F.lit(None).cast("string").alias("file_name"),
             F.lit(None).cast("long").alias("n_lines"),
         )
         imported = (
-            batch_keys.where(F.col("problem").isNull() & ~F.col("g").isin(list(failed)))
-            .join(steps_df.select("g", "kind", "batch_time"), "g")
+            applied.join(steps_df.select("g", "kind", "batch_time"), "g")
             .select("source", "key", "g", "kind", "rec", "hash",
                     F.col("batch_time").alias("loaded_at"), "file_name", "n_lines")
         )
-        kill_lines = self.kill_lines(steps)
-        kill_lines = write_table(kill_lines, f"{folder}/kill_lines")
         killed = kill_lines.select("source", F.col("id").alias("key"), "g").distinct().select(
             "source", "key", "g", F.lit(KILL).alias("kind"), F.lit(None).cast("string").alias("rec"),
             F.lit(None).cast("string").alias("hash"), F.lit(None).cast("timestamp").alias("loaded_at"),
@@ -389,6 +423,13 @@ class Replayer:
         )
         events = write_table(events, f"{folder}/events")
         versions = events.unionByName(resting_events(resting))
+        finished = {"failed": {str(k): v for k, v in failed.items()}, "replaced": list(replacing), "parts": parts}
+        result = ReplayResult(spark, folder, every, failed, resting, initial_ledger)
+        times = steps_df.select("g", "batch_time")
+        if not publish:
+            self.count_deletions(folder, initial_ledger, self.deletions(events, kill_lines, times))
+            storage.write_json_document(spark, f"{folder}/_done", finished)
+            return result
 
         # 4. Lookup table through time, from taxon versions.
         lookups = self.catalog.lookup_sources()
@@ -436,23 +477,45 @@ class Replayer:
         feed = feed.join(steps_df.select("g", "rank", "job_id"), "g")
         changes = write_table(feed, f"{folder}/changes", ["rank"])
 
-        # 6. Audit events, deletion ledger, delta files, metrics and reports (reports last).
-        times = steps_df.select("g", "batch_time")
-        write_table(self.audit_events(changes, times), f"{folder}/audit")
-        ledger_ev = changes.where(F.col("action").isin("delete", "kill")).join(times, "g").select(
-            F.col("key").alias("recid"),
-            F.when(F.col("action") == "delete", "REJECTED").otherwise("REMOVED").alias("status"),
-            F.col("batch_time").alias("time"), F.col("g").cast("long").alias("step"),
-            F.col("sub").cast("long").alias("sub"),
-        )
-        write_table(update_ledger(initial_ledger, ledger_ev), f"{folder}/ledger")
-        (changes.select("job_id", "index", "action", "doc").write.mode("overwrite")
-         .partitionBy("job_id", "index", "action").text(f"{folder}/deltas"))
-        self.write_metrics(folder, changes, batch_keys, steps_df, failed)
-        storage.write_json_document(spark, f"{folder}/_done", {"failed": {str(k): v for k, v in failed.items()}})
-        return ReplayResult(spark, folder, every, failed, resting)
+        # 6. Deletion ledger, audit events, delta files, metrics and reports, all from written tables.
+        feed = changes.select("job_id", "index", "action", "doc").hint("rebalance", "job_id", "index", "action")
+        storage.together(
+            lambda: self.count_deletions(folder, initial_ledger, self.deletions(events, kill_lines, times)),
+            lambda: write_table(self.audit_events(changes, times), f"{folder}/audit"),
+            lambda: feed.write.mode("overwrite").partitionBy("job_id", "index", "action").text(f"{folder}/deltas"),
+            lambda: self.write_metrics(folder, changes, batch_keys, steps_df, failed),
+        )
+        storage.write_json_document(spark, f"{folder}/_done", finished)
+        return result
 
     # ------------------------------------------------------------------ parts
+    def changing(self, states: DataFrame, replaced: list[str], parts: list[str]) -> Column:
+        """Whether a record lies in a source that is replaced or in a part that has a named key."""
+        part = "part" if "part" in states.columns else f"substring(md5(key), 1, {self.digits})"
+        # The first two of these conditions let the scan skip files.
+        sources, names = zip(*(place.rsplit("/", 1) for place in parts)) if parts else ((), ())
+        named = one_of("source", set(sources)) & one_of(part, set(names))
+        return one_of("source", replaced) | (named & one_of(f"concat_ws('/', source, {part})", parts))
+
+    def deletions(self, events: DataFrame, kill_lines: DataFrame, times: DataFrame) -> DataFrame:
+        """``recid, status, time, step, sub`` of each record a snapshot lacks and each delete-list line."""
+        lacking = events.where(F.col("delete_at").isNotNull()).select(
+            F.col("delete_at").alias("g"), F.col("key").alias("recid"), F.lit("REJECTED").alias("status")
+        )
+        listed = kill_lines.select("g", F.col("id").alias("recid"), F.lit("REMOVED").alias("status"))
+        return lacking.unionByName(listed).join(times, "g").select(
+            "recid", "status", F.col("batch_time").alias("time"), F.col("g").cast("long").alias("step"),
+            F.lit(0).cast("long").alias("sub"),
+        )
+
+    def count_deletions(self, folder: str, ledger: DataFrame, deletions: DataFrame) -> None:
+        """Write the ledger's new rows; those of other ids stay as they are."""
+        if "part" in ledger.columns:
+            parts = deletions.select(part_of(F.col("recid"), self.digits)).distinct().collect()
+            ledger = ledger.where(one_of("part", [r[0] for r in parts]))
+        named = ledger.join(deletions.select("recid").distinct(), "recid", "left_semi")
+        write_table(update_ledger(named, deletions), f"{folder}/ledger")
+
     def audit_events(self, changes: DataFrame, times: DataFrame) -> DataFrame:
         """One event per job and record id: its last change in the job, at the batch's time.
 

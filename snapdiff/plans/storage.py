@@ -11,6 +11,10 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -59,13 +63,33 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def write_json_document(spark: SparkSession, path: str, doc: dict) -> None:
-    """Write one small JSON document as a one-line text dataset (atomic per folder)."""
-    text = json.dumps(doc, sort_keys=True, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write one small JSON document as a file that appears whole, or replaces the one there."""
+    fs, target = _path(spark, path)
+    new = target if fs.exists(target) else target.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(new, True)
+    out.write(bytearray(json.dumps(doc, sort_keys=True, default=str).encode()))
+    out.close()
+    if new is not target:
+        fs.rename(new, target)
 
 
 def read_json_document(spark: SparkSession, path: str) -> dict | None:
-    if not exists(spark, f"{path}/_SUCCESS"):
+    fs, source = _path(spark, path)
+    if not fs.exists(source):
         return None
-    row = spark.read.text(path).first()
-    return None if row is None else json.loads(row["value"])
+    stream = fs.open(source)
+    text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return json.loads(text)
+
+
+def together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time; what each returns.  Fails if one of them does."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        return [running.result() for running in [pool.submit(action) for action in actions]]
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder, in order; none if it isn't there."""
+    fs, folder = _path(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []

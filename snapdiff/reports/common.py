@@ -8,6 +8,8 @@ tables, so repeated reports over unchanged inputs reuse one written replay.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,20 +25,34 @@ INPUT_TABLES = (
 )
 
 
+def fingerprint(spark: SparkSession, folder: str, *names: str) -> str:
+    """Changes whenever one of the named input tables does."""
+    return storage.fingerprint(spark, [f"{folder.rstrip('/')}/{n}.parquet" for n in names])
+
+
 def feed(spark: SparkSession, folder: str) -> FeedTables:
+    """The feed's tables; their settings are read once for each version of the settings table."""
+    return _feed(spark, folder, fingerprint(spark, folder, "source_settings"))
+
+
+@lru_cache(maxsize=8)
+def _feed(spark: SparkSession, folder: str, version: str) -> FeedTables:
     return FeedTables(spark, folder)
 
 
 def specs(spark: SparkSession, folder: str) -> list[JobSpec]:
     """The jobs of all manifests that have arrived by now, in job order."""
-    return job_specs(feed(spark, folder).job_manifests())
+    return _specs(spark, folder, fingerprint(spark, folder, "job_manifests"))
+
+
+@lru_cache(maxsize=8)
+def _specs(spark: SparkSession, folder: str, version: str) -> list[JobSpec]:
+    return job_specs(FeedTables(spark, folder).job_manifests())
 
 
 def work_folder(spark: SparkSession, folder: str, name: str) -> str:
     """A folder for ``name`` under the checkpoint root, keyed by the inputs' fingerprint."""
-    t = feed(spark, folder)
-    digest = storage.fingerprint(spark, [f"{t.folder}/{n}.parquet" for n in INPUT_TABLES])
-    return f"{storage.checkpoint_root(spark)}/snapdiff/{digest}/{name}"
+    return f"{storage.checkpoint_root(spark)}/snapdiff/{fingerprint(spark, folder, *INPUT_TABLES)}/{name}"
 
 
 def replay(

@@ -48,11 +48,10 @@ def parse_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
 def without_file_ends(lines: DataFrame) -> DataFrame:
     """``lines`` less each file's last line where that is empty: it only ends the file.
 
-    Only empty lines and line numbers take part in the join, never the text of documents.
+    The text is read once; the ends, one small row for each file, go to every task.
     """
     ends = lines.groupBy("file_name").agg(F.max("line_no").alias("end"))
-    empty = lines.where("line = ''").join(ends, "file_name").where("line_no < end").drop("end")
-    return lines.where("line is null or line <> ''").unionByName(empty)
+    return lines.join(F.broadcast(ends), "file_name").where("line is null or line <> '' or line_no < end").drop("end")
 
 
 def invalid_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:

@@ -40,6 +40,12 @@ def distinct_manifests(manifests: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(manifests: DataFrame) -> DataFrame:
+    """``file_name, body, arrived_at`` of each manifest as it first arrived; later ones count for nothing."""
+    first = F.min_by(F.struct("body", "arrived_at"), F.struct("arrived_at", "body")).alias("first")
+    return manifests.groupBy("file_name").agg(first).select("file_name", "first.*")
+
+
 def job_order(manifests: DataFrame) -> DataFrame:
     """``manifest, rank``: the order in which pending jobs are applied."""
     names = manifests.select(F.col("file_name").alias("manifest")).distinct()

@@ -78,7 +78,10 @@ def test_every_ledger_row_has_a_time(spark, small):
 
 
 def test_stream_report_goes_on_where_it_stopped(spark, small, scratch):
-    folder = shutil.copytree(small, os.path.join(scratch, "feed"))
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    for name in os.listdir(small):  # contents only: the tables may be read-only
+        shutil.copyfile(os.path.join(small, name), os.path.join(folder, name))
     path = os.path.join(folder, "job_manifests.parquet")
     manifests = pq.read_table(path)
     order = [j.manifest for j in job_specs(FeedTables(spark, small).job_manifests())]
