@@ -82,11 +82,13 @@ def ident_groups(doc) -> set:
 class Model:
     folder: str
     triggers: str = "complete"
+    threshold: int = 1  # deletions of an id until a record that a snapshot lacks is removed
     settings: dict = field(default_factory=dict)
     state: dict = field(default_factory=dict)  # source -> key -> (doc, loaded_at)
     ledger: dict = field(default_factory=dict)  # recid -> [status, count]
     changes: list = field(default_factory=list)  # (rank, job_id, source, action, key, doc)
     failed: list = field(default_factory=list)
+    missed: list = field(default_factory=list)  # (job_id, source, key, count, removed)
 
     def __post_init__(self):
         for r in rows(self.folder, "source_settings"):
@@ -222,6 +224,11 @@ class Model:
         if st["mode"] == "snapshot":
             for k in old:
                 if k not in batch:
+                    self.count_deletion(k, "REJECTED")
+                    count = self.ledger[k][1]
+                    self.missed.append((job["job_id"], source, k, count, count >= self.threshold))
+                    if count < self.threshold:
+                        continue
                     dels.append(k)
                     touched.add(group_of_taxon(old[k][0]))
                     del new_state[k]
@@ -230,7 +237,6 @@ class Model:
             self.emit(job, source, action, k, self.enrich(source, d))
         for k in dels:
             self.emit(job, source, "delete", k, self.tombstone(source, k, "REJECTED"))
-            self.count_deletion(k, "REJECTED")
         if is_lookup:
             if self.triggers == "narrow":
                 touched = {group_of_taxon(d) for a, k, d in ups if a == "update"}
