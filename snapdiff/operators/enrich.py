@@ -117,28 +117,18 @@ def build_lookup(payloads: DataFrame) -> DataFrame:
     )
 
 
-def refresh_lookup(
-    lookup: DataFrame, taxa_state: DataFrame, source: str, touched: DataFrame
-) -> DataFrame:
-    """Bring ``source``'s part of ``lookup`` up to date after a taxon batch.
+def refresh_lookup(lookup: DataFrame, groups: DataFrame, changed: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Bring ``lookup`` up to date after a taxon batch, without reading unchanged taxa.
 
-    Only the ``touched`` name groups (old and new groups of every changed taxon)
-    are rebuilt from the new taxonomy state; every other group is kept as it
-    was.  The result equals a full rebuild from ``taxa_state``.
+    Only ``groups`` (``source, name_group``: old and new groups of every changed taxon) are
+    rebuilt: from the entries they hold, less those of ``changed`` taxa (``source, taxon_id``),
+    and the ``payloads`` of changed taxa that are still there.  The result equals a full rebuild.
     """
-    groups = touched.select("name_group").where(F.col("name_group").isNotNull()).distinct()
-    rebuilt = build_lookup(
-        taxon_payloads(
-            taxa_state.withColumn("source", F.lit(source))
-            .withColumn("name_group", accepted_group(F.col("rec")))
-            .join(groups, "name_group", "left_semi")
-            .select("source", "key", "rec")
-        )
-    )
-    mine = lookup.where(F.col("source") == source)
-    others = lookup.where(F.col("source") != source)
-    kept = mine.join(groups, "name_group", "left_anti")
-    return others.unionByName(kept).unionByName(rebuilt)
+    keys = ["source", "name_group"]
+    held = lookup.join(groups, keys, "left_semi").select(*keys, F.inline(F.arrays_zip("taxon_ids", "payloads")))
+    held = held.select(*keys, F.col("taxon_ids").alias("taxon_id"), F.col("payloads").alias("payload"))
+    entries = held.join(changed, ["source", "taxon_id"], "left_anti").unionByName(payloads)
+    return lookup.join(groups, keys, "left_anti").unionByName(build_lookup(entries))
 
 
 def identification_groups(records: DataFrame, carry: Iterable[str] = ()) -> DataFrame:

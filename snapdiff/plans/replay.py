@@ -283,11 +283,17 @@ class Replayer:
         initial_states: DataFrame | None = None,
         initial_ledger: DataFrame | None = None,
         publish: bool = True,
+        lookup: DataFrame | None = None,
+        index: DataFrame | None = None,
     ) -> ReplayResult:
         """Apply ``steps`` and write their results under ``folder``; a finished run is reused.
 
         ``initial_states`` may name each record's ``part``.  Without ``publish``, only the
         states and the ledger are worked out, not what the steps send to the indexes.
+
+        ``lookup`` (``source, name_group, taxon_ids, payloads``) and ``index`` (``source, name_group,
+        key``), if given, hold what follows from the initial states.  Taxa and dependents that rest
+        are then found in them, and of the dependents only those to be sent again are read.
         """
         spark = self.spark
         folder = folder.rstrip("/")
@@ -422,7 +428,6 @@ class Replayer:
                     "n_lines", "to_g", "delete_at", "prior_rec")
         )
         events = write_table(events, f"{folder}/events")
-        versions = events.unionByName(resting_events(resting))
         finished = {"failed": {str(k): v for k, v in failed.items()}, "replaced": list(replacing), "parts": parts}
         result = ReplayResult(spark, folder, every, failed, resting, initial_ledger)
         times = steps_df.select("g", "batch_time")
@@ -432,17 +437,7 @@ class Replayer:
             return result
 
         # 4. Lookup table through time, from taxon versions.
-        lookups = self.catalog.lookup_sources()
-        taxon_versions = versions.where(
-            F.col("source").isin(lookups) & (F.col("kind") != KILL)
-            & (F.col("to_g").isNull() | (F.col("to_g") > F.col("g")))
-        ).withColumn("d", F.try_parse_json("rec")).select(
-            "source", F.col("key").alias("taxon_id"),
-            F.try_variant_get("d", E.ACCEPTED_GROUP_PATH, "string").alias("name_group"),
-            F.to_json(F.expr(E.payload_sql("d"))).alias("payload"),
-            F.col("g").alias("from_g"), "to_g",
-        )
-        lv = write_table(E.lookup_versions(taxon_versions), f"{folder}/lookup_versions")
+        lv = write_table(self.lookup_through_time(events, resting, lookup), f"{folder}/lookup_versions")
 
         # 5. The change feed: upserts, deletes, kills and cascades.
         index_map = F.create_map(
@@ -471,7 +466,7 @@ class Replayer:
             tombstone_json(F.col("id"), code_map[F.col("source")], F.lit("REMOVED")).alias("doc"),
         )
         feed = up.unionByName(deletes).unionByName(kills)
-        cascade = self.cascade(events, versions, lv, steps, ok, index_map)
+        cascade = self.cascade(events, resting, index, lv, steps, ok, index_map)
         if cascade is not None:
             feed = feed.unionByName(cascade)
         feed = feed.join(steps_df.select("g", "rank", "job_id"), "g")
@@ -562,7 +557,33 @@ class Replayer:
             .withColumnRenamed("source", "lookup_source").distinct()
         )
 
-    def cascade(self, events, held, lv, steps, ok, index_map) -> DataFrame | None:
+    def lookup_through_time(self, events: DataFrame, resting: DataFrame, lookup: DataFrame | None) -> DataFrame:
+        """The taxa of each name group, with the steps between which they are in force."""
+
+        def taxa(rows: DataFrame) -> DataFrame:
+            rows = rows.where(one_of("source", self.catalog.lookup_sources()) & (F.col("kind") != KILL))
+            rows = rows.where("to_g is null or to_g > g").withColumn("d", F.try_parse_json("rec"))
+            return rows.select(
+                "source", F.col("key").alias("taxon_id"),
+                F.try_variant_get("d", E.ACCEPTED_GROUP_PATH, "string").alias("name_group"),
+                F.to_json(F.expr(E.payload_sql("d"))).alias("payload"),
+                F.col("g").alias("from_g"), "to_g",
+            )
+
+        if lookup is None:
+            return E.lookup_versions(taxa(events.unionByName(resting_events(resting))))
+        # Only groups with a taxon among the events can change; the others stay in force throughout.
+        moving = taxa(events)
+        keys = ["source", "name_group"]
+        groups = moving.select(keys).distinct()
+        still = F.lit(0).alias("from_g"), F.lit(None).cast("int").alias("to_g")
+        held = lookup.join(groups, keys, "left_semi").select(*keys, F.inline(F.arrays_zip("taxon_ids", "payloads")))
+        held = held.select("source", F.col("taxon_ids").alias("taxon_id"), "name_group", F.col("payloads").alias("payload"), *still)
+        held = held.join(events.select("source", F.col("key").alias("taxon_id")).distinct(), ["source", "taxon_id"], "left_anti")
+        others = lookup.join(groups, keys, "left_anti").select(*keys, *still, "taxon_ids", "payloads")
+        return E.lookup_versions(moving.unionByName(held)).unionByName(others)
+
+    def cascade(self, events, resting, index, lv, steps, ok, index_map) -> DataFrame | None:
         lookups = set(self.catalog.lookup_sources())
         tsteps = sorted(s.g for s in ok if s.source in lookups)
         if not tsteps:
@@ -577,10 +598,22 @@ class Replayer:
         # each taxonomy step touched, and a hit counts when the step falls in
         # the version's lifetime [g, to_g).  The work grows with the versions
         # and the hits, not with versions times taxonomy steps.
-        versions = held.where(
-            F.col("source").isin(dep_sources) & (F.col("kind") != KILL)
-        ).select("source", "key", "g", "to_g", "rec")
-        groups = E.identification_groups(versions, ["g", "to_g"])
+        fields = ["source", "key", "g", "to_g", "rec"]
+        resting = resting.where(one_of("source", dep_sources))
+        versions = events.where(one_of("source", dep_sources) & (F.col("kind") != KILL)).select(fields)
+        groups = E.identification_groups(versions, ["g", "to_g"]).drop("ident_pos")
+        if index is None:
+            others = E.identification_groups(resting_events(resting), ["g", "to_g"]).drop("ident_pos")
+        else:
+            wanted = touched.select("source", "name_group").distinct()
+            others = index.join(wanted, ["source", "name_group"], "left_semi").join(
+                events.select("source", "key").distinct(), ["source", "key"], "left_anti"
+            ).select("source", "key", F.lit(0).alias("g"), F.lit(None).cast("int").alias("to_g"), "name_group")
+            # The scan skips the files of parts without such a record.
+            places = F.concat_ws("/", "source", part_of(F.col("key"), self.digits))
+            resting = resting.where(self.changing(resting, [], [r[0] for r in others.select(places).distinct().collect()]))
+        groups = groups.unionByName(others)
+        versions = versions.unionByName(resting_events(resting).select(fields))
         hit = (
             groups.join(touched.withColumnRenamed("g", "t"), ["source", "name_group"])
             .where((F.col("t") >= F.col("g")) & (F.col("to_g").isNull() | (F.col("t") < F.col("to_g"))))
