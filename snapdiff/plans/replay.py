@@ -316,15 +316,7 @@ class Replayer:
         # 1. Parse and deduplicate every imported batch once (per step and key).
         import_files = self._step_files(steps, (IMPORT, RELOAD))
         lines = self.tables.record_lines().unionByName(self.tables.taxon_lines())
-        # Absence from a dump deletes records, so a dump that isn't there must change nothing.
-        arrived = {
-            r["g"] for r in lines.select("file_name").distinct().join(import_files, "file_name")
-            .select("g").distinct().collect()
-        }
-        for s in steps:
-            whole = s.kind == RELOAD or s.kind == IMPORT and self.catalog[s.source].is_snapshot
-            if whole and s.g not in arrived:
-                failed[s.g] = "missing dump: none of its files has a line"
+        arrived = lines.select("file_name").distinct().join(import_files, "file_name").select("g").distinct()
         tagged = without_file_ends(lines).join(import_files, "file_name").join(
             steps_df.select("g", "source"), "g"
         )
@@ -338,7 +330,16 @@ class Replayer:
             F.col("last.file_name").alias("file_name"), F.col("last.line_no").alias("line_no"),
             F.col("last.rec").alias("rec"), F.col("last.hash").alias("hash"),
         )
-        batch_keys = write_table(batch_keys, f"{folder}/batch_keys")
+        batch_keys, kill_lines, arrived = storage.together(
+            lambda: write_table(batch_keys, f"{folder}/batch_keys"),
+            lambda: write_table(self.kill_lines(steps), f"{folder}/kill_lines"),
+            lambda: {r["g"] for r in arrived.collect()},
+        )
+        # Absence from a dump deletes records, so a dump that isn't there must change nothing.
+        for s in steps:
+            whole = s.kind == RELOAD or s.kind == IMPORT and self.catalog[s.source].is_snapshot
+            if whole and s.g not in arrived:
+                failed[s.g] = "missing dump: none of its files has a line"
 
         # 2. Batches with an invalid line fail as a whole and change nothing.
         for r in (batch_keys.where(F.col("problem").isNotNull())
@@ -357,7 +358,6 @@ class Replayer:
                 if s.kind == IMPORT:
                     snapshots.append(s.g)
         ev_cols = ["source", "key", "g", "kind", "rec", "hash", "loaded_at", "file_name", "n_lines"]
-        kill_lines = write_table(self.kill_lines(steps), f"{folder}/kill_lines")
         applied = batch_keys.where(F.col("problem").isNull() & ~F.col("g").isin(list(failed)))
         named = applied.select("source", "key").unionByName(kill_lines.select("source", F.col("id").alias("key")))
         named = named.where(~F.col("source").isin(list(replacing)))
@@ -508,6 +508,8 @@ class Replayer:
         if "part" in ledger.columns:
             parts = deletions.select(part_of(F.col("recid"), self.digits)).distinct().collect()
             ledger = ledger.where(one_of("part", [r[0] for r in parts]))
+            if not parts:
+                deletions = deletions.limit(0)
         named = ledger.join(deletions.select("recid").distinct(), "recid", "left_semi")
         write_table(update_ledger(named, deletions), f"{folder}/ledger")
 
