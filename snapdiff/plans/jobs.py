@@ -46,9 +46,9 @@ class JobSpec:
     deletes: tuple[tuple[str, str], ...]  # (source, delete file), in manifest order
     arrived_at: _dt.datetime | None = None
 
-    @property
-    def folder_name(self) -> str:
-        return f"{self.rank:05d}-{self.manifest}"
+    def files(self) -> set[str]:
+        """Every dump and delete list that the job names."""
+        return {f for b in self.imports for f in b.files} | {f for _, f in self.deletes}
 
 
 def job_specs(manifests: DataFrame) -> list[JobSpec]:
