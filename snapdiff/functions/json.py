@@ -32,6 +32,13 @@ NOT_OBJECT = "not_object"
 NO_KEY = "no_key"
 
 
+# A variant holds numbers exactly up to 38 digits, unless they have an exponent.  Others are first
+# written without one; those still longer travel as strings that start with this noncharacter.
+_LONG = "\ufdd1"
+_TOKEN = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|[\s\S]'
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]{1,3})?$"
+
+
 def _sql_str(text: str) -> str:
     """Quote ``text`` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -42,9 +49,36 @@ def field_path(field: str) -> str:
     return "$['" + field.replace("'", "\\'") + "']"
 
 
+def plain_number(number: Column) -> Column:
+    """A JSON number without exponent, needless zeros or loss of digits; a string if it is very long."""
+    whole, fraction = F.regexp_extract(number, r"^-?([0-9]+)", 1), F.regexp_extract(number, r"\.([0-9]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]\+?(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits, point = F.concat(whole, fraction), F.length(whole) + exponent
+    left = F.rpad(F.substring(digits, F.lit(1), F.greatest(point, F.lit(0))), F.greatest(point, F.lit(0)), "0")
+    right = F.concat(F.repeat(F.lit("0"), -point), F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits)))
+    left, right = F.regexp_replace(left, "^0+", ""), F.regexp_replace(right, "0+$", "")
+    value = F.concat(
+        F.when(number.startswith("-"), "-").otherwise(""),
+        F.when(left == "", "0").otherwise(left), F.when(right == "", "").otherwise(F.concat(F.lit("."), right)),
+    )
+    is_long = F.length(left) + F.length(right) > 38
+    return F.when(is_long, F.concat(F.lit('"' + _LONG), value, F.lit('"'))).otherwise(value)
+
+
+def exact_numbers(text: Column) -> Column:
+    """JSON text in which a variant can hold each number exactly; :func:`canonical` undoes the strings.
+
+    Only texts that may hold a number with an exponent or of over 38 digits are taken apart.
+    """
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+    special = lambda t: t.rlike(_NUMBER) & (t.rlike("[eE]") | (F.length(t) > 38))
+    exact = F.array_join(F.transform(tokens, lambda t: F.when(special(t), plain_number(t)).otherwise(t)), "")
+    return F.when(text.rlike(r"[0-9][eE][-+]?[0-9]|[0-9.]{39}"), exact).otherwise(text)
+
+
 def wrapped_parse(line: Column) -> Column:
     """Parse ``[line,<sentinel>]``; null when the text is not JSON at all."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"' + _SENTINEL + '"]')))
+    return F.try_parse_json(F.concat(F.lit("["), exact_numbers(line), F.lit(',"' + _SENTINEL + '"]')))
 
 
 def doc_from_wrapped(wrapped: Column) -> Column:
@@ -76,13 +110,13 @@ def line_problem(line: Column, wrapped: Column, id_field: str | Column = "id") -
 def key_of(doc: Column, id_field: str | Column = "id") -> Column:
     """Business key: the top-level id field as text (numbers in JSON text form)."""
     if isinstance(id_field, str):
-        return F.try_variant_get(doc, field_path(id_field), "string")
+        return F.replace(F.try_variant_get(doc, field_path(id_field), "string"), F.lit(_LONG), F.lit(""))
     path = F.concat(F.lit("$['"), F.replace(id_field, F.lit("'"), F.lit("\\'")), F.lit("']"))
     return F.try_variant_get(doc, path, "string")
 
 
 def exact_key(line: Column, doc: Column, id_field: str) -> Column:
-    """:func:`key_of`, with a number that isn't whole exactly as the line writes it.
+    """:func:`key_of`, with a number exactly as the line writes it.
 
     A variant holds the number's value but not its text (``12.50``, ``1e3``), so that text
     is taken from the line: from the field's occurrence with the value that the variant holds.
@@ -94,8 +128,8 @@ def exact_key(line: Column, doc: Column, id_field: str) -> Column:
         lambda text: text.try_cast("double") == F.try_variant_get(value, "$", "double"),
     )
     key = key_of(doc, id_field)
-    is_fraction = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)")
-    return F.when(is_fraction, F.coalesce(F.try_element_at(written, F.lit(-1)), key)).otherwise(key)
+    is_number = F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|BIGINT)") | key.rlike("^[0-9.-]{39}")
+    return F.when(is_number, F.coalesce(F.try_element_at(written, F.lit(-1)), key)).otherwise(key)
 
 
 def canonical(doc: Column) -> Column:
@@ -105,6 +139,7 @@ def canonical(doc: Column) -> Column:
     shortened to ``10`` like every other whole number, outside of strings only.
     """
     text = F.to_json(doc)
+    text = F.when(text.contains(_LONG), F.regexp_replace(text, f'"{_LONG}([0-9.-]+)"', "$1")).otherwise(text)
     shortened = F.regexp_replace(text, r'("(?:[^"\\]|\\.)*+")|(?<![0-9.])(-?[0-9]+)\.0(?![0-9eE])', "$1$2")
     return F.when(text.rlike(r"[0-9]\.0[,}\]]"), shortened).otherwise(text)
 
@@ -116,7 +151,7 @@ def content_hash(canonical_text: Column) -> Column:
 
 def canonical_text(text: Column) -> Column:
     """Canonical form of stored JSON text."""
-    return canonical(F.try_parse_json(text))
+    return canonical(F.try_parse_json(exact_numbers(text)))
 
 
 def falsy_sql(x: str) -> str:

@@ -4,10 +4,12 @@ All lines are made up for the tests.
 """
 
 import json
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.functions import json as J
 from snapdiff.sources import lines as L
 from snapdiff.sources.tables import FeedTables
 
@@ -51,6 +53,29 @@ def test_hash_ignores_how_a_number_is_written(spark):
     assert json.loads(got[1]["rec"])["s"] == '3.0}, "4.0]'
 
 
+def test_numbers_hash_by_their_exact_value(spark):
+    texts = [
+        "1e-5", "0.00001", "4e10", "40000000000", "12345678901.5", "1.23456789015e10", "-0.50", "-5E-1", "1.2e1", "12",
+        "7" * 41, "7" * 40 + "8", "7" * 41 + "e0", "1e60", "1" + "0" * 60, "0." + "3" * 45, "0." + "3" * 44 + "4", "100", "1e2",
+        "1.5e300", "0.1", "1e-1", "0e5", "0",
+    ]
+    got = parse(spark, [f'{{"id":"x","s":"1e5, \\" 2e6","n":[{t}]}}' for t in texts])
+    hashes = [got[i]["hash"] for i in range(1, len(texts) + 1)]
+    for i, a in enumerate(texts):
+        assert json.loads(got[i + 1]["rec"], parse_int=Decimal, parse_float=Decimal)["n"] == [Decimal(a)]
+        for j, b in enumerate(texts):
+            assert (hashes[i] == hashes[j]) == (Decimal(a) == Decimal(b)), (a, b)
+    long = '{"id":"x","n":1e5,"s":"' + 'a\\n"'.replace('"', '\\"') * 100_000 + '"}'
+    assert json.loads(parse(spark, [long])[1]["rec"]) == json.loads(long)
+    again = spark.createDataFrame([(got[i]["rec"],) for i in got], "rec string").select(J.canonical_text(F.col("rec")), "rec")
+    assert all(a == b for a, b in again.collect())
+
+
+@pytest.mark.parametrize("text", ["01e5", "1e5.3", "1e", "1.e5", "--1e5", "1e5-3", "+1e5", "1.2.3e4"])
+def test_malformed_numbers_stay_malformed(spark, text):
+    assert parse(spark, [f'{{"id":"x","n":{text}}}'])[1]["problem"] == "malformed"
+
+
 def test_repeated_fields_are_valid_whatever_the_session_says(spark, small):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     FeedTables(spark, small)
