@@ -42,7 +42,6 @@ KINDS = list(PATTERNS)
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _LAST_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})(?![A-Za-z0-9+/_=-])")
-_UNREADABLE = re.compile(r"[^\t\n\r\x20-\x7e\xa0-\U0010ffff]")
 #: Compressed layers are unwrapped and scanned in pieces of about so many bytes, as a few bytes can
 #: stand for gigabytes.
 PIECE = 1 << 20
@@ -165,8 +164,28 @@ def _times_packed(data: bytes) -> int:
     return times
 
 
+def _encoding(pieces: Iterator[bytes]) -> str:
+    """How content is written: UTF-16 if it says so or every other byte is null, else UTF-8, else Latin-1."""
+    decoder, head = codecs.getincrementaldecoder("utf-8")(), None
+    try:
+        for piece in pieces:
+            if head is None:
+                head = piece[:4096]
+                if head[:2] in (b"\xff\xfe", b"\xfe\xff"):
+                    return "utf-16"
+                for encoding, nulls, others in (("utf-16-le", head[1::2], head[::2]), ("utf-16-be", head[::2], head[1::2])):
+                    if 2 * nulls.count(0) > len(nulls) > 2 * others.count(0):
+                        return encoding
+            decoder.decode(piece)
+        decoder.decode(b"", True)
+    except UnicodeDecodeError:
+        return "latin-1"
+    return "utf-8"
+
+
 def _texts(data: bytes, times: int) -> Iterator[str]:
-    decoder = codecs.getincrementaldecoder("utf-8")()
+    """The content of data that is compressed so many times: all of it, whatever it holds."""
+    decoder = codecs.getincrementaldecoder(_encoding(_unpacked(data, times)))("replace")
     for piece in _unpacked(data, times):
         yield decoder.decode(piece)
     yield decoder.decode(b"", True)
@@ -190,21 +209,16 @@ def _whole_pieces(texts: Iterable[str]) -> Iterator[str]:
 
 
 def _decoded(run: str) -> Iterator[str] | None:
-    """The readable text that a base64 run stands for, if it does, in pieces."""
+    """The text that a base64 run stands for, in pieces; None if it can't be base64."""
     plain = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(plain) % 4 == 1:
         return None
     try:
         data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-        times = _times_packed(data)
-        if not times:
-            text = data.decode()
-            return iter([text]) if text and not _UNREADABLE.search(text) else None
-        if any(_UNREADABLE.search(text) for text in _texts(data, times)):
-            return None
-    except (binascii.Error, UnicodeDecodeError):
+    except binascii.Error:
         return None
-    return _whole_pieces(_texts(data, times))
+    times = _times_packed(data)
+    return _whole_pieces(_texts(data, times)) if times else iter(["".join(_texts(data, 0))])
 
 
 def _base64_runs(text: str) -> Iterator[tuple[int, int, Iterator[str]]]:

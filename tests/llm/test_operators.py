@@ -172,6 +172,33 @@ def test_secrets_anywhere_in_compressed_layers():
         assert kinds_in(base64.b64encode(gzip.compress(text)).decode()) == {"assign"}
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress, bytes])
+def test_secrets_in_layers_of_any_content(pack):
+    # Made-up credentials, next to bytes that plain text seldom holds.
+    secret = "a note, password=abcdefgh1234, and more"
+    contents = [
+        b"\x00" + secret.encode(), b"\x1b[31m" + secret.encode(), f"caf\u00e9 {secret}".encode("latin-1"), b"\x0c" + secret.encode(),
+        secret.encode("utf-16"), secret.encode("utf-16-le"), secret.encode("utf-16-be"), b"\xff\x00\x81" + secret.encode(),
+    ]
+    for content in contents:
+        assert kinds_in("see " + base64.b64encode(pack(content)).decode()) == {"assign"}, content
+
+
+def test_document_report_matches_the_plain_rules(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["Password: 'abcdefgh1' é api-key=zzzzzzzz", "AKIA" + "Z" * 12 + " AKIA" + "f" * 31, "0" * 32 + "g" + "a" * 40, None, "", "token=1234567"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rules = {
+        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    for r in secret_scan.document_secrets(spark, str(tmp_path)).collect():
+        found = {k: [m.span() for m in re.finditer(p, texts[r.doc_id] or "") if len(m[g]) >= n] for k, (p, g, n) in rules.items()}
+        spans = sorted((a, i, f"{k}:{a}:{b}") for i, k in enumerate(rules) for a, b in found[k])
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(len(found[k]) for k in rules)
+        assert r.base_sha256 == hashlib.sha256(",".join(s for _, _, s in spans).encode()).hexdigest()
+
+
 def test_secrets_in_wrapped_base64():
     # Made-up credentials; the secret crosses the end of the first line.
     text = b"x" * 40 + b" password=abcdefgh1234 " + b"y " * 60
