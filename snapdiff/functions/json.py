@@ -36,6 +36,8 @@ NO_KEY = "no_key"
 # written without one; those still longer travel as strings that start with this noncharacter.
 _LONG = "\ufdd1"
 _TOKEN = r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|[\s\S]'
+# Where such a number may stand; digits and letters within a string, as of a checksum, don't match.
+_SPECIAL = r"[:,\[]\s*-?[0-9](?:[0-9.]*[eE][-+]?[0-9]|[0-9.]{38})"
 _NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]{1,3})?$"
 
 
@@ -73,7 +75,7 @@ def exact_numbers(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
     special = lambda t: t.rlike(_NUMBER) & (t.rlike("[eE]") | (F.length(t) > 38))
     exact = F.array_join(F.transform(tokens, lambda t: F.when(special(t), plain_number(t)).otherwise(t)), "")
-    return F.when(text.rlike(r"[0-9][eE][-+]?[0-9]|[0-9.]{39}"), exact).otherwise(text)
+    return F.when(text.rlike(_SPECIAL), exact).otherwise(text)
 
 
 def wrapped_parse(line: Column) -> Column:

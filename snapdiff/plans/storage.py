@@ -89,6 +89,17 @@ def together(*actions: Callable[[], Any]) -> list[Any]:
         return [running.result() for running in [pool.submit(action) for action in actions]]
 
 
+def files_below(spark: SparkSession, path: str) -> dict[str, str]:
+    """The path of each file at any depth of a folder by its name, without hidden and unfinished ones."""
+    fs, folder = _path(spark, path)
+    found, files = {}, fs.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith((".", "_")):
+            found[file.getName()] = min(file.toString(), found.get(file.getName(), file.toString()))
+    return found
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders in a folder, in order; none if it isn't there."""
     fs, folder = _path(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 
 from snapdiff.operators import enrich as E
 from snapdiff.operators.records import load_state
-from snapdiff.plans.replay import Replayer
+from snapdiff.plans.replay import Replayer, write_table
 from snapdiff.reports.common import feed, replay, taxon_steps, work_folder
 from snapdiff.reports.inputs import SOURCE_ROLES_CTE
 from snapdiff.sources import lines as L
@@ -104,8 +104,9 @@ def export_records(spark: SparkSession, folder: str, source: str = "hrb-specimen
         recs = feed(spark, folder).current_records().where(F.col("source") == source)
         out = recs.select("key", F.col("rec").alias("enriched"))
     path = work_folder(spark, folder, f"export/{source}")
+    out = write_table(out.select("key", "enriched"), f"{path}-records")
     out.select("enriched").write.mode("overwrite").text(path)
-    return out.select("key", "enriched")
+    return out
 
 
 def identification_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,13 +230,19 @@ def taxon_import_cascade(
     )
 
 
-def impacted_records(spark: SparkSession, folder: str, source: str = "col-taxa") -> DataFrame:
-    """Dependent records with an identification in the groups the first dump of
-    ``source`` touches (complete triggers), with the number of matching elements."""
-    first = next(s for s in taxon_steps(spark, folder) if s.source == source)
-    step = replace(first, g=1)
-    res = replay(spark, folder, [step], f"taxon-import-{source}-complete")
-    groups = Replayer(feed(spark, folder)).touched(res.events()).select("name_group").distinct()
+def impacted_records(
+    spark: SparkSession, folder: str, source: str = "col-taxa", groups: list[str] | None = None
+) -> DataFrame:
+    """Records that ``source`` enriches with an identification in some name groups, and how many.
+
+    By default the groups are those that the first dump of ``source`` touches (complete triggers).
+    """
+    if groups is None:
+        first = next(s for s in taxon_steps(spark, folder) if s.source == source)
+        res = replay(spark, folder, [replace(first, g=1)], f"taxon-import-{source}-complete")
+        groups = Replayer(feed(spark, folder)).touched(res.events()).select("name_group").distinct()
+    else:
+        groups = spark.createDataFrame([(g,) for g in groups], "name_group string")
     deps = feed(spark, folder).catalog.dependents(source)
     recs = stored_records(spark, folder).where(F.col("source").isin(deps))
     return E.impacted_records(recs, groups)

@@ -540,6 +540,8 @@ def test_impacted_records(spark, which):
                 assert ident_groups(doc) & groups
                 want.add((s, k, n))
     assert {tuple(r) for r in enrichment.impacted_records(spark, folder).collect()} == want
+    named = enrichment.impacted_records(spark, folder, groups=[*groups, "no such group"]).collect()
+    assert {tuple(r) for r in named} == want
 
 
 class MetricsModel(Model):
