@@ -78,9 +78,13 @@ def exact_numbers(text: Column) -> Column:
     return F.when(text.rlike(_SPECIAL), exact).otherwise(text)
 
 
-def wrapped_parse(line: Column) -> Column:
-    """Parse ``[line,<sentinel>]``; null when the text is not JSON at all."""
-    return F.try_parse_json(F.concat(F.lit("["), exact_numbers(line), F.lit(',"' + _SENTINEL + '"]')))
+def wrapped_parse(line: Column, exact: bool = True) -> Column:
+    """Parse ``[line,<sentinel>]``; null when the text is not JSON at all.
+
+    Without ``exact``, which is faster, long numbers may lose digits; the line is as valid either way.
+    """
+    text = exact_numbers(line) if exact else line
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _SENTINEL + '"]')))
 
 
 def doc_from_wrapped(wrapped: Column) -> Column:

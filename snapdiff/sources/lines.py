@@ -56,11 +56,9 @@ def without_file_ends(lines: DataFrame) -> DataFrame:
 
 def invalid_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:
     """Every invalid line with its reason: ``file_name, line_no, reason``."""
-    return (
-        parse_lines(lines, id_field)
-        .where(F.col("problem").isNotNull())
-        .select("file_name", "line_no", F.col("problem").alias("reason"))
-    )
+    parsed = lines.withColumn("_w", J.wrapped_parse(F.col("line"), exact=False))
+    problem = J.line_problem(F.col("line"), F.col("_w"), id_field)
+    return parsed.select("file_name", "line_no", problem.alias("reason")).where("reason is not null")
 
 
 def valid_lines(lines: DataFrame, id_field: str = "id") -> DataFrame:

@@ -71,6 +71,14 @@ def test_numbers_hash_by_their_exact_value(spark):
     assert all(a == b for a, b in again.collect())
 
 
+def test_validation_and_parsing_agree_on_numbers(spark):
+    texts = ["1e999", "-1e-999", "1e99999", "9" * 500, "1e5", "01e5", "0." + "1" * 400]
+    lines = [("f", i, f'{{"id":"x","n":{t}}}') for i, t in enumerate(texts)]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    parsed = L.parse_lines(df).where("problem is not null").select("file_name", "line_no", "problem")
+    assert sorted(map(tuple, L.invalid_lines(df).collect())) == sorted(map(tuple, parsed.collect()))
+
+
 @pytest.mark.parametrize("text", ["01e5", "1e5.3", "1e", "1.e5", "--1e5", "1e5-3", "+1e5", "1.2.3e4"])
 def test_malformed_numbers_stay_malformed(spark, text):
     assert parse(spark, [f'{{"id":"x","n":{text}}}'])[1]["problem"] == "malformed"
