@@ -17,13 +17,15 @@ def _id_fields(spark: SparkSession, folder: str) -> dict[str, str]:
     return {n: st.id_field for n, st in feed(spark, folder).catalog.sources.items()}
 
 
-def parsed_record_lines(spark: SparkSession, folder: str, with_taxa: bool = False) -> DataFrame:
+def parsed_record_lines(
+    spark: SparkSession, folder: str, with_taxa: bool = False, exact: bool = True
+) -> DataFrame:
     t = feed(spark, folder)
     lines = t.record_lines()
     if with_taxa:
         lines = lines.unionByName(t.taxon_lines())
     lines = lines.withColumn("source", source_of_file(F.col("file_name")))
-    return L.parse_source_lines(lines, _id_fields(spark, folder))
+    return L.parse_source_lines(lines, _id_fields(spark, folder), exact)
 
 
 def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
     The invalid lines, with their text, are also written to a quarantine table
     next to the other outputs, apart from anything that is imported.
     """
-    bad = parsed_record_lines(spark, folder, with_taxa=True).where(F.col("problem").isNotNull())
+    bad = parsed_record_lines(spark, folder, with_taxa=True, exact=False).where(F.col("problem").isNotNull())
     path = work_folder(spark, folder, "quarantine")
     bad.select("source", "file_name", "line_no", F.col("problem").alias("reason"), "line").write.mode(
         "overwrite"

@@ -166,9 +166,12 @@ def key_by_source(line: Column, doc: Column, source: Column, id_fields: dict[str
     return expr
 
 
-def parse_source_lines(lines: DataFrame, id_fields: dict[str, str]) -> DataFrame:
-    """Like :func:`parse_lines` for lines of many sources (``source`` column required)."""
-    wrapped = J.wrapped_parse(F.col("line"))
+def parse_source_lines(lines: DataFrame, id_fields: dict[str, str], exact: bool = True) -> DataFrame:
+    """Like :func:`parse_lines` for lines of many sources (``source`` column required).
+
+    Without ``exact``, which is faster, only ``problem`` is to be relied on.
+    """
+    wrapped = J.wrapped_parse(F.col("line"), exact)
     doc = J.doc_from_wrapped(F.col("_w"))
     parsed = (
         lines.withColumn("_w", wrapped)
