@@ -5,7 +5,8 @@ of a host are aligned one after the other into a wrapper: a union-free regular e
 which what only some pages have is optional, `(slot)?`, and what recurs is repeated, `(slots)+`.
 Each page is matched against the wrapper of its host.  Where all pages that match a place of the
 wrapper have the same text, that text belongs to the template; where it differs, it is the page's
-own.  The own text outside menus, adverts and other page furniture is the main text.
+own.  The main text is that of the page's `article` elements.  A page without them gives the region
+that holds its own text.  Menus, adverts and other page furniture are left out of both.
 """
 
 from __future__ import annotations
@@ -45,29 +46,45 @@ INLINE = set(
 )
 #: Elements that an opening tag ends if they are still open; any other block ends a paragraph.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
-#: Element names, and words in classes, ids and roles, of what isn't the article.
+#: Elements that aren't the article, and the words that name such parts in classes, ids and roles.
 FURNITURE = set("nav header footer aside form button dialog menu head".split())
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent notice"
-    " alert disclaimer comment comments reply replies respond disqus sidebar aside complementary menu nav navbar"
-    " navigation breadcrumb breadcrumbs pagination header masthead footer contentinfo search share sharing social"
+    " alert disclaimer comment comments commentlist commentform reply replies respond disqus sidebar aside complementary menu"
+    " nav navbar navigation breadcrumb breadcrumbs pagination header masthead footer contentinfo search share sharing social"
     " related recommended subscribe newsletter signup login popup modal overlay widget toolbar hidden".split()
 )
-ARTICLE = {"article", "main"}
+#: Words that only say which one it is, as in `left-sidebar` or `comments-area`.
+PLACE_WORDS = set(
+    "site main top bottom left right primary secondary global area bar block box button buttons container form icons inner"
+    " item items lead links list message outer panel policy posts section slot text thread unit wrap wrapper".split()
+)
+#: Parts of these are furniture too, but for their headers, which hold the title.
+ARTICLE_WORDS = set("article entry page post story".split())
+#: Elements that divide a page into regions; others hold text.
+REGIONS = set("html body main div section center table tbody tr td form".split())
+MOST_OF_PAGE = 2 / 3
+
+
+@lru_cache(4096)
+def names_furniture(name: str) -> bool:
+    """Whether a whole class name, id or role names page furniture: `site-header`, not `with-sidebar`."""
+    words = {w.lower() for w in _WORDS.findall(name)}
+    kinds, others = words & FURNITURE_WORDS, words - FURNITURE_WORDS - PLACE_WORDS
+    return bool(kinds) and (not others or others <= ARTICLE_WORDS and kinds != {"header"})
 
 
 def _label(tag: str, attributes: str) -> str:
     """The element's name, with `!` if it is page furniture and with its class and id."""
-    words, named = set(), []
+    furniture, named = tag in FURNITURE, []
     for m in _NAMES.finditer(attributes) if attributes.strip(" /") else ():
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "style" and "display:none" in value.replace(" ", "").lower():
-            words.add("hidden")
+            furniture = True
         elif name != "style":
-            words.update(w.lower() for w in _WORDS.findall(value))
+            furniture |= tag not in ("html", "body") and any(map(names_furniture, value.split()))
             named.append(re.sub(r"\d+|[\s/()+?]+", "-", value))
-    out = ".".join([tag, *named])
-    return f"!{out}" if tag in FURNITURE or (words & FURNITURE_WORDS and tag not in ("html", "body")) else out
+    return "!" * furniture + ".".join([tag, *named])
 
 
 def text_slots(html: str) -> list[tuple[str, str]]:
@@ -232,7 +249,7 @@ def infer_wrapper(streams: pd.DataFrame) -> pd.DataFrame:
 
     def mark(at: int, slot: str) -> str:
         seen, least, most = found.get((at, slot), (0, 0, 0))
-        return OWN if least < most else TEMPLATE if seen > 2 else OPEN
+        return OWN if least < most else TEMPLATE if seen > 1 else OPEN
 
     marks = ["".join(mark(at, slot) for slot in _slots(core)) for at, core in enumerate(cores)]
     return pd.DataFrame({"host": [streams["host"].iloc[0]], "wrapper": ["\n".join(wrapper)], "marks": ["\n".join(marks)]})
@@ -244,30 +261,77 @@ def _read_wrapper(wrapper: str, marks: str) -> tuple[list[str], list[dict[str, s
     return cores, [dict(zip(_slots(core), mark)) for core, mark in zip(cores, marks.split("\n"))]
 
 
+def _element(label: str) -> str:
+    return label.lstrip("!").split(".", 1)[0]
+
+
+#: Where a block lies, the best first.
+ARTICLE, MAIN, FREE, FRAMED_ARTICLE, IN_FORM, FRAMED = range(6)
+
+
 @lru_cache(4096)
-def _place(slot: str) -> tuple[bool, bool]:
-    """Whether a slot lies outside all page furniture, and whether it lies in an article."""
-    parts = [part for part in slot.split("/") if part]
-    return not any(part[0] == "!" for part in parts), any(part.split(".")[0] in ARTICLE for part in parts)
+def _place(slot: str) -> tuple[int, tuple[str, ...]]:
+    """Where a slot lies, and the labels of the elements around it."""
+    path = tuple(part for part in slot.split("/") if part)
+    frames = [i for i, label in enumerate(path) if label[0] == "!"]
+    article = next((i for i, label in enumerate(path) if _element(label) == "article"), None)
+    # The header of an article holds its title.
+    if article is not None and all(i < article or path[i].startswith("!header") for i in frames):
+        return (FRAMED_ARTICLE if frames and frames[0] < article else ARTICLE), path
+    if frames:
+        return (IN_FORM if all(_element(path[i]) == "form" for i in frames) else FRAMED), path
+    return (MAIN if any(_element(label) == "main" for label in path) else FREE), path
+
+
+def own_region(blocks: list[tuple[tuple[str, ...], str, bool]]) -> list[str]:
+    """The texts of the region that holds the page's own text, from (path, text, whether it is own).
+
+    From the whole page, this goes on into the part that has most of the own text, unless that
+    leaves out a title or own text next to the part.  All of the region is kept, but for template
+    text at its ends that lies in parts of their own or directly in the body.
+    """
+    if not any(own for *_, own in blocks):
+        blocks = [(path, text, True) for path, text, _ in blocks]
+    depth = 0
+    while True:
+        parts = [path[depth] if len(path) > depth and _element(path[depth]) in REGIONS else "" for path, *_ in blocks]
+        sizes: dict[str, int] = {}
+        for part, (_, text, own) in zip(parts, blocks):
+            sizes[part] = sizes.get(part, 0) + own * len(text)
+        most = max(sizes, key=sizes.__getitem__)
+        around = _element(blocks[0][0][depth - 1]) if depth else "body"
+        whole = around in ("html", "body")
+        outside = [path for part, (path, _, own) in zip(parts, blocks) if own and part != most]
+        titled = any(_element(label) in ("h1", "h2") for path in outside for label in path)
+        beside = not whole and any(own and not part for part, (*_, own) in zip(parts, blocks))
+        if not most or titled or beside or sizes[most] < MOST_OF_PAGE * sum(sizes.values()):
+            break
+        blocks = [block for part, block in zip(parts, blocks) if part == most]
+        depth += 1
+    kept = [own or not (whole or part) for part, (*_, own) in zip(parts, blocks)]
+    first, last = kept.index(True), len(kept) - kept[::-1].index(True)
+    return [text for _, text, _ in blocks[first:last]]
 
 
 def main_text(html: str, wrapper: str, marks: str) -> str:
     """The main text of a page by the wrapper of its host.
 
-    This is what isn't template and lies outside page furniture; an article keeps its template text
-    too.  A page without such text gives its template text outside furniture, and one that has
-    furniture only, such as a form around the whole page, the text there that differs by page.
+    This is all text of its `article` elements outside page furniture.  A page without them gives the
+    region that holds its own text, within `main` if there is one.  If a form goes around the whole
+    page, it isn't furniture.  A page of nothing but furniture gives the text there that differs by page.
     """
     stream, groups = outlined(text_slots(html))
     cores, kinds = _read_wrapper(wrapper, marks)
-    ranked = []
+    found: dict[int, list[tuple[tuple[str, ...], str, str]]] = {}
     for at, blocks in zip(matched(cores, [_core(item) for item in stream]), groups):
         for slot, text in blocks:
-            (free, article), kind = _place(slot), kinds[at][slot]
-            rank = (3 if article or kind != TEMPLATE else 2) if free else int(kind == OWN)
-            ranked.append((rank, text))
-    best = max((rank for rank, _ in ranked), default=0)
-    return "\n\n".join(text for rank, text in ranked if rank == best > 0)
+            place, path = _place(slot)
+            found.setdefault(place, []).append((path, text, kinds[at][slot]))
+    best = min(found, default=FRAMED)
+    blocks = found.get(best, [])
+    if best in (MAIN, FREE, IN_FORM):
+        return "\n\n".join(own_region([(path, text, kind != TEMPLATE) for path, text, kind in blocks]))
+    return "\n\n".join(text for _, text, kind in blocks if best != FRAMED or kind == OWN)
 
 
 _STREAMS = "host string, stream string, low array<long>, high array<long>, n long"

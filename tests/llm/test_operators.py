@@ -235,6 +235,37 @@ def test_pages_of_another_layout_keep_their_text(spark):
     assert [texts[i] for i in range(14)] == expected * 2
 
 
+STORY = "<h1>Title {i}</h1><p>Story {i} of some length, as stories go.</p><h3>Sources</h3><p>Book {i}</p>"
+STORY_TEXT = "Title {i}\n\nStory {i} of some length, as stories go.\n\nSources\n\nBook {i}"
+
+
+@pytest.mark.parametrize("count", [2, 5])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout with-sidebar'><article>STORY</article><div class=sidebar>Read {i} too</div></div>",
+        "<div class='layout with-sidebar'><div class=post>STORY</div><div class='left-sidebar'>Read {i} too</div></div>",
+        "<article>STORY</article><ol class=commentlist><li>Nice {i}!</ol>",
+        "<div class=post>STORY</div><ol class=commentlist><li>Nice {i}!</ol>",
+        "<div class=day>Thought {i} of the day</div><article>STORY</article><p>Seen {i} times</p>",
+        "<div class=day>Thought {i}</div><div class=post>STORY</div>",
+        "<div class=greeting>Welcome to our site</div><div class=post>STORY</div><div class=end>Come again</div>",
+        "<div class=greeting>Welcome to our site</div>STORY<div class=end>Come again</div>",
+        "<article><header>TITLE</header>REST<section id=comments><article>Nice {i}!</article></section></article>",
+        "<article><div class=article-header>TITLE</div>REST</article>",
+        "<div class=post><div class=article-header>TITLE</div><div class=text>REST</div></div><div class=site-footer>{i}</div>",
+        "<form action=/><div class=greeting>Welcome</div><div class=post>STORY</div></form>",
+        "<main><div class=greeting>Welcome</div><div class=post>STORY</div></main><p>Seen {i} times</p>",
+    ],
+)
+def test_pages_give_the_article_and_nothing_else(spark, layout, count):
+    title, rest = STORY.split("</h1>")
+    layout = layout.replace("STORY", STORY).replace("TITLE", f"{title}</h1>").replace("REST", rest)
+    rows = [(i, "http://a.b/", f"<body><nav>Menu</nav>{layout.format(i=i)}</body>") for i in range(count)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: STORY_TEXT.format(i=i) for i in range(count)}
+
+
 def test_wrappers_mark_repeated_and_optional_groups():
     assert html_text.folded(list("abcbcd")) == ["a", "(b c)+", "d"]
     assert html_text.aligned(["a", "b", "d"], ["a", "(b)+", "c", "d"]) == ["a", "(b)+", "(c)?", "d"]
