@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -282,6 +283,30 @@ def test_leaks(spark):
     assert found == {60: [7], 61: [7]}
 
 
+def test_leaks_of_short_and_reworded_texts(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abdegilmnorstu", k=rng.randint(2, 8))) for _ in range(3000)]
+    common = vocabulary[:60]
+
+    def prose(n):
+        return [rng.choice(common if rng.random() < 0.5 else vocabulary) for _ in range(n)]
+
+    cases = [(6, 0), (10, 0), (15, 0), (40, 0), (20, 0.3), (30, 0.3), (80, 0.3)] * 20
+    items, docs = [], [(10_000 + i, " ".join(prose(rng.randint(1, 400)))) for i in range(300)]
+    for i, (n, replaced) in enumerate(cases):
+        text = prose(n)
+        items.append((i, " ".join(text)))
+        for at in rng.sample(range(n), int(n * replaced)):
+            text[at] = prose(1)[0]
+        docs.append((i, " ".join(prose(rng.randint(0, 150)) + text + prose(rng.randint(0, 150)))))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    index = leaks.fit_index(df, spark.createDataFrame(items, "item_id long, text string"))
+    found = {r.doc_id: [k.item for k in r.leaks] for r in leaks.find_leaks(df, index).collect()}
+    recall = Counter(case for i, case in enumerate(cases) if i in found[i])
+    assert all(recall[case] >= 18 for case in cases), recall
+    assert not any(k != i for i, items in found.items() for k in items)
+
+
 def test_odd_rows_keep_their_number(spark, odd_texts):
     n = len(ODD)
     model = quality.fit([], [])
