@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +49,8 @@ class Index:
 
 
 def _read(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of the texts, their hashes and their features."""
-    w = words(texts, space=IS_MARK)
+    """The words of the texts in lower case, their hashes and their features."""
+    w = words(pc.utf8_lower(texts), lower=False, space=IS_MARK)
     hashes = w.hashes()
     return w, hashes, (hashes >> np.uint64(50)).astype(np.int64)
 

@@ -283,6 +283,13 @@ def test_leaks(spark):
     assert found == {60: [7], 61: [7]}
 
 
+def test_leaks_in_capitals(spark):
+    item = "où étaient été élèves écrits à l'école après les études de l'été à évian"
+    df = spark.createDataFrame([(1, item.upper()), (2, "rien de tel ici")], "doc_id long, text string")
+    index = leaks.fit_index(df, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [len(r.leaks) for r in leaks.find_leaks(df, index).orderBy("doc_id").collect()] == [1, 0]
+
+
 def test_leaks_of_short_and_reworded_texts(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abdegilmnorstu", k=rng.randint(2, 8))) for _ in range(3000)]
