@@ -7,8 +7,9 @@ decides how many blocks of each source go left, so that every shard has a random
 of each source, and the quotas add up to the whole mix.  Each shard then takes its quota from the
 source's permuted blocks, disjointly, and orders its rows by a hash.
 
-Rows are taken whole.  The block in which a source's target ends is split into PARTS parts by
-further bits of the hash, and gives as many of these as come closest to the target.
+Rows are taken whole.  The blocks that a source gives once more than others are those that together
+fill its target best.  What is still open is less than any block left: one of these is split into
+PARTS parts by further bits of the hash, and gives as many of them as come closest to the target.
 
 Only sums per source and block reach Spark's driver: `blocks` rows for each source.
 """
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.tables import documents
+from snapdiff.llm.tables import documents, free_name
 
 BLOCKS = 256
 PARTS = 4096
@@ -61,6 +62,22 @@ def row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *plain)
 
 
+def filling_blocks(sizes: np.ndarray, target: float, rng: np.random.Generator, tries: int = 32) -> list[int]:
+    """Blocks that together come close to the target from below: the best of several random choices."""
+    best, least = [], np.inf
+    for _ in range(tries):
+        chosen, left = [], target
+        for b in rng.permutation(np.flatnonzero(sizes)):
+            if sizes[b] <= left:
+                chosen.append(int(b))
+                left -= sizes[b]
+        if left < least:
+            best, least = chosen, left
+        if least <= target / 1000:
+            break
+    return best
+
+
 def last_parts(df: DataFrame, source: Column, size: Column, at: Column, part: Column, ends: list[tuple]) -> dict:
     """How many parts of its last block each source gives.
 
@@ -124,17 +141,14 @@ def mix_sources(
     draws: list[list[tuple[int, int]]] = []  # for each source, (block, parts of it)
     ends = []
     for i in range(len(names)):
-        mine, left = [], targets[i]
-        while left >= 0.5 and sizes[i]:
-            for b in rng.permutation(np.flatnonzero(table[i])):
-                if table[i, b] > left:
-                    ends.append((names[i], int(b), float(left)))
-                    left = 0
-                else:
-                    mine.append((int(b), PARTS))
-                    left -= table[i, b]
-                if left < 0.5:
-                    break
+        times = int(targets[i] // sizes[i]) if sizes[i] else 0
+        left = targets[i] - times * sizes[i]
+        chosen = filling_blocks(table[i], left, rng)
+        left -= table[i, chosen].sum()
+        mine = [(int(b), PARTS) for b in [*np.flatnonzero(table[i])] * times + chosen]
+        others = np.setdiff1d(np.flatnonzero(table[i]), chosen)
+        if left >= 0.5 and len(others):
+            ends.append((names[i], int(others[table[i, others].argmin()]), float(left)))
         draws.append(mine)
     given = last_parts(df, source_of, size, block, part, ends)
     for name, b, _ in ends:
@@ -155,22 +169,25 @@ def mix_sources(
         " _draws array<struct<shard:int,parts:int>>"
     )
     plan = F.broadcast(spark.createDataFrame(plan, schema))  # `blocks` rows for each source
-    rows = sized.drop(*added).withColumn("_at", block).withColumn("_part", part)
-    same = source_of.cast("string").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block"))
-    drawn = F.filter("_draws", lambda d: (F.col("size") > 0) & (F.col("_part") < d["parts"]))
+    # The plan's columns and the helpers take names that no column of the user has.
+    own = {name: free_name(df, name) for name in ("_source", "_block", "_draws", "_at", "_part", "_row")}
+    plan = plan.withColumnsRenamed(own)
+    rows = sized.drop(*added).withColumns({own["_at"]: block, own["_part"]: part})
+    same = source_of.cast("string").eqNullSafe(F.col(own["_source"])) & (F.col(own["_at"]) == F.col(own["_block"]))
+    drawn = F.filter(own["_draws"], lambda d: (F.col("size") > 0) & (F.col(own["_part"]) < d["parts"]))
     taken = F.transform(
         drawn,
         lambda d: F.struct(
             d["shard"].alias("shard"),
             F.col("size").alias("amount"),
-            F.xxhash64(d["shard"], F.col("_row")).alias("position"),
+            F.xxhash64(d["shard"], F.col(own["_row"])).alias("position"),
         ),
     )
     return (
-        rows.withColumn("_row", row_hash(given_columns, seed + 1))
+        rows.withColumn(own["_row"], row_hash(given_columns, seed + 1))
         .join(plan, same)
         .withColumn("draws", taken)
-        .drop("_source", "_block", "_draws", "_at", "_part", "_row")
+        .drop(*own.values())
     )
 
 
@@ -179,16 +196,17 @@ def mixed_rows(mixed: DataFrame) -> DataFrame:
 
     Sort each shard by `position` to read it.
     """
+    draw = free_name(mixed, "_draw")
     return (
-        mixed.select("*", F.explode("draws").alias("_draw"))
-        .withColumn("shard", F.col("_draw.shard"))
-        .withColumn("position", F.col("_draw.position"))
-        .drop("_draw", "draws", "size", "source_size", "target")
+        mixed.select("*", F.explode("draws").alias(draw))
+        .withColumn("shard", F.col(f"{draw}.shard"))
+        .withColumn("position", F.col(f"{draw}.position"))
+        .drop(draw, "draws", "size", "source_size", "target")
     )
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes, at the default weights."""
+    """How many words of each document a mix of all sources takes, and for which shards, at the default weights."""
     mixed = mix_sources(documents(spark, folder))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["amount"])
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), F.col("draws.shard").alias("shards"))

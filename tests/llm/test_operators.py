@@ -87,6 +87,26 @@ def test_mix_takes_whole_texts(spark):
     assert all(abs(taken[s] - target[s]) <= 90 for s in "ab")
 
 
+def test_mix_report_comes_near_its_targets(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, " ".join(["w"] * int(rng.paretovariate(0.8) * 9 % 4000)), f"s{i % 7}", "kept") for i in range(560)]
+    rows += [(900, None, None, "kept"), (901, "", "s1", "kept"), (902, "one two", None, "kept")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _part string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
+    taken, target, total = Counter(), {}, Counter()
+    for r in found:
+        assert r.size == len((rows[r.doc_id][1] if r.doc_id < 900 else "one two" if r.doc_id == 902 else "").split())
+        assert r.taken == r.size * len(r.shards) <= 3 * r.size
+        taken[r.source] += r.taken
+        total[r.source] += r.size
+        target[r.source] = r.target
+    assert abs(sum(target.values()) - sum(total.values())) < 1e-6 * sum(total.values())
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target if s)
+    assert {r._part for r in mixing.mixed_rows(mixing.mix_sources(df)).collect()} == {"kept"}
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "x" * (i % 50)) for i in range(500)] + [(1000, "y" * 5000), (1001, None)]
     found = sharding.shard_rows(spark.createDataFrame(rows, "doc_id long, text string"), limit=1000).collect()
