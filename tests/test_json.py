@@ -131,3 +131,15 @@ def test_arrival_positions_match_sorting(spark, monkeypatch):
         want[(f, n)] = i + 1
     assert {(r["file_name"], r["line_no"]): r["pos"] for r in got if r["pos"] is not None} == want
     assert all(r["pos"] is None for r in got if r["line"] == "")
+
+
+def plan_of_valid_lines(spark, *columns):
+    lines = spark.createDataFrame([("f.jsonl", 1, '{"id": "a"}', "s")], "file_name string, line_no long, line string, source string")
+    valid = L.parse_source_lines(lines, {"s": "id"}).where("problem is null").select(*columns)
+    return valid._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hashes_of_valid_lines_parse_and_write_each_document_once(spark):
+    plan = plan_of_valid_lines(spark, "hash")
+    assert plan.count("parseJson") == 1
+    assert plan.count("StructsToJsonEvaluator") == 1
