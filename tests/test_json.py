@@ -143,3 +143,9 @@ def test_hashes_of_valid_lines_parse_and_write_each_document_once(spark):
     plan = plan_of_valid_lines(spark, "hash")
     assert plan.count("parseJson") == 1
     assert plan.count("StructsToJsonEvaluator") == 1
+
+
+def test_keys_of_valid_lines_write_no_document(spark):
+    plan = plan_of_valid_lines(spark, "key")
+    assert plan.count("parseJson") == 1
+    assert "StructsToJsonEvaluator" not in plan
