@@ -15,3 +15,19 @@ def test_lines_of_one_file_go_to_several_tasks(spark):
     counts = [r["n"] for r in parsed.collect()]
     assert sum(counts) == 40000
     assert max(counts) < 20000
+
+
+def test_a_run_takes_only_the_lines_of_its_own_files(spark, scratch):
+    schema = "file_name string, line_no long, line string"
+    names = ["a.jsonl", "b.jsonl", "c.jsonl", "d.jsonl"]
+    spark.createDataFrame([(name, 1, "{}") for name in names], schema).write.parquet(f"{scratch}/record_lines.parquet")
+    spark.createDataFrame([("t.jsonl", 1, "{}")], schema).write.parquet(f"{scratch}/taxon_lines.parquet")
+    spark.createDataFrame(
+        [("s", "s", "specimen", "id", "specimen", "S", "snapshot", [])],
+        "source string, data_supplier string, record_type string, id_field string, target_index string, "
+        "system_code string, mode string, enrich_from array<string>",
+    ).write.parquet(f"{scratch}/source_settings.parquet")
+    step = Step(1, 1, "job", "job.json", "s", IMPORT, ("a.jsonl", "c.jsonl"), None)
+    lines = Replayer(FeedTables(spark, scratch)).imported_lines([step])
+    assert sorted(r["file_name"] for r in lines.collect()) == ["a.jsonl", "c.jsonl"]
+    assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
