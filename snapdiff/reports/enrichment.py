@@ -184,7 +184,7 @@ def changed_name_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups touched by each taxon file, under complete and under narrow triggers."""
     steps = taxon_steps(spark, folder)
     files = spark.createDataFrame([(s.g, s.first_file) for s in steps], "g int, file_name string")
-    events = replay(spark, folder, steps, "taxon-replay").events()
+    events = replay(spark, folder, steps, "taxon-states", publish=False).events()
     out = None
     for triggers in ("complete", "narrow"):
         touched = Replayer(feed(spark, folder), triggers=triggers).touched(events)
@@ -199,7 +199,7 @@ def taxon_group_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Taxa whose accepted name group changed between successive taxonomy states."""
     steps = taxon_steps(spark, folder)
     files = spark.createDataFrame([(s.g, s.first_file) for s in steps], "g int, file_name string")
-    ev = replay(spark, folder, steps, "taxon-replay").events()
+    ev = replay(spark, folder, steps, "taxon-states", publish=False).events()
     old = E.accepted_group(F.col("prior_rec"))
     new = E.accepted_group(F.col("rec"))
     moved = ev.where((F.col("action") == "update") & ~old.eqNullSafe(new)).select(
