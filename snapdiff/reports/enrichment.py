@@ -239,7 +239,7 @@ def impacted_records(
     """
     if groups is None:
         first = next(s for s in taxon_steps(spark, folder) if s.source == source)
-        res = replay(spark, folder, [replace(first, g=1)], f"taxon-import-{source}-complete")
+        res = replay(spark, folder, [replace(first, g=1)], f"taxon-states-{source}", publish=False)
         groups = Replayer(feed(spark, folder)).touched(res.events()).select("name_group").distinct()
     else:
         groups = spark.createDataFrame([(g,) for g in groups], "name_group string")

@@ -12,6 +12,7 @@ from snapdiff.reports.common import work_folder
 
 @pytest.mark.parametrize("report, replay", [
     (enrichment.changed_name_groups, "taxon-states"),
+    (enrichment.impacted_records, "taxon-states-col-taxa"),
 ])
 def test_nothing_is_published(spark, small, scratch, report, replay):
     feed = os.path.join(scratch, "feed")
