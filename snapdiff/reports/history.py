@@ -1,7 +1,7 @@
 """Reports over applied jobs: states, deltas, ledger, metrics and audit events.
 
-All of them read one written replay of every job (see
-:func:`snapdiff.reports.common.full_replay`), so they agree with each other.
+All of them read a written replay of every job (see :func:`snapdiff.reports.common.full_replay`
+and :func:`~snapdiff.reports.common.full_states`), so they agree with each other.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from snapdiff.functions import json as J
 from snapdiff.operators import enrich as E
 from snapdiff.operators.records import tombstone_json
 from snapdiff.plans.replay import IMPORT, INIT, KILL, RELOAD
-from snapdiff.reports.common import feed, full_replay, specs
+from snapdiff.reports.common import feed, full_replay, full_states, specs
 
 
 def replay_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The final deletion ledger summarised by status."""
-    led = full_replay(spark, folder).ledger()
+    led = full_states(spark, folder).ledger()
     return led.groupBy("status").agg(
         F.count("*").alias("n_ids"), F.sum("count").alias("total_count"),
         F.max("count").alias("max_count"),

@@ -6,13 +6,14 @@ import shutil
 import pytest
 
 from snapdiff.plans import storage
-from snapdiff.reports import enrichment
+from snapdiff.reports import enrichment, history
 from snapdiff.reports.common import work_folder
 
 
 @pytest.mark.parametrize("report, replay", [
     (enrichment.changed_name_groups, "taxon-states"),
     (enrichment.impacted_records, "taxon-states-col-taxa"),
+    (history.ledger_status_summary, "states"),
 ])
 def test_nothing_is_published(spark, small, scratch, report, replay):
     feed = os.path.join(scratch, "feed")
