@@ -165,10 +165,12 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def unchanged_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Per applied batch: keys re-sent with the stored content, and keys sent."""
-    res = full_replay(spark, folder)
+    res = full_states(spark, folder)
     jobs = spark.createDataFrame([(s.g, s.job_id) for s in res.steps], "g int, job_id string")
     batch = res.events().where(F.col("kind").isin(IMPORT, RELOAD))
-    same = F.col("prior_rec").isNotNull() & (J.content_hash(F.col("prior_rec")) == F.col("hash"))
+    # An unchanged record's prior document is its own; a reload calls all records new.
+    resent = F.col("prior_rec").isNotNull() & (J.content_hash(F.col("prior_rec")) == F.col("hash"))
+    same = (F.col("action") == "unchanged") | resent
     return batch.join(jobs, "g").groupBy("source", "job_id").agg(
         F.sum(same.cast("long")).alias("n_unchanged"), F.count("*").alias("n_sent")
     )

@@ -14,6 +14,7 @@ from snapdiff.reports.common import work_folder
     (enrichment.changed_name_groups, "taxon-states"),
     (enrichment.impacted_records, "taxon-states-col-taxa"),
     (history.ledger_status_summary, "states"),
+    (history.unchanged_resends, "states"),
 ])
 def test_nothing_is_published(spark, small, scratch, report, replay):
     feed = os.path.join(scratch, "feed")
@@ -24,3 +25,10 @@ def test_nothing_is_published(spark, small, scratch, report, replay):
     assert storage.exists(spark, work_folder(spark, feed, f"{replay}/events"))
     assert not storage.exists(spark, work_folder(spark, feed, f"{replay}/changes"))
     assert not storage.exists(spark, work_folder(spark, feed, "replay-complete"))
+
+
+def test_unchanged_records_keep_no_second_copy(spark, small):
+    events = history.full_replay(spark, small).events()
+    assert events.where("action = 'unchanged'").count() > 0
+    assert events.where("action = 'unchanged' and prior_rec is not null").count() == 0
+    assert events.where("action = 'update' and prior_rec is null").count() == 0
