@@ -149,3 +149,15 @@ def test_keys_of_valid_lines_write_no_document(spark):
     plan = plan_of_valid_lines(spark, "key")
     assert plan.count("parseJson") == 1
     assert "StructsToJsonEvaluator" not in plan
+
+
+def test_documents_are_taken_out_of_their_parsed_lines_once(spark):
+    for column in ("key", "hash"):
+        assert plan_of_valid_lines(spark, column).count("$[0]") == 1
+
+
+def test_only_one_whole_value_is_a_valid_line(spark):
+    texts = ['{"id": "a"}', '{"id": "a"},{"id": "b"}', '{"id": "a"},"\\ufdd0\\ufdef"', '{"id": "a"} x', '{"id": "a"},null']
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    problems = {r["line"]: r["problem"] for r in L.parse_lines(lines).collect()}
+    assert [problems[t] for t in texts] == [None] + ["malformed"] * 4
