@@ -112,7 +112,8 @@ def reload_leftovers(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per source, key and job with a delta: the job's rank and its last action."""
-    ch = full_replay(spark, folder).changes()
+    # Without the documents, which are nearly all of the feed.
+    ch = full_replay(spark, folder).changes().select("source", "key", "job_id", "rank", "g", "sub", "action")
     last = _last_per(ch, ["source", "key", "job_id"])
     return last.select("source", "key", "job_id", F.col("rank").cast("long").alias("job_rank"), "action")
 

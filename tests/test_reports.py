@@ -258,6 +258,12 @@ def test_record_change_history_and_audit_log(spark, replayed):
     assert audit == {(j, k, a) for (j, k), a in last_per_id.items()}
 
 
+def test_record_change_history_reads_no_documents(spark):
+    changes = history.record_change_history(spark, folder_of("sf0.001"))
+    # The table has a column for them; nothing else may name it.
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("doc#") == 1
+
+
 def test_reinserted_deleted_ids(spark, replayed):
     folder = folder_of("sf0.001")
     want = {
