@@ -32,3 +32,24 @@ def test_unchanged_records_keep_no_second_copy(spark, small):
     assert events.where("action = 'unchanged'").count() > 0
     assert events.where("action = 'unchanged' and prior_rec is not null").count() == 0
     assert events.where("action = 'update' and prior_rec is null").count() == 0
+
+
+def test_a_document_sent_again_counts_once(spark, small):
+    replay = history.full_replay(spark, small)
+    documents, versions = replay.documents(), replay.versions()
+    resent = replay.events().where("action = 'unchanged'").count()
+    assert resent > 0 and documents.count() == versions.count() - resent
+    # Every version lies within the one document that it holds.
+    inside = "d.from_g <= v.from_g and (d.to_g is null or v.to_g <= d.to_g) and d.rec = v.rec"
+    joined = versions.alias("v").join(documents.alias("d"), ["source", "key"]).where(inside)
+    assert joined.count() == versions.count()
+
+
+def test_taxa_sent_again_start_no_new_lookup(spark, small):
+    replay = history.full_replay(spark, small)
+    events = replay.events().where("source like '%-taxa'")
+    changed = events.where("action in ('new', 'update', 'removed')").select("g")
+    changed = {r["g"] for r in changed.union(events.where("delete_at is not null").select("delete_at")).distinct().collect()}
+    groups = replay.lookup_versions()
+    assert {r["from_g"] for r in groups.select("from_g").distinct().collect()} <= changed | {0}
+    assert groups.where("from_g > 0").count() < groups.where("from_g = 0").count()
