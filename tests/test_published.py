@@ -4,7 +4,10 @@ import json
 
 import pytest
 
-from snapdiff.reports import runs
+from snapdiff.operators.enrich import lookup_order
+from snapdiff.plans import published
+from snapdiff.reports import history, runs
+from snapdiff.reports.common import feed, full_replay
 from tests.model import Model, canon
 
 
@@ -58,3 +61,19 @@ def test_drift_matches_model(spark, request, which, triggers):
     got = runs.enrichment_drift(spark, folder, triggers).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
     assert triggers == "complete" or want
+
+
+def enriched(monkeypatch, module):
+    """The records that a report's module has enriched, as they are handed over."""
+    found, enrich_at = [], module.E.enrich_at
+    monkeypatch.setattr(module.E, "enrich_at", lambda records, *rest: found.append(records) or enrich_at(records, *rest))
+    return found
+
+
+def test_drift_exports_only_documents_whose_taxa_change(spark, small, monkeypatch):
+    replay = full_replay(spark, small, "narrow")
+    found = enriched(monkeypatch, published)
+    order = lookup_order(spark, {name: s.enrich_from for name, s in feed(spark, small).catalog.sources.items()})
+    published.drift(replay, order)
+    moments = found[0].groupBy("source", "key", "from_g").count()
+    assert moments.count() > 0 and moments.where("count < 2").count() == 0
