@@ -185,16 +185,17 @@ def materialize_index_from_deltas(spark: SparkSession, folder: str) -> DataFrame
     res = full_replay(spark, folder)
     cat = feed(spark, folder).catalog
     records = cat.record_sources()
+    deltas = res.changes().where(F.col("source").isin(records)).select(
+        "source", "key", "g", "sub", "action", "doc"
+    )
+    # Any delta takes the place of a record's first export, so only those without one are built.
     init = res.all_events().where((F.col("kind") == INIT) & F.col("source").isin(records)).select(
         "source", "key", "g", "rec"
-    )
+    ).join(deltas.select("source", "key").distinct(), ["source", "key"], "left_anti")
     order = E.lookup_order(spark, {s: st.enrich_from for s, st in cat.sources.items()})
     export = E.enrich_at(init, res.lookup_versions(), order).select(
         "source", "key", "g", F.lit(-1).alias("sub"), F.lit("new").alias("action"),
         F.col("enriched").alias("doc"),
     )
-    deltas = res.changes().where(F.col("source").isin(records)).select(
-        "source", "key", "g", "sub", "action", "doc"
-    )
     last = _last_per(export.unionByName(deltas), ["source", "key"])
     return last.where(~F.col("action").isin("delete", "kill")).select("source", "key", "doc")

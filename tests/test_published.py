@@ -77,3 +77,11 @@ def test_drift_exports_only_documents_whose_taxa_change(spark, small, monkeypatc
     published.drift(replay, order)
     moments = found[0].groupBy("source", "key", "from_g").count()
     assert moments.count() > 0 and moments.where("count < 2").count() == 0
+
+
+def test_index_exports_only_records_without_a_delta(spark, small, monkeypatch):
+    replay = full_replay(spark, small)
+    found = enriched(monkeypatch, history)
+    history.materialize_index_from_deltas(spark, small)
+    assert found[0].count() > 0
+    assert found[0].join(replay.changes(), ["source", "key"], "left_semi").count() == 0
